@@ -97,7 +97,7 @@ def parse_integer(c: Column | str, dtype: str = "bigint", strict: bool = True) -
 
 
 def integer_problem(c: Column | str, dtype: str = "bigint") -> Column:
-    """Why a token is not a valid integer, or NULL when it is.
+    """Why a token is not a valid integer, or NULL when it is valid or missing.
 
     ``empty_token`` for an empty token, ``out_of_range`` for well-formed
     digits that do not fit the type, ``not_integer`` for anything else.
@@ -105,7 +105,8 @@ def integer_problem(c: Column | str, dtype: str = "bigint") -> Column:
     target = _INTEGER_TYPES[dtype.lower()]
     s = _col(c)
     return (
-        F.when(s == "", F.lit("empty_token"))
+        F.when(s.isNull(), F.lit(None).cast("string"))
+        .when(s == "", F.lit("empty_token"))
         .when(~is_integer_text(s), F.lit("not_integer"))
         .when(s.try_cast(target).isNull(), F.lit("out_of_range"))
     )
