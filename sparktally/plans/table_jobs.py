@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import blocks, keys, numbers, ordering, partials, sketches, tokens
-from sparktally.plans import jobs
+from sparktally.plans import jobs, packing
 from sparktally.session import new_work_dir
+from sparktally.sources import archives, small_files
 from sparktally.sources.lines import parse_kv_lines, read_lines, unsafe_keys, write_kv_text
 from sparktally.sources.tables import drop_redelivered, read_table, write_table
 
@@ -286,3 +287,63 @@ def dedupe_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus lines written once each."""
     corpus = read_table(spark, tables_dir, "corpus_lines")
     return jobs.dedupe_lines_job(spark, corpus, new_work_dir(spark, "corpus-clean"))
+
+
+# ---------------------------------------------------------------- small files and archives
+
+def _small_file_records(spark, tables_dir):
+    listing = read_table(spark, tables_dir, "small_files",
+                         ["file_id", "dir_path", "file_name", "is_dir", "length", "content"])
+    return small_files.file_records(listing)
+
+
+def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every listed small text file."""
+    return small_files.file_lines(_small_file_records(spark, tables_dir))
+
+
+def packed_line_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts over the small files taken line by line."""
+    lines = small_files.file_lines(_small_file_records(spark, tables_dir))
+    return tokens.word_count(lines)
+
+
+def sequence_pack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sequence archive per directory, returned as the records read back."""
+    return packing.pack_job(spark, _small_file_records(spark, tables_dir),
+                            new_work_dir(spark, "sequence-archives"), archives.SEQUENCE)
+
+
+def sequence_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the small files, then scan every record of the archive root."""
+    root = new_work_dir(spark, "sequence-archives")
+    archives.write_archives(_small_file_records(spark, tables_dir), root, archives.SEQUENCE)
+    return packing.dump_job(spark, root, archives.SEQUENCE)
+
+
+def indexed_pack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One key-ordered indexed archive per directory, read back with positions."""
+    return packing.pack_job(spark, _small_file_records(spark, tables_dir),
+                            new_work_dir(spark, "indexed-archives"), archives.INDEXED)
+
+
+def indexed_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the small files into indexed archives, then scan the archive root in key order."""
+    root = new_work_dir(spark, "indexed-archives")
+    archives.write_archives(_small_file_records(spark, tables_dir), root, archives.INDEXED)
+    return packing.dump_job(spark, root, archives.INDEXED)
+
+
+def packed_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the small files, then count tokens with each whole file as one record."""
+    return packing.packed_word_count_job(
+        spark, _small_file_records(spark, tables_dir),
+        new_work_dir(spark, "packed-archives"), new_work_dir(spark, "packed-word-count-out"),
+    )
+
+
+def archive_block_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks per directory before and after packing the small files."""
+    records = write_table(_small_file_records(spark, tables_dir), new_work_dir(spark, "small-file-records"))
+    version = archives.write_archives(records, new_work_dir(spark, "block-archives"), archives.SEQUENCE)
+    return packing.archive_block_report(spark, records, version)
