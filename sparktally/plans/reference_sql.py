@@ -46,6 +46,8 @@ JOB_SQL = {
     "directory_block_usage": "directory_usage",
     "compaction_candidates": "compaction_candidates",
     "dedupe_corpus_lines": "dedupe_lines",
+    "incremental_word_count_merge": "word_count",
+    "partial_count_upsert": "merge_stored_partials",
 }
 
 

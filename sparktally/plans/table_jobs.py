@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import blocks, keys, numbers, ordering, partials, sketches, tokens
-from sparktally.plans import jobs, packing
+from sparktally.plans import incremental, jobs, packing
 from sparktally.session import new_work_dir
 from sparktally.sources import archives, small_files
 from sparktally.sources.lines import parse_kv_lines, read_lines, unsafe_keys, write_kv_text
@@ -347,3 +347,53 @@ def archive_block_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = write_table(_small_file_records(spark, tables_dir), new_work_dir(spark, "small-file-records"))
     version = archives.write_archives(records, new_work_dir(spark, "block-archives"), archives.SEQUENCE)
     return packing.archive_block_report(spark, records, version)
+
+
+# ---------------------------------------------------------------- incremental merges
+
+def _utc_day(ts_col: str, spark: SparkSession):
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    return F.date_format(F.to_utc_timestamp(F.col(ts_col), tz), "yyyy-MM-dd")
+
+
+def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts kept in a stored table, merging one day of arrivals (by read_at) at a time.
+
+    The day list is the batch schedule (one entry per calendar day).  The
+    job is run twice over the same schedule: the second run finds every
+    batch in the store's log and changes nothing, as a restart or a replayed
+    batch must not.
+    """
+    corpus = _corpus(spark, tables_dir, ("line", "read_at")).withColumn("_day", _utc_day("read_at", spark))
+    days = [r[0] for r in corpus.select("_day").distinct().orderBy("_day").collect()]
+    store = new_work_dir(spark, "word-count-store")
+
+    def batches():
+        for day in days:
+            counts = tokens.word_count(corpus.where(F.col("_day") == day)).withColumnRenamed("word", "key")
+            yield day, counts
+
+    incremental.merge_batches(spark, store, batches())
+    final = incremental.merge_batches(spark, store, batches())
+    return final.select(F.col("key").alias("word"), "cnt")
+
+
+def partial_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored partial-count files merged one file at a time into running per-key totals.
+
+    Each file's good lines are unsalted and summed, then added to the store;
+    malformed lines are set aside per file.  Files already in the store's log
+    are skipped.
+    """
+    stored = _partials(spark, tables_dir)
+    files = [r[0] for r in stored.select("file_path").distinct().orderBy("file_path").collect()]
+    store = new_work_dir(spark, "partial-count-store")
+
+    def batches():
+        for path in files:
+            batch = stored.where(F.col("file_path") == path)
+            yield path, partials.merge_stored_partials(batch)
+
+    final = incremental.merge_batches(spark, store, batches())
+    partials.partial_line_problems(stored).write.parquet(f"{store}/_rejected")
+    return final.select("key", "cnt")
