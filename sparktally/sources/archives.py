@@ -155,6 +155,26 @@ def _read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return manifest.where(F.col("path").startswith(f"{p}/") | (F.col("path") == p))
 
 
+def read_archive_versions(spark: SparkSession, versions: list[str]) -> DataFrame:
+    """Every record of several archive versions, such as the batches of an appending stream."""
+    if not versions:
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    manifest = spark.read.parquet(*[f"{v.rstrip('/')}/{MANIFEST}" for v in versions])
+    return _read_parts(spark, manifest)
+
+
+def _read_parts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+    entries = manifest.select("dir_path", "path").collect()
+    sc = spark.sparkContext
+    rdds = [
+        sc.sequenceFile(p, _TEXT, _TEXT).map(lambda kv, d=d: (d, kv[0], kv[1]))
+        for d, p in entries
+    ]
+    if not rdds:
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    return spark.createDataFrame(sc.union(rdds), RECORD_SCHEMA)
+
+
 def read_archives(spark: SparkSession, path: str, parts: list[int] | None = None) -> DataFrame:
     """Every record of the archives at ``path`` as ``(dir_path, file_name, content)``.
 
@@ -166,15 +186,7 @@ def read_archives(spark: SparkSession, path: str, parts: list[int] | None = None
     manifest = _read_manifest(spark, path)
     if parts is not None:
         manifest = manifest.where(F.col("part").isin(list(parts)))
-    entries = manifest.select("dir_path", "path").collect()
-    sc = spark.sparkContext
-    rdds = [
-        sc.sequenceFile(p, _TEXT, _TEXT).map(lambda kv, d=d: (d, kv[0], kv[1]))
-        for d, p in entries
-    ]
-    if not rdds:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.createDataFrame(sc.union(rdds), RECORD_SCHEMA)
+    return _read_parts(spark, manifest)
 
 
 def lookup(spark: SparkSession, path: str, probes: DataFrame) -> DataFrame:
