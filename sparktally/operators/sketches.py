@@ -5,11 +5,14 @@
 * Heavy hitters: a Bernoulli sample of token occurrences proposes candidates,
   then one more scan counts those candidates exactly.  The candidate set has a
   hard size bound, so it is broadcast safely, and only candidate tokens are
-  aggregated.
+  aggregated.  (A sample of the table scaled by the sampling rate would be
+  cheaper but inexact; exact counts for few candidates cost one more scan.)
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +33,15 @@ def heavy_hitters(words: DataFrame, share: float = 0.001, col: str = "word",
                   sample_target: int = HEAVY_SAMPLE_TARGET, seed: int | None = None) -> DataFrame:
     """Tokens holding at least ``share`` of all occurrences: ``(word, est_cnt)``.
 
-    Candidates are the tokens whose sampled share reaches half of ``share``;
-    sampled shares sum to one, so there are at most ``2 / share`` of them.
-    Their counts are then exact, so every reported count is exact and a
-    token is missed only if its sampled share falls below half its true
-    share, which for a sample of two million occurrences does not happen in
-    practice.  When the input is smaller than the sample target, the sample
-    is the whole input.
+    A Bernoulli sample of about ``sample_target`` occurrences proposes the
+    candidates: tokens whose sampled count reaches four standard deviations
+    below what a token of exactly ``share`` would expect, and never less than
+    a quarter of that expectation.  The floor bounds the candidates to
+    ``4 / share`` rows, so broadcasting them is safe; the four-sigma margin
+    makes missing a true heavy hitter a one-in-tens-of-thousands event per
+    token even for small samples.  The candidates' counts are then exact, so
+    every reported count is exact.  When the input is no larger than the
+    sample target, the sample is the whole input.
     """
     total = words.count()
     if total == 0:
@@ -44,9 +49,10 @@ def heavy_hitters(words: DataFrame, share: float = 0.001, col: str = "word",
     fraction = min(1.0, sample_target / total)
     sample = words if fraction >= 1.0 else words.sample(fraction=fraction, seed=seed)
     sampled = sample.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    sample_total = sampled.select(F.sum("_n")).scalar()
-    candidates = sampled.where(F.col("_n") >= F.lit(share / 2) * sample_total).select(col)
-    # At most 2 / share rows: a proven bound.
+    expected = share * fraction * total
+    threshold = max(expected - 4.0 * math.sqrt(expected), expected / 4.0)
+    candidates = sampled.where(F.col("_n") >= F.lit(threshold)).select(col)
+    # At most 4 / share rows: a proven bound.
     exact = (
         words.join(F.broadcast(candidates), col, "left_semi")
         .groupBy(col)
