@@ -97,3 +97,16 @@ def compaction_candidates(files: DataFrame, min_files: int = 2) -> DataFrame:
         .withColumn("saved", F.col("blocks_now") - F.col("blocks_packed"))
         .select("dir", "n_small", "small_bytes", "blocks_now", "blocks_packed", "saved")
     )
+
+
+def list_files(spark, path: str) -> DataFrame:
+    """Walk ``path`` recursively: ``(path, length)`` of every visible file, contents never read."""
+    return (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .select("path", F.col("length").cast("bigint").alias("length"))
+    )
+
+
+def file_block_inventory(spark, path: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Every storage block of every file under ``path``, for a fixed block size."""
+    return file_blocks(list_files(spark, path), block_size)

@@ -291,10 +291,17 @@ def dedupe_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- small files and archives
 
-def _small_file_records(spark, tables_dir):
+def _small_file_records(spark, tables_dir, dedupe=True):
     listing = read_table(spark, tables_dir, "small_files",
                          ["file_id", "dir_path", "file_name", "is_dir", "length", "content"])
-    return small_files.file_records(listing)
+    return small_files.file_records(listing, dedupe=dedupe)
+
+
+def _packing_records(spark, tables_dir):
+    # Copies of a listing entry share directory and name, so the archive writer
+    # stores them once while sorting; deduplicating first would shuffle every
+    # file's content one more time.
+    return _small_file_records(spark, tables_dir, dedupe=False)
 
 
 def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,34 +317,34 @@ def packed_line_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequence_pack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sequence archive per directory, returned as the records read back."""
-    return packing.pack_job(spark, _small_file_records(spark, tables_dir),
+    return packing.pack_job(spark, _packing_records(spark, tables_dir),
                             new_work_dir(spark, "sequence-archives"), archives.SEQUENCE)
 
 
 def sequence_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the small files, then scan every record of the archive root."""
     root = new_work_dir(spark, "sequence-archives")
-    archives.write_archives(_small_file_records(spark, tables_dir), root, archives.SEQUENCE)
+    archives.write_archives(_packing_records(spark, tables_dir), root, archives.SEQUENCE)
     return packing.dump_job(spark, root, archives.SEQUENCE)
 
 
 def indexed_pack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One key-ordered indexed archive per directory, read back with positions."""
-    return packing.pack_job(spark, _small_file_records(spark, tables_dir),
+    return packing.pack_job(spark, _packing_records(spark, tables_dir),
                             new_work_dir(spark, "indexed-archives"), archives.INDEXED)
 
 
 def indexed_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the small files into indexed archives, then scan the archive root in key order."""
     root = new_work_dir(spark, "indexed-archives")
-    archives.write_archives(_small_file_records(spark, tables_dir), root, archives.INDEXED)
+    archives.write_archives(_packing_records(spark, tables_dir), root, archives.INDEXED)
     return packing.dump_job(spark, root, archives.INDEXED)
 
 
 def packed_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the small files, then count tokens with each whole file as one record."""
     return packing.packed_word_count_job(
-        spark, _small_file_records(spark, tables_dir),
+        spark, _packing_records(spark, tables_dir),
         new_work_dir(spark, "packed-archives"), new_work_dir(spark, "packed-word-count-out"),
     )
 

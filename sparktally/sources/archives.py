@@ -207,3 +207,25 @@ def lookup(spark: SparkSession, path: str, probes: DataFrame) -> DataFrame:
     return probes.join(hits, ["dir_path", "file_name"], "left").select(
         "dir_path", "file_name", F.col("content").isNotNull().alias("found"), "content"
     )
+
+
+def write_sequence_archive(records: DataFrame, root: str,
+                           target_part_bytes: int = DEFAULT_PART_BYTES) -> str:
+    """Pack records into ``Text``/``Text`` SequenceFile archives, one per directory."""
+    return write_archives(records, root, SEQUENCE, target_part_bytes)
+
+
+def write_indexed_archive(records: DataFrame, root: str,
+                          target_part_bytes: int = DEFAULT_PART_BYTES) -> str:
+    """Pack records into key-ordered MapFile archives (data plus sparse key index), one per directory."""
+    return write_archives(records, root, INDEXED, target_part_bytes)
+
+
+def read_sequence_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Scan sequence archives: ``(dir_path, file_name, content)``."""
+    return read_archives(spark, path)
+
+
+def read_indexed_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the data records of indexed archives, never their index entries."""
+    return read_archives(spark, path)

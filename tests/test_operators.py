@@ -200,3 +200,15 @@ def test_hot_keys_and_sketches_against_exact(spark, data_root):
             assert w in heavy
     for w, c in heavy.items():
         assert exact_counts[w] >= 0.0005 * t and abs(c - exact_counts[w]) <= 0.0005 * t
+
+
+def test_file_block_inventory_on_a_folder(spark, scratch):
+    import os
+
+    os.makedirs(os.path.join(scratch, "d"))
+    for name, size in (("a", 2500), ("d/b", 1024), ("d/empty", 0)):
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(b"x" * size)
+    rows = blocks.file_block_inventory(spark, scratch, 1024).collect()
+    got = sorted((r["path"].rsplit("/", 1)[-1], r["n_blocks"], r["block_index"], r["block_length"]) for r in rows)
+    assert got == [("a", 3, 0, 1024), ("a", 3, 1, 1024), ("a", 3, 2, 452), ("b", 1, 0, 1024)]
