@@ -2,19 +2,23 @@
 
 Layout of a store folder::
 
-    <store>/v-00000001/       Parquet snapshot (key, cnt) after the first batch
-    <store>/v-00000002/ ...
-    <store>/_log/             Parquet: seq, batch_id, snapshot, one row per applied batch
-
-Applying a batch reads the newest snapshot, adds the batch's per-key counts
-(a union and a map-side combined sum, so each key crosses the network once
-per task) and writes the next snapshot; only then is the batch recorded in
-the log.  A batch already in the log is skipped, so replaying it changes
-nothing, and a job stopped midway resumes at its first unapplied batch.  A
-snapshot written by a run that stopped before logging it is never read:
-readers take the snapshot named by the newest log row, and the next run
-writes to a fresh folder.  Older snapshots are kept; pruning them is left to
-the owner of the storage.
+    <store>/deltas/b-<seq>-<id>/     Parquet (key, cnt): one applied batch's counts
+    <store>/deltas/r-<seq>-<id>/batch_no=<n>/   the same, for batches computed in one pass
+    <store>/snapshots/s-<seq>-<id>/  Parquet (key, cnt): the whole table as of batch <seq>
+    <store>/_log/                    Parquet: seq, batch_id, kind, path
+
+Applying a batch writes only that batch's per-key counts (a map-side combined
+aggregate) and then records it in the log, so the cost of a batch grows with
+the batch, not with the stored table.  The current table is the newest
+snapshot plus the deltas logged after it, summed per key.  Every
+``compact_every`` batches the deltas are folded into a new snapshot, which
+bounds what a reader has to merge.
+
+A batch already in the log is skipped, so replaying it changes nothing, and
+a job stopped midway resumes at its first unapplied batch.  Files written by
+a run that stopped before logging them are never read, and a later run
+writes to fresh folders.  Nothing is deleted; pruning folders no longer
+named by the log is left to the owner of the storage.
 """
 
 from __future__ import annotations
@@ -26,69 +30,158 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG = "_log"
+DELTA = "delta"
+SNAPSHOT = "snapshot"
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("batch_id", T.StringType()),
-    T.StructField("snapshot", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
 ])
 
+# Partition column of deltas written for several batches at once.
+BATCH_COL = "batch_no"
+
+# Batches merged between two snapshots.
+DEFAULT_COMPACT_EVERY = 16
+
+
+class CountStore:
+    """The log of a store folder, read once and kept in step with every write."""
+
+    def __init__(self, spark: SparkSession, store: str, key: str = "key", cnt: str = "cnt"):
+        self.spark = spark
+        self.store = store.rstrip("/")
+        self.key = key
+        self.cnt = cnt
+        try:
+            rows = spark.read.schema(LOG_SCHEMA).parquet(f"{self.store}/{LOG}").collect()
+        except Exception:
+            rows = []
+        self.entries = sorted((r["seq"], r["batch_id"], r["kind"], r["path"]) for r in rows)
+
+    @property
+    def schema(self) -> str:
+        return f"`{self.key}` string, `{self.cnt}` bigint"
+
+    def applied(self) -> set[str]:
+        return {b for _, b, kind, _ in self.entries if kind == DELTA}
+
+    def _seq(self) -> int:
+        return max((e[0] for e in self.entries), default=0)
+
+    def _log(self, batch_id: str, kind: str, path: str) -> None:
+        self._log_many([(batch_id, kind, path)])
+
+    def _log_many(self, items: list[tuple[str, str, str]]) -> None:
+        # One append of several entries is atomic: all of them are logged or none.
+        seq = self._seq()
+        entries = [(seq + i + 1, b, k, p) for i, (b, k, p) in enumerate(items)]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.store}/{LOG}"
+        )
+        self.entries.extend(entries)
+
+    def _live_paths(self) -> tuple[str | None, list[str]]:
+        snapshot, deltas = None, []
+        for _, _, kind, path in self.entries:
+            if kind == SNAPSHOT:
+                snapshot, deltas = path, []
+            else:
+                deltas.append(path)
+        return snapshot, deltas
+
+    def table(self) -> DataFrame:
+        """The current table: newest snapshot plus later deltas, summed per key."""
+        snapshot, deltas = self._live_paths()
+        single = ([snapshot] if snapshot else []) + [p for p in deltas if f"/{BATCH_COL}=" not in p]
+        grouped: dict[str, list[int]] = {}
+        for p in deltas:
+            if f"/{BATCH_COL}=" in p:
+                root, number = p.rsplit(f"/{BATCH_COL}=", 1)
+                grouped.setdefault(root, []).append(int(number))
+        frames = []
+        if single:
+            frames.append(self.spark.read.schema(self.schema).parquet(*single))
+        for root, numbers in grouped.items():
+            # A batch with no rows has no partition folder; reading the root with
+            # a partition filter covers it.
+            frames.append(
+                self.spark.read.schema(f"{self.schema}, {BATCH_COL} int").parquet(root)
+                .where(F.col(BATCH_COL).isin(numbers)).select(self.key, self.cnt)
+            )
+        if not frames:
+            return self.spark.createDataFrame([], self.schema)
+        parts = frames[0]
+        for frame in frames[1:]:
+            parts = parts.unionByName(frame)
+        if not deltas:
+            return parts
+        return parts.groupBy(self.key).agg(F.sum(self.cnt).cast("bigint").alias(self.cnt))
+
+    def apply(self, batch_id: str, counts: DataFrame) -> bool:
+        """Record ``counts`` (key, cnt) as batch ``batch_id`` unless it was applied; True if applied."""
+        if batch_id in self.applied():
+            return False
+        path = f"{self.store}/deltas/b-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        summed = counts.groupBy(self.key).agg(F.sum(self.cnt).cast("bigint").alias(self.cnt))
+        summed.write.parquet(path)
+        self._log(batch_id, DELTA, path)
+        return True
+
+    def apply_grouped(self, counts: DataFrame, batch_col: str, batch_ids: list[str]) -> list[str]:
+        """Apply many batches computed in one job: ``counts`` holds ``(batch_col, key, cnt)``.
+
+        Batches already applied are filtered out before anything is computed.
+        The rest are written in one pass, partitioned by batch, and then
+        logged in the order of ``batch_ids``.  Returns the batch ids applied.
+        """
+        done = self.applied()
+        todo = [b for b in batch_ids if b not in done]
+        if not todo:
+            return []
+        numbering = self.spark.createDataFrame(list(enumerate(todo)), f"{BATCH_COL} int, `{batch_col}` string")
+        # One row per pending batch: a proven bound.
+        numbered = counts.join(F.broadcast(numbering), batch_col).select(
+            BATCH_COL, self.key, F.col(self.cnt).cast("bigint").alias(self.cnt)
+        )
+        root = f"{self.store}/deltas/r-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        numbered.write.partitionBy(BATCH_COL).parquet(root)
+        self._log_many([(b, DELTA, f"{root}/{BATCH_COL}={i}") for i, b in enumerate(todo)])
+        return todo
+
+    def compact(self) -> None:
+        """Fold the deltas into a new snapshot."""
+        _, deltas = self._live_paths()
+        if not deltas:
+            return
+        path = f"{self.store}/snapshots/s-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self.table().write.parquet(path)
+        self._log("", SNAPSHOT, path)
 
-def _log(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{store.rstrip('/')}/{LOG}")
-    except Exception:
-        return None
 
-
-def applied_batches(spark: SparkSession, store: str) -> dict[str, int]:
-    """Batch id -> sequence number of every batch already merged into the store."""
-    log = _log(spark, store)
-    if log is None:
-        return {}
-    return {r["batch_id"]: r["seq"] for r in log.select("batch_id", "seq").collect()}
+def apply_batch(spark: SparkSession, store: str, batch_id: str, batch_counts: DataFrame,
+                key: str = "key", cnt: str = "cnt") -> bool:
+    """Add one batch's ``(key, cnt)`` to the store unless ``batch_id`` was applied."""
+    return CountStore(spark, store, key, cnt).apply(batch_id, batch_counts)
 
 
-def current_table(spark: SparkSession, store: str, key: str, schema: str) -> DataFrame:
-    """The newest snapshot, or an empty table when no batch has been applied."""
-    log = _log(spark, store)
-    latest = None if log is None else log.orderBy(F.col("seq").desc()).select("snapshot").first()
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(latest["snapshot"])
+def current_table(spark: SparkSession, store: str, key: str = "key", cnt: str = "cnt") -> DataFrame:
+    """The store's current table."""
+    return CountStore(spark, store, key, cnt).table()
 
 
-def apply_batch(spark: SparkSession, store: str, batch_id: str, batch_counts: DataFrame,
-                key: str = "key", cnt: str = "cnt") -> bool:
-    """Add ``batch_counts`` (``key``, ``cnt``) to the store unless ``batch_id`` was applied.
-
-    Returns True when the batch was merged, False when it was skipped.
-    """
-    done = applied_batches(spark, store)
-    if batch_id in done:
-        return False
-    schema = f"`{key}` string, `{cnt}` bigint"
-    current = current_table(spark, store, key, schema)
-    merged = (
-        current.select(key, cnt)
-        .unionByName(batch_counts.select(key, F.col(cnt).cast("bigint").alias(cnt)))
-        .groupBy(key)
-        .agg(F.sum(cnt).cast("bigint").alias(cnt))
-    )
-    seq = max(done.values(), default=0) + 1
-    snapshot = f"{store.rstrip('/')}/v-{seq:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(snapshot)
-    entry = spark.createDataFrame([(seq, batch_id, snapshot)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/{LOG}")
-    return True
-
-
-def merge_batches(spark: SparkSession, store: str, batches, key: str = "key",
-                  cnt: str = "cnt") -> DataFrame:
-    """Apply ``(batch_id, counts)`` pairs in the given order; return the final table.
+def merge_batches(spark: SparkSession, store: str, batches, key: str = "key", cnt: str = "cnt",
+                  compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
+    """Apply ``(batch_id, counts)`` pairs in order, compacting every ``compact_every`` batches.
 
     ``batches`` may be a generator, so a batch's counts are only planned when
-    its turn comes.
+    its turn comes.  Returns the current table.
     """
+    counts_store = CountStore(spark, store, key, cnt)
     for batch_id, counts in batches:
-        apply_batch(spark, store, batch_id, counts, key, cnt)
-    return current_table(spark, store, key, f"`{key}` string, `{cnt}` bigint")
+        if counts_store.apply(batch_id, counts):
+            _, deltas = counts_store._live_paths()
+            if len(deltas) >= compact_every:
+                counts_store.compact()
+    return counts_store.table()

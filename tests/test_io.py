@@ -140,8 +140,13 @@ def test_incremental_store_skips_replayed_batches(spark, scratch):
     assert incremental.apply_batch(spark, store, "day1", b1)
     assert incremental.apply_batch(spark, store, "day2", b2)
     assert not incremental.apply_batch(spark, store, "day1", b1)
-    final = incremental.current_table(spark, store, "key", "key string, cnt bigint")
+    final = incremental.current_table(spark, store)
     assert sorted(map(tuple, final.collect())) == [("a", 6), ("b", 2), ("c", 1)]
+    b3 = spark.createDataFrame([("c", 2)], "key string, cnt long")
+    final = incremental.merge_batches(spark, store, [("day2", b2), ("day3", b3)], compact_every=1)
+    assert sorted(map(tuple, final.collect())) == [("a", 6), ("b", 2), ("c", 3)]
+    assert not incremental.apply_batch(spark, store, "day3", b3)
+    assert sorted(map(tuple, incremental.current_table(spark, store).collect())) == [("a", 6), ("b", 2), ("c", 3)]
 
 
 def test_word_count_job_fails_on_existing_output(spark, scratch):
@@ -170,3 +175,15 @@ def test_key_count_job_layout(spark, scratch):
         seen |= set(keys)
     assert len(seen) == 23
     assert spark.read.parquet(os.path.join(out, "_rejected")).count() == 1
+
+
+def test_incremental_store_grouped_batches_with_an_empty_one(spark, scratch):
+    store = os.path.join(scratch, "grouped")
+    counts = spark.createDataFrame([("d1", "a", 1), ("d1", "b", 2), ("d3", "a", 4)], "day string, key string, cnt long")
+    cs = incremental.CountStore(spark, store)
+    assert cs.apply_grouped(counts, "day", ["d1", "d2", "d3"]) == ["d1", "d2", "d3"]
+    assert incremental.CountStore(spark, store).apply_grouped(counts, "day", ["d1", "d2", "d3"]) == []
+    assert sorted(map(tuple, incremental.current_table(spark, store).collect())) == [("a", 5), ("b", 2)]
+    cs = incremental.CountStore(spark, store)
+    cs.compact()
+    assert sorted(map(tuple, cs.table().collect())) == [("a", 5), ("b", 2)]
