@@ -11,6 +11,10 @@ stateful and emits, per micro-batch, the keys it updated; those rows go to an
 exactly-once batch table (:class:`~sparktally.streaming.sinks.BatchTableSink`),
 and the current table is the newest row of every key.  Rejected rows go to a
 Parquet file sink, which is exactly-once by its own log.
+
+``state_partitions`` sets the number of state stores when a job first runs
+(it is fixed in the saved progress afterwards); by default the session's
+shuffle width is used.
 """
 
 from __future__ import annotations
@@ -31,6 +35,20 @@ COUNT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField
 TOP_SCHEMA = T.StructType([T.StructField("pos", T.LongType()), T.StructField("value", T.LongType())])
 
 
+def _session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to run in: a child session with its own shuffle width when one is asked for.
+
+    A stateful query keeps one state store per shuffle partition for its
+    whole life, so the width is chosen when the query first starts.  The
+    child session shares the cluster but leaves the caller's settings alone.
+    """
+    if not state_partitions:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    return child
+
+
 def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -55,8 +73,10 @@ def _running_counts(counts: DataFrame, work: str) -> BatchTableSink:
 
 
 def stream_word_count(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
     """Token counts over a stream of lines; returns the current ``(word, cnt)`` table."""
+    spark = _session(spark, state_partitions)
     lines = _source(spark, source, schema, files_per_batch)
     words = lines.where(F.col("line").isNotNull()).select(F.explode(split_tokens("line")).alias("key"))
     sink = _running_counts(words.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")), work)
@@ -64,8 +84,10 @@ def stream_word_count(spark: SparkSession, source: str, schema: T.StructType, wo
 
 
 def stream_key_count(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
     """Lines per first token over a stream; lines of only spaces go to ``work/rejected``."""
+    spark = _session(spark, state_partitions)
     lines = _source(spark, source, schema, files_per_batch)
     keep = [c for c in ("line_id", "file_path", "line_no") if c in schema.fieldNames()]
     _rejects(key_line_problems(lines, keep=keep), work, "rejected")
@@ -75,11 +97,13 @@ def stream_key_count(spark: SparkSession, source: str, schema: T.StructType, wor
 
 
 def stream_salted_merge(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
     """Stored ``key<TAB>count`` lines merged per unsalted key as they arrive.
 
     Malformed lines go to ``work/rejected`` with their reason.
     """
+    spark = _session(spark, state_partitions)
     parsed = parse_partial_lines(_source(spark, source, schema, files_per_batch))
     keep = [c for c in ("line_id", "file_path") if c in schema.fieldNames()]
     _rejects(parsed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason"), work, "rejected")
@@ -91,7 +115,8 @@ def stream_salted_merge(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def stream_top_n(spark: SparkSession, source: str, schema: T.StructType, work: str, n: int = 5,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
     """The ``n`` largest numbers so far; the state is the previous top-``n`` (at most ``n`` rows).
 
     Each micro-batch takes its own top ``n`` (a bounded top-k per task),
@@ -99,6 +124,7 @@ def stream_top_n(spark: SparkSession, source: str, schema: T.StructType, work: s
     already committed is skipped, so a replayed batch does not add its
     numbers twice.  Malformed lines go to ``work/rejected``.
     """
+    spark = _session(spark, state_partitions)
     n = max(int(n), 0)
     lines = _source(spark, source, schema, files_per_batch)
     keep = [c for c in ("line_id", "file_path") if c in schema.fieldNames()]
@@ -127,12 +153,14 @@ def stream_top_n(spark: SparkSession, source: str, schema: T.StructType, work: s
 
 
 def stream_dedupe(spark: SparkSession, source: str, schema: T.StructType, work: str, id_col: str = "line_id",
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
     """Pass each id once: later deliveries of an id already seen are dropped.
 
     Seen ids are kept in the state store, so they survive restarts.  Passed
     rows are appended to ``work/clean`` by the exactly-once file sink.
     """
+    spark = _session(spark, state_partitions)
     rows = _source(spark, source, schema, files_per_batch).dropDuplicates([id_col])
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", f"{work}/clean")
     _run(writer, f"{work}/state/dedupe")
@@ -140,7 +168,8 @@ def stream_dedupe(spark: SparkSession, source: str, schema: T.StructType, work:
 
 
 def stream_archive_append(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
     """Pack newly listed small files into new per-directory archives, batch by batch.
 
     Entries are deduplicated on ``file_id`` across batches and restarts by
@@ -148,6 +177,7 @@ def stream_archive_append(spark: SparkSession, source: str, schema: T.StructType
     it, so no directory is ever re-packed.  Returns every record readable
     from the committed archives.
     """
+    spark = _session(spark, state_partitions)
     entries = (
         _source(spark, source, schema, files_per_batch)
         .where(~F.col("is_dir") & is_visible_name("file_name"))
@@ -168,7 +198,8 @@ def stream_archive_append(spark: SparkSession, source: str, schema: T.StructType
 
 def stream_windowed_key_count(spark: SparkSession, source: str, schema: T.StructType, work: str,
                               window: str = "1 hour", lateness: str = "1 hour",
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
     """First-token counts per hourly window of ``written_at``, closed by a watermark.
 
     A window is written once the watermark (the latest ``written_at`` seen,
@@ -176,6 +207,7 @@ def stream_windowed_key_count(spark: SparkSession, source: str, schema: T.Struct
     are dropped.  Returns the closed windows: ``(window_start, window_end,
     key, cnt)``.
     """
+    spark = _session(spark, state_partitions)
     lines = _source(spark, source, schema, files_per_batch).withWatermark("written_at", lateness)
     keyed = keyed_lines(lines, keep=["written_at"])
     counts = keyed.groupBy(F.window("written_at", window).alias("w"), "key").agg(F.count(F.lit(1)).alias("cnt"))
