@@ -58,10 +58,6 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def _part_name(part: int) -> str:
-    return f"part-r-{part:05d}"
-
-
 def part_of(file_name_col: str, n_parts_col: str, first_part_col: str):
     """The archive part that holds a file name: its directory's first part plus hash mod parts."""
     return (F.col(first_part_col) + F.pmod(F.xxhash64(F.col(file_name_col)), F.col(n_parts_col))).cast("int")
