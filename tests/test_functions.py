@@ -33,7 +33,7 @@ TOKEN_CASES = [
     ("a\tb", ["a\tb"]),
     ("A a, a", ["A", "a,", "a"]),
     ("x \r", ["x", "\r"]),
-    (" a b", [" a", "b"]),
+    ("\u00a0a b", ["\u00a0a", "b"]),
     ("\ufeff5 x", ["\ufeff5", "x"]),
 ]
 
@@ -62,7 +62,7 @@ def test_parse_integer_accepts(spark, text, value):
     assert _one(spark, [text], lambda c: parse_integer(c, "bigint")) == [value]
 
 
-@pytest.mark.parametrize("text", ["", "5\t", "1.0", "9223372036854775808", " 5", "5 ", "５", "0x1f", "1e3", "-"])
+@pytest.mark.parametrize("text", ["", "5\t", "1.0", "9223372036854775808", " 5", "5 ", "\uff15", "0x1f", "1e3", "-"])
 def test_parse_integer_rejects(spark, text):
     assert _one(spark, [text], lambda c: parse_integer(c, "bigint", strict=False)) == [None]
     with pytest.raises(Exception):
