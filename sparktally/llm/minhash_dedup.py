@@ -21,20 +21,24 @@ from pyspark.sql import functions as F
 
 from sparktally.llm.common import stored, text_slices
 from sparktally.llm.components import components
-from sparktally.llm.shingles import WordHashes, mix, windows
+from sparktally.llm.shingles import mix, windows, word_hashes
 
 WIDTH = 5
 PERCENT = 75
 BANDS = 28  # of four values: a pair at the threshold shares a bucket with a probability over 0.9999
-_words = WordHashes()
 
 
-def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
-    """Sorted hashes of the distinct shingles; a shorter text is one shingle, none without words."""
-    words = _words.of((text or "").encode().lower().split())
-    if 0 < len(words) < width:
-        return mix(windows(words, len(words)) + np.uint64(len(words)))
-    return np.unique(windows(words, width))
+def shingle_sets(texts: list[str | None], width: int = WIDTH) -> list[np.ndarray]:
+    """Sorted hashes of the distinct shingles of each text; a shorter text is one shingle, none without words."""
+    words, sizes = word_hashes([(t or "").encode() for t in texts], lower=True)
+    found = windows(words, width)
+    sets = []
+    for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist(), strict=True):
+        if 0 < size < width:
+            sets.append(mix(windows(words[end - size:end], size) + np.uint64(size)))
+        else:
+            sets.append(np.unique(found[end - size:end - width + 1] if size else found[:0]))
+    return sets
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +46,7 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng(20)
     factors = random.integers(0, 1 << 63, 2 * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in text_slices(batches, "text"):
-        sets = [shingle_set(t) for t in batch["text"].to_pylist()]
+        sets = shingle_sets(batch["text"].to_pylist())
         sizes = np.array([len(s) for s in sets])
         full = np.flatnonzero(sizes)
         digest, bands = np.zeros((2, len(sets)), np.uint64), np.zeros((BANDS, len(full)), np.uint64)
@@ -70,10 +74,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text_b"):
             last, left, keep = None, None, []
-            for a, text_a, text_b in zip(batch["a"].to_pylist(), batch["text_a"], batch["text_b"].to_pylist(), strict=True):
+            for a, text_a, right in zip(batch["a"].to_pylist(), batch["text_a"], shingle_sets(batch["text_b"].to_pylist()), strict=True):
                 if left is None or a != last:
-                    last, left = a, shingle_set(text_a.as_py())
-                right = shingle_set(text_b)
+                    last, left = a, shingle_sets([text_a.as_py()])[0]
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * both >= PERCENT * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import bpe, embedding_dedup, exact_dedup, minhash_dedup, packing
+from sparktally.llm import bpe, byte_dedup, embedding_dedup, exact_dedup, licences, minhash_dedup, packing, substring_dedup
 from sparktally.llm.common import tokenizer_file
 from sparktally.sources.tables import read_table
 
@@ -45,3 +45,26 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of links, group and survivor of the embeddings with a cosine of 0.93 or more under one label."""
     return embedding_dedup.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of the base licence phrases in every document, and all licence labels found."""
+    found = licences.licence_scan(read_table(spark, tables_dir, "documents"))
+    base = F.filter("places", lambda p: p["phrase"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"), F.array_max("base.start").cast("long").alias("last_word"),
+        joined(F.col("base.label")).alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in 13-word passages of earlier documents, and a digest of the rest."""
+    kept = substring_dedup.drop_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in 200-byte strings found elsewhere, and a digest of the rest."""
+    kept = byte_dedup.drop_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,27 +1,13 @@
-"""Word and shingle hashes of texts."""
+"""Hashes of words and of runs of words, for whole blocks of texts at once."""
 
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
-CACHED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX2 = np.uint64(0xD6E8FEB86659FD93)
 HALF = np.uint64(32)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words given as bytes, kept for the words seen last."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+WHITE = b"\t\n\v\f\r "
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -41,3 +27,34 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
         out *= MIX
         out += hashes[i:i + n]
     return mix(out)
+
+
+def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts``, cut at ASCII white space, and the number of words of each text.
+
+    ``lower`` takes A-Z as a-z.
+    """
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    code = np.arange(1, 257, dtype=np.uint64)
+    if lower:
+        code[65:91] = code[97:123]
+    code = mix(code)
+    white = np.zeros(256, bool)
+    white[list(WHITE)] = True
+    gap = white[data]
+    edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+    if len(gap) and not gap[0]:
+        edge = np.r_[0, edge]
+    starts, stops = edge[::2], edge[1::2]
+    if not len(starts):
+        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+    sizes = stops - starts
+    powers = np.full(int(sizes.max()), MIX)
+    powers[0] = 1
+    powers = np.multiply.accumulate(powers)
+    letters = np.flatnonzero(~gap)
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(len(letters)) - np.repeat(first, sizes)
+    hashes = mix(np.add.reduceat(code[data[letters]] * powers[place], first))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
