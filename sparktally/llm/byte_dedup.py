@@ -3,9 +3,9 @@
 Every window of ``width`` bytes goes by the smallest hash among the shorter
 strings in it, so equal windows go by the same one and neighbouring windows
 mostly share it.  Neighbours that do are one stretch.  Stretches meet by that
-hash: equal ones repeat as a whole, one without company is unique, and only
+hash: equal ones repeat as a whole and one without company is unique.  Only
 stretches that share the hash but differ, as at the ends of a copied passage,
-are compared window by window.  Everything that travels is a fingerprint and a
+and those that hold the sampled string twice are compared window by window.  Everything that travels is a fingerprint and a
 position in packed blocks, and a block sends equal stretches only once.
 """
 
@@ -25,15 +25,16 @@ from sparktally.llm.shingles import MIX, mix
 
 WIDTH = 200
 SAMPLE = 64  # bytes of the strings that windows go by
-STRETCH = np.dtype([("name", "<u8"), ("print", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("size", "<i4")])
+STRETCH = np.dtype([("name", "<u8"), ("print", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("size", "<i4"), ("inner", "u1")])
 BYTES_PER_STRETCH = 60
-_BACK = np.uint64(pow(int(MIX), -1, 1 << 64))
+_FORTH = int(MIX)
+_BACK = pow(_FORTH, -1, 1 << 64)
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def _powers(base: int, n: int) -> np.ndarray:
     """base**0, base**1, ... base**(n - 1), modulo 2**64."""
-    low = np.multiply.accumulate(np.r_[np.uint64(1), np.full(4095, base)])
-    high = np.multiply.accumulate(np.r_[np.uint64(1), np.full(n // 4096, low[-1] * base)])
+    low = np.multiply.accumulate(np.array([1] + [base] * 4095, np.uint64))
+    high = np.multiply.accumulate(np.array([1] + [pow(base, 4096, 1 << 64)] * (n // 4096), np.uint64))
     return np.outer(high, low).ravel()[:n]
 
 
@@ -43,7 +44,7 @@ class Strings:
     def __init__(self, data: np.ndarray):
         code = mix(np.arange(1, 257, dtype=np.uint64))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(code[data] * _powers(MIX, len(data)), out=self.sums[1:])
+        np.cumsum(code[data] * _powers(_FORTH, len(data)), out=self.sums[1:])
         self.back = _powers(_BACK, len(data) + 1)
 
     def all(self, width: int) -> np.ndarray:
@@ -61,7 +62,8 @@ def stretches(texts: list[bytes], width: int = WIDTH) -> np.ndarray:
     if len(data) < width:
         return np.empty(0, STRETCH)
     strings = Strings(data)
-    least, covered, wanted = strings.all(SAMPLE), 1, width - SAMPLE + 1
+    samples = least = strings.all(SAMPLE)
+    covered, wanted = 1, width - SAMPLE + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         least = np.minimum(least[:-step], least[step:])
@@ -80,6 +82,13 @@ def stretches(texts: list[bytes], width: int = WIDTH) -> np.ndarray:
     out = np.empty(len(start), STRETCH)
     out["name"], out["print"] = least[start], strings.some(start, stop + width - 1)
     out["doc"], out["start"], out["size"] = text, start - begins[text], stop - start
+    spans = stop - start + width - SAMPLE
+    for some in np.array_split(np.arange(len(out)), spans.sum() // (1 << 20) + 1):
+        if len(some):  # does the string that a stretch goes by occur in it more than once?
+            first = np.cumsum(spans[some]) - spans[some]
+            at = np.arange(spans[some].sum()) + np.repeat(start[some] - first, spans[some])
+            same = samples[at] == np.repeat(out["name"][some], spans[some])
+            out["inner"][some] = np.add.reduceat(same.astype(np.int64), first) > 1
     return out
 
 
@@ -133,7 +142,8 @@ def drop_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id", te
             sizes = np.diff(np.r_[heads, len(found)])
             yield _rows(found[np.repeat(sizes > 1, sizes)], False)
             kinds = np.add.reduceat(new.astype(np.int64), names)
-            yield _rows(found[new & np.repeat(kinds > 1, np.diff(np.r_[names, len(found)]))], True)
+            differs = np.repeat(kinds > 1, np.diff(np.r_[names, len(found)])) | (found["inner"] > 0)
+            yield _rows(found[new & differs], True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -163,7 +173,7 @@ def drop_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id", te
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (*[pa.int64()] * 4, pa.binary()), strict=True)],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    blocks = texts.mapInArrow(block, "bucket long, name binary, print binary, doc binary, start binary, size binary")
+    blocks = texts.mapInArrow(block, "bucket long, name binary, print binary, doc binary, start binary, size binary, inner binary")
     spread = blocks.repartition(max(1, buckets // 2), "bucket").sortWithinPartitions("bucket")
     met = stored(spread.mapInArrow(meet, repeats.RUNS + ", differs boolean"), "repeated-stretches")
     single = repeats.with_runs(texts, met.filter("differs"), "inner").mapInArrow(compare, repeats.PACKED)
