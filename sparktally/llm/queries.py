@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import bpe, byte_dedup, embedding_dedup, exact_dedup, licences, minhash_dedup, packing, substring_dedup
+from sparktally.llm import bpe, byte_dedup, embedding_dedup, exact_dedup, language_id, licences, minhash_dedup, packing, substring_dedup
 from sparktally.llm.common import tokenizer_file
 from sparktally.sources.tables import read_table
 
@@ -61,10 +61,17 @@ def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand in 13-word passages of earlier documents, and a digest of the rest."""
     kept = substring_dedup.drop_repeats(read_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(exact_dedup.normalised("text")), 256).alias("kept_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document stands in 200-byte strings found elsewhere, and a digest of the rest."""
     kept = byte_dedup.drop_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, by a text model learnt from the labelled documents and the page's other evidence."""
+    model = language_id.fit(read_table(spark, tables_dir, "documents"))
+    pages = language_id.page_evidence(read_table(spark, tables_dir, "pages"))
+    return language_id.identify(pages, model, id_col="page_id").withColumnRenamed("id", "page_id")

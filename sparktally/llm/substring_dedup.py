@@ -78,7 +78,9 @@ def window_symbols(words: np.ndarray, prints: np.ndarray, width: int) -> np.ndar
 
 
 def drop_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_words, n_removed, kept (the words that stay, joined by one space).
+    """One row per row of ``docs``: doc_id, n_words, n_removed, text.
+
+    ``text`` is unchanged where nothing goes, else the words that stay, joined by one space.
 
     A word goes if it lies in a run of ``width`` words that also stands in a
     document with a smaller id.  Words are cut at ASCII white space and compared
@@ -110,14 +112,16 @@ def drop_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", t
         for batch in batches:
             for part in text_slices([batch], "packed", repeats.BLOCK_BYTES // 4):
                 rows = []
-                for doc, text, found in zip(*(part[c].to_pylist() for c in ("doc_id", "packed", "runs")), strict=True):
-                    words = unpack(text).split()
+                for doc, squeezed, found in zip(*(part[c].to_pylist() for c in ("doc_id", "packed", "runs")), strict=True):
+                    text = unpack(squeezed)
+                    words = text.split()
                     gone = repeats.marked(len(words), found, width)
-                    left = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if found else words
-                    rows.append((doc, len(words), int(gone.sum()), b" ".join(left).decode()))
+                    if found:
+                        text = b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g)
+                    rows.append((doc, len(words), int(gone.sum()), text.decode()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],
-                    names=["doc_id", "n_words", "n_removed", "kept"])
+                    names=["doc_id", "n_words", "n_removed", "text"])
 
     found = repeats.settled(texts.mapInArrow(block, repeats.PACKED), buckets, earlier_only=True)
-    return repeats.with_runs(texts, found).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return repeats.with_runs(texts, found).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
