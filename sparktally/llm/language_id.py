@@ -100,9 +100,8 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 def identify(pages: DataFrame, model: Model, id_col: str = "page_id", lean: float = 20.0) -> DataFrame:
     """One row per row of ``pages`` (text, declared, suffix, host, site): id, language, probability.
 
-    ``language`` is null where neither text nor other evidence says anything: a
-    text without letters on a page that declares nothing.  Null or empty
-    evidence of a kind changes nothing.  ``lean`` is the number of pages at
+    ``language`` is null where the text is null, empty or without letters.  Null
+    or empty evidence of another kind changes nothing.  ``lean`` is the number of pages at
     which a host counts as much as its site.  Repeated rows are judged each by itself.
     """
     languages = len(model.languages)
@@ -139,8 +138,7 @@ def identify(pages: DataFrame, model: Model, id_col: str = "page_id", lean: floa
     prior = [_leaning("host_sums", i, site[i], lean) for i in range(languages)]
     scores = [F.col("likelihood")[i] + F.log(prior[i]) + _said("declared_sums", i, total) + _said("suffix_sums", i, total) for i in range(languages)]
     best = F.array_max(F.array(*(F.struct(s.alias("score"), F.lit(name).alias("language")) for s, name in zip(scores, model.languages, strict=True))))
-    known = (F.col("letters") > 0) | F.col("declared").isNotNull()
-    out = out.select("id", known.alias("known"), F.array(*scores).alias("scores"), best.alias("best"))
+    out = out.select("id", (F.col("letters") > 0).alias("known"), F.array(*scores).alias("scores"), best.alias("best"))
     probability = 1 / reduce(lambda a, b: a + b, (F.exp(F.col("scores")[i] - F.col("best.score")) for i in range(languages)))
     return out.select("id", F.when(F.col("known"), F.col("best.language")).alias("language"), F.when(F.col("known"), probability).alias("probability"))
 
