@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from sparktally.llm.common import sorted_groups, text_slices
 
-BLOCK_BYTES = 8 << 20
-WINDOWS_PER_BUCKET = 1 << 19
+BLOCK_BYTES = 3 << 20
+WINDOWS_PER_BUCKET = 1 << 18
 PACKED = "bucket long, doc_id long, start int, size int, prints binary, docs binary, starts binary"
 RUNS = "doc_id long, start int, size int"
 PRINT_BYTES = 6  # windows meet only in a bucket, so 48 bits tell them apart there
