@@ -6,8 +6,9 @@ their similarity, for one evaluation.  Bands of four values, none twice from
 one permutation, bring similar documents into a common bucket.  Documents with
 equal shingle sets are represented by the one with the smallest id.  In every
 bucket each document is compared with the bucket's first and last one, on the
-full sets; where a bucket then still holds several components, documents of
-different components are compared too, so no link between them is lost.
+full sets.  Where a bucket then still holds several components, its documents
+of different components are compared too, in blocks within a task that give back
+only the links found, so no link between them is lost and no list of pairs arises.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.llm.common import stored, text_slices
+from sparktally.llm.common import sorted_groups, stored, text_slices
 from sparktally.llm.components import components
 from sparktally.llm.shingles import mix, windows, word_hashes
 
 WIDTH = 5
 PERCENT = 75
+BLOCK = 1000  # documents of a bucket that one task compares with as many others
+COLUMNS = 4096
 BANDS = 28  # of four values: a pair at the threshold shares a bucket with a probability over 0.9999
 
 
@@ -86,6 +89,34 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def links_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between documents of different components in each block: one per document and other component."""
+    for group in sorted_groups(batches, "band", "value", "low", "high"):
+        component = group["component_id"].to_numpy()
+        names, own, members = np.unique(component, return_inverse=True, return_counts=True)
+        if len(names) < 2:
+            continue
+        sets = shingle_sets(group["text"].to_pylist())
+        sizes = np.array([len(x) for x in sets])
+        _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, held = np.repeat(np.arange(len(sets)), sizes), holders[column] > 1
+        row, column = row[held], (np.cumsum(holders > 1) - 1)[column[held]]
+        few = np.flatnonzero(own != np.argmax(members))  # every pair of components has one of these
+        both = np.zeros((len(few), len(sets)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            part = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+            holds = np.zeros((len(sets), COLUMNS), np.float32)
+            holds[row[part], column[part] - start] = 1
+            both += holds[few] @ holds.T
+        similar = 100 * both >= PERCENT * (sizes[few][:, None] + sizes - both)
+        x, y = np.nonzero(similar & (own[few][:, None] != own))
+        _, first = np.unique(few[x] * len(names) + own[y], return_index=True)
+        ids = group["id"].to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(ids[few[x[first]]]), pa.array(ids[y[first]])], names=["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest id reachable by links), kept.
 
@@ -110,16 +141,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links)
 
     placed = members.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed = placed.groupBy("band", "value").agg(F.min("component_id").alias("c"), F.max("component_id").alias("d")).filter("c < d").select("band", "value")
-    open_members = stored(placed.join(mixed, ["band", "value"]).select("band", "value", "id", "n_shingles", "component_id"), "minhash-open")
-    other = open_members.select("band", "value", *(F.col(c).alias(f"{c}_b") for c in ("id", "n_shingles", "component_id")))
-    across = (
-        open_members.join(other, ["band", "value"])
-        .filter((F.col("id") < F.col("id_b")) & (F.col("component_id") != F.col("component_id_b"))
-                & (100 * F.least("n_shingles", "n_shingles_b") >= PERCENT * F.greatest("n_shingles", "n_shingles_b")))
-        .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    )
-    more = stored(confirmed(across, needed), "minhash-links")
+    mixed = placed.groupBy("band", "value").agg(F.min("component_id").alias("c"), F.max("component_id").alias("d"), F.count("*").alias("size"))
+    mixed = mixed.filter("c < d").select("band", "value", F.ceil(F.col("size") / BLOCK).cast("long").alias("blocks"))
+    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.expr("sequence(0L, blocks - 1)"))
+    opened = placed.join(mixed, ["band", "value"]).select("band", "value", "id", "component_id", block.alias("block"), other.alias("other"))
+    opened = opened.select("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component_id")
+    keys = ["band", "value", "low", "high"]
+    spread = opened.join(needed.withColumnRenamed("doc_id", "id"), "id").repartition(*keys).sortWithinPartitions(*keys)
+    more = stored(spread.mapInArrow(links_between, "a long, b long").distinct(), "minhash-links")
     copies = signed.filter("n_shingles > 0").join(classes.select(*same_set, "first_id"), same_set).filter("doc_id != first_id")
     whole = components(links.union(more).union(copies.select("first_id", "doc_id")))
     sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
