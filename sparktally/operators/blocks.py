@@ -50,7 +50,7 @@ def file_blocks(files: DataFrame, block_size: int | None = None) -> DataFrame:
 
 def parent_dir(path_col: str = "path"):
     """A path up to, not including, its last slash."""
-    return F.regexp_extract(F.col(path_col), r"\A(.*)/[^/]*\z", 1)
+    return F.regexp_extract(F.col(path_col), r"(?s)\A(.*)/[^/]*\z", 1)
 
 
 def directory_usage(files: DataFrame) -> DataFrame:
@@ -110,3 +110,17 @@ def list_files(spark, path: str) -> DataFrame:
 def file_block_inventory(spark, path: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every storage block of every file under ``path``, for a fixed block size."""
     return file_blocks(list_files(spark, path), block_size)
+
+
+def superseded_versions(files: DataFrame) -> DataFrame:
+    """Versions of archives for which a complete one with a higher number exists.
+
+    ``files`` has one row per file (archive_path, version, file_name, length).  A
+    version is complete when it has a file named exactly ``_SUCCESS``.
+    """
+    versions = files.groupBy("archive_path", "version").agg(
+        F.bool_or(F.col("file_name").eqNullSafe("_SUCCESS")).alias("complete"),
+        F.count("*").alias("n_files"), F.sum("length").alias("total_bytes"))
+    newest = versions.where("complete").groupBy("archive_path").agg(F.max("version").alias("superseded_by"))
+    return versions.join(newest, "archive_path").where("version < superseded_by").select(
+        "archive_path", "version", "complete", "superseded_by", "n_files", "total_bytes")

@@ -101,23 +101,20 @@ def hot_keys_exact(keys: DataFrame, threshold: float = 0.05) -> DataFrame:
     )
 
 
-# Keyed lines drawn for the sampled estimate.  With 200,000 lines the
-# standard error of a share is at most 0.0012, so an estimate lands within
-# 0.01 of the true share with probability far above 0.99.
-SAMPLE_TARGET_ROWS = 200_000
+# About how many lines a sample of a very large table holds.  The standard error
+# of a share is then at most 0.0025, and 0.0011 at a share of 0.05.
+SAMPLE_ROWS = 40_000
 
 
 def hot_keys_sampled(lines: DataFrame, line_col: str = "line", threshold: float = 0.05,
-                     sample_rows: int = SAMPLE_TARGET_ROWS, seed: int | None = None) -> DataFrame:
+                     sample_rows: int = SAMPLE_ROWS, seed: int | None = None) -> DataFrame:
     """Estimate the hot keys from a Bernoulli sample of lines: ``(key, est_share)``.
 
-    The sampling fraction is ``sample_rows`` over the table's row count,
-    which a Parquet scan answers from file footers.  When the table is
-    smaller than the target the whole table is used and the estimate is exact.
+    Each line is drawn with probability ``sample_rows / (sample_rows + rows)``:
+    most lines of a small table, about ``sample_rows`` of a large one.  Spark
+    answers the number of rows from the Parquet footers.
     """
-    total_rows = lines.count()
-    fraction = 1.0 if total_rows <= sample_rows else sample_rows / total_rows
-    sample = lines if fraction >= 1.0 else lines.sample(fraction=fraction, seed=seed)
+    sample = lines.sample(fraction=sample_rows / (sample_rows + lines.count()), seed=seed)
     keys = keyed_lines(sample, line_col)
     counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("cnt"))
     total = counts.select(F.sum("cnt")).scalar()

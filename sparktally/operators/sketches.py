@@ -2,17 +2,12 @@
 
 * Distinct tokens: HyperLogLog++ sketches built in every map task and merged,
   so only fixed-size sketches cross the network.
-* Heavy hitters: a Bernoulli sample of token occurrences proposes candidates,
-  then one more scan counts those candidates exactly.  The candidate set has a
-  hard size bound, so it is broadcast safely, and only candidate tokens are
-  aggregated.  (A sample of the table scaled by the sampling rate would be
-  cheaper but inexact; exact counts for few candidates cost one more scan.)
+* Heavy hitters: one pass with Spark's frequent-items sketch, which keeps a fixed
+  number of counters in every map task and merges them.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +15,9 @@ from pyspark.sql import functions as F
 # an error beyond five percent a five-sigma event.
 DISTINCT_RSD = 0.01
 
-# Token occurrences drawn to propose heavy-hitter candidates.
-HEAVY_SAMPLE_TARGET = 2_000_000
+# Counters of the frequent-items sketch, and how many of the largest are returned.
+HEAVY_COUNTERS = 20_000
+HEAVY_RETURNED = 2_000
 
 
 def approx_distinct(words: DataFrame, col: str = "word", rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -29,35 +25,13 @@ def approx_distinct(words: DataFrame, col: str = "word", rsd: float = DISTINCT_R
     return words.agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_distinct"))
 
 
-def heavy_hitters(words: DataFrame, share: float = 0.001, col: str = "word",
-                  sample_target: int = HEAVY_SAMPLE_TARGET, seed: int | None = None) -> DataFrame:
-    """Tokens holding at least ``share`` of all occurrences: ``(word, est_cnt)``.
+def heavy_hitters(words: DataFrame, share: float = 0.001, col: str = "word") -> DataFrame:
+    """Tokens estimated to hold at least ``share`` of all occurrences: ``(word, est_cnt)``.
 
-    A Bernoulli sample of about ``sample_target`` occurrences proposes the
-    candidates: tokens whose sampled count reaches four standard deviations
-    below what a token of exactly ``share`` would expect, and never less than
-    a quarter of that expectation.  The floor bounds the candidates to
-    ``4 / share`` rows, so broadcasting them is safe; the four-sigma margin
-    makes missing a true heavy hitter a one-in-tens-of-thousands event per
-    token even for small samples.  The candidates' counts are then exact, so
-    every reported count is exact.  When the input is no larger than the
-    sample target, the sample is the whole input.
+    At most ``1 / share`` tokens can; with 20,000 counters an estimate is off by
+    less than a fifth of a thousandth of all occurrences.
     """
-    total = words.count()
-    if total == 0:
-        return words.select(F.col(col).alias("word"), F.lit(0).cast("bigint").alias("est_cnt")).limit(0)
-    fraction = min(1.0, sample_target / total)
-    sample = words if fraction >= 1.0 else words.sample(fraction=fraction, seed=seed)
-    sampled = sample.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    expected = share * fraction * total
-    threshold = max(expected - 4.0 * math.sqrt(expected), expected / 4.0)
-    candidates = sampled.where(F.col("_n") >= F.lit(threshold)).select(col)
-    # At most 4 / share rows: a proven bound.
-    exact = (
-        words.join(F.broadcast(candidates), col, "left_semi")
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("est_cnt"))
-    )
-    return exact.where(F.col("est_cnt") >= F.lit(share * total)).select(
-        F.col(col).alias("word"), F.col("est_cnt").cast("bigint").alias("est_cnt")
-    )
+    sketch = words.agg(
+        F.expr(f"approx_top_k(`{col}`, {HEAVY_RETURNED}, {HEAVY_COUNTERS})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = sketch.select("total", F.inline("top").alias("word", "est_cnt"))
+    return found.where(F.col("est_cnt") >= F.lit(share) * F.col("total")).select("word", F.col("est_cnt").cast("bigint").alias("est_cnt"))

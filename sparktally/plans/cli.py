@@ -53,11 +53,10 @@ def run_word_count(spark: SparkSession, argv: list[str]) -> DataFrame:
     args = parse_args(argv)
     session = spark.newSession()
     for key, value in args.conf.items():
-        try:
-            session.conf.set(key, value)
-        except Exception:
-            # A start-up-only setting: it applies when the entry point builds the session.
-            pass
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)  # a value that Spark refuses ends the run
+        else:
+            print(f"{key} only takes effect when the session starts", file=sys.stderr)
     lines = read_lines(session, args.input, args.input_format)
     return jobs.word_count_job(session, lines, args.output)
 

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparktally.sources.tables import read_if_present
+
 LOG = "_log"
 DELTA = "delta"
 SNAPSHOT = "snapshot"
@@ -54,10 +56,8 @@ class CountStore:
         self.store = store.rstrip("/")
         self.key = key
         self.cnt = cnt
-        try:
-            rows = spark.read.schema(LOG_SCHEMA).parquet(f"{self.store}/{LOG}").collect()
-        except Exception:
-            rows = []
+        log = read_if_present(spark, f"{self.store}/{LOG}", LOG_SCHEMA)
+        rows = log.collect() if log is not None else []
         self.entries = sorted((r["seq"], r["batch_id"], r["kind"], r["path"]) for r in rows)
 
     @property

@@ -33,7 +33,7 @@ from sparktally.operators.partials import merge_stored_partials, partial_line_pr
 from sparktally.operators.tokens import word_count
 from sparktally.session import new_work_dir
 from sparktally.sources.lines import write_kv_text
-from sparktally.sources.tables import drop_redelivered, write_table
+from sparktally.sources.tables import drop_redelivered, read_if_present, write_table
 
 REJECTED = "_rejected"
 
@@ -163,7 +163,7 @@ def top_n_job(spark: SparkSession, number_lines: DataFrame, out: str, n: int = 5
     """
     values = parse_numbers(number_lines)
     top = _typed_copy(spark, top_n(values, n), "top-n")
-    top.orderBy("pos").coalesce(1).select(F.col("value").cast("string")).write.mode(mode).text(out)
+    top.repartition(1).sortWithinPartitions("pos").select(F.col("value").cast("string")).write.mode(mode).text(out)
     number_line_problems(number_lines, keep=keep or []).write.mode("error").parquet(_rejected_path(out))
     return top
 
@@ -176,7 +176,7 @@ def top_n_groups_job(spark: SparkSession, number_lines: DataFrame, out: str, n:
     """
     values = parse_numbers(number_lines)
     top = _typed_copy(spark, top_n_groups(values, n), "top-n-groups")
-    top.orderBy("pos").coalesce(1).select(F.col("value").cast("string")).write.mode(mode).text(out)
+    top.repartition(1).sortWithinPartitions("pos").select(F.col("value").cast("string")).write.mode(mode).text(out)
     number_line_problems(number_lines, keep=keep or []).write.mode("error").parquet(_rejected_path(out))
     return top
 
@@ -185,11 +185,14 @@ def dedupe_lines_job(spark: SparkSession, lines: DataFrame, out: str, id_col: st
     """Write the lines once each, dropping repeated deliveries of the same id.
 
     Rows with different ids are kept even when their text is equal.  When
-    ``out`` already holds the table, a rerun leaves it unchanged (Spark's
-    ``ignore`` save mode) rather than deleting and rewriting it.  Returns the
-    written table.
+    ``out`` already holds the table, a rerun adds the ids that are not in it yet
+    and leaves its rows as they are.  Returns the written table.
     """
-    return write_table(drop_redelivered(lines, id_col), out, mode="ignore")
+    new, old = drop_redelivered(lines, id_col), read_if_present(spark, out, lines.schema)
+    if old is not None:
+        new = new.join(old.select(id_col), id_col, "left_anti").select(*lines.columns)
+    new.write.mode("append").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out)
 
 
 def tokens_of(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -48,6 +48,8 @@ JOB_SQL = {
     "dedupe_corpus_lines": "dedupe_lines",
     "incremental_word_count_merge": "word_count",
     "partial_count_upsert": "merge_stored_partials",
+    "word_count_by_day": "word_count_by_day",
+    "archive_version_prune": "superseded_versions",
 }
 
 

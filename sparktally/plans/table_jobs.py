@@ -69,6 +69,13 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.word_count(_corpus(spark, tables_dir, ("file_path", "line")), by=["file_path"])
 
 
+def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts per day of arrival in UTC, the increments that the stored count table merges."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("read_at").cast("timestamp")) / 86400).cast("int"))
+    lines = _corpus(spark, tables_dir, ("read_at", "line")).select(day.alias("day"), "line")
+    return tokens.word_count(lines, by=["day"]).select("day", "word", "cnt")
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tokens."""
     return sketches.approx_distinct(jobs.tokens_of(_corpus(spark, tables_dir)))
@@ -402,3 +409,9 @@ def partial_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts_store.apply_grouped(per_file, "file_path", files)
     partials.partial_line_problems(stored).write.parquet(f"{store}/_rejected")
     return incremental.current_table(spark, store).select("key", "cnt")
+
+
+def archive_version_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive versions that a newer complete one supersedes, for an owner to remove."""
+    files = drop_redelivered(read_table(spark, tables_dir, "archive_files", ["file_id", "archive_path", "version", "file_name", "length"]), "file_id")
+    return blocks.superseded_versions(files)

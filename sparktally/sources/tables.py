@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +34,16 @@ def drop_redelivered(df: DataFrame, id_col: str) -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there.  Any other fault is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparktally.sources.tables import read_if_present
+
 COMMITS = "_commits"
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -34,9 +36,8 @@ class BatchTableSink:
         self.root = root.rstrip("/")
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        try:
-            log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
-        except Exception:
+        log = read_if_present(spark, f"{self.root}/{COMMITS}", COMMIT_SCHEMA)
+        if log is None:
             return spark.createDataFrame([], COMMIT_SCHEMA)
         # One committed folder per batch id, even if a batch was committed twice.
         return log.groupBy("batch_id").agg(F.min("path").alias("path"))

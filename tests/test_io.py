@@ -187,3 +187,26 @@ def test_incremental_store_grouped_batches_with_an_empty_one(spark, scratch):
     cs = incremental.CountStore(spark, store)
     cs.compact()
     assert sorted(map(tuple, cs.table().collect())) == [("a", 5), ("b", 2)]
+
+
+def test_damaged_log_is_not_an_empty_store(spark, scratch):
+    import glob
+
+    from sparktally.plans.incremental import LOG, LOG_SCHEMA, CountStore
+
+    assert CountStore(spark, scratch + "/none").entries == []
+    spark.createDataFrame([(1, "b", "delta", "p")], LOG_SCHEMA).write.parquet(f"{scratch}/{LOG}")
+    for path in glob.glob(f"{scratch}/{LOG}/part-*") + glob.glob(f"{scratch}/{LOG}/.part-*"):
+        with open(path, "wb") as f:
+            f.write(b"deliberately damaged for this test")
+    with pytest.raises(Exception):
+        CountStore(spark, scratch)
+
+
+def test_dedupe_rerun_adds_only_new_ids(spark, scratch):
+    from sparktally.plans.jobs import dedupe_lines_job
+
+    rows = lambda *ids: spark.createDataFrame([(i, f"line {i}") for i in ids], "line_id long, line string")
+    dedupe_lines_job(spark, rows(1, 1, 2), scratch + "/out")
+    again = dedupe_lines_job(spark, rows(2, 3), scratch + "/out")
+    assert sorted(r["line_id"] for r in again.collect()) == [1, 2, 3]

@@ -194,7 +194,7 @@ def test_hot_keys_and_sketches_against_exact(spark, data_root):
     n = sketches.approx_distinct(words).first()["n_distinct"]
     assert abs(n - len(exact_counts)) <= 0.05 * len(exact_counts)
     t = sum(exact_counts.values())
-    heavy = {r["word"]: r["est_cnt"] for r in sketches.heavy_hitters(words, 0.001, sample_target=20000, seed=2).collect()}
+    heavy = {r["word"]: r["est_cnt"] for r in sketches.heavy_hitters(words, 0.001).collect()}
     for w, c in exact_counts.items():
         if c >= 0.001 * t:
             assert w in heavy
