@@ -1,7 +1,8 @@
 """Exact deduplication by sorting the normalised texts.
 
-Texts are range-partitioned at sampled splitters and sorted on disk by Spark,
-with the identifier as second key, so equal texts stand next to each other and
+Texts are range-partitioned at sampled splitters and sorted on disk by Spark.
+The keys are the first characters, a digest of the rest and the identifier, so
+splitters stay short however long the texts are, equal texts stand next to each other and
 a text with very many copies is spread over several partitions.  One pass over
 each partition compares neighbours in full; the first row of a run of equal
 texts is the one that stays.  Only the first and last run of a partition can
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sparktally.llm.common import stored
 
+HEAD = 64
 RUNS = "doc_id long, text_sha256 string, keep_id long, group_size long, first boolean, part int, border boolean"
 
 
@@ -37,10 +39,11 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     id one stays.  Null and empty texts are equal.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), normalised(text_col).alias("text"))
-    order = [F.col("text"), F.col("doc_id").asc_nulls_last()]
+    keyed = texts.select("doc_id", "text", F.substring("text", 1, HEAD).alias("start"), F.sha2("text", 256).alias("text_sha256"))
+    order = [F.col("start"), F.col("text_sha256"), F.col("doc_id").asc_nulls_last()]
     runs = (
-        texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        .select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"))
+        keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+        .select("doc_id", "text", "text_sha256")
         .mapInArrow(_runs, RUNS)
     )
     runs = stored(runs, "exact-dedup")
