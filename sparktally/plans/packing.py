@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators.blocks import ceil_div
-from sparktally.operators.ordering import number_rows
 from sparktally.operators.tokens import word_count
 from sparktally.session import new_work_dir
 from sparktally.sources import archives
@@ -28,11 +27,7 @@ def pack_job(spark: SparkSession, records: DataFrame, root: str, kind: str = arc
 
 def dump_job(spark: SparkSession, path: str, kind: str = archives.SEQUENCE) -> DataFrame:
     """Every record of the archives at ``path``; indexed archives also give ``pos``."""
-    records = archives.read_archives(spark, path)
-    if kind != archives.INDEXED:
-        return records
-    numbered = number_rows(records, [F.col("file_name").asc()], partition_cols=["dir_path"])
-    return numbered.select("dir_path", "file_name", "content", "pos")
+    return archives.read_archives(spark, path, positions=kind == archives.INDEXED)
 
 
 def packed_word_count_job(spark: SparkSession, records: DataFrame, root: str, out: str,

@@ -8,23 +8,22 @@ Layout of an archive root::
 
     <root>/v-<time>-<id>/part-r-00000 ...     sequence archives (one file per part)
     <root>/v-<time>-<id>/part-r-00000/{data,index}   indexed archives (one MapFile per part)
-    <root>/v-<time>-<id>/_manifest/            Parquet: dir_path, part, n_parts, path
+    <root>/v-<time>-<id>/_manifest/            Parquet, one row per part: its directory, place and names
 
 Every directory of the input gets its own archive: one part, or several when
-its content is larger than ``target_part_bytes``, so a directory holding a
-large share of the files is written by several tasks.  A file's part within
-its directory is ``hash(file_name) mod n_parts``, the rule a lookup uses to
-find the one part that can hold a name.  Within a part, records are stored in
-ascending key order (UTF-8 byte order), as an indexed archive requires.
-
-Writing a new archive never deletes an older one: each write adds a new
-version folder, and readers of the root use the newest version whose
-manifest is complete.  Removing superseded versions is left to the owner of
-the storage.
-
-The Hadoop formats are reached through Spark's RDD API, so rows pass through
-Python workers once while being written and read.  Everything else (planning
-parts, lookups, counting) is DataFrame work.
+its content is larger than ``target_part_bytes``.  Parts are consecutive
+ranges of file names (UTF-8 byte order, ascending within a part as well), so
+the parts of a directory read one after another are in one key order.
+
+Writing an archive never deletes an older one: each write adds a new version
+folder, and readers of the root use the newest version whose manifest is
+complete.  Removing superseded versions is left to the owner of the storage.
+
+Archives that other programs wrote need no manifest: :func:`import_archives`
+finds sequence files and map files anywhere below a folder.
+
+Spark plans, shuffles and sorts the records.  Only the last step, to and from
+the Hadoop formats, goes through the RDD API and so through Python workers.
 """
 
 from __future__ import annotations
@@ -32,11 +31,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparktally.operators.ordering import number_rows
 from sparktally.session import new_work_dir
+from sparktally.sources.tables import read_if_present, write_table
 
 SEQUENCE = "sequence"
 INDEXED = "indexed"
@@ -45,34 +47,45 @@ _OUTPUT_FORMATS = {
     SEQUENCE: "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
     INDEXED: "org.apache.hadoop.mapreduce.lib.output.MapFileOutputFormat",
 }
+_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 _TEXT = "org.apache.hadoop.io.Text"
 
 # Content per archive part before a directory is split over several parts.
 DEFAULT_PART_BYTES = 128 * 1024 * 1024
 
 MANIFEST = "_manifest"
-RECORD_SCHEMA = T.StructType([
-    T.StructField("dir_path", T.StringType()),
+# The version folder and part name at the end of a written file's path.
+_PART_PATH = r"(v-[^/]+/part-r-[0-9]+)(?:/data)?$"
+
+_STORED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("content", T.StringType()),
+    T.StructField("_row", T.LongType()),
 ])
 
 
-def part_of(file_name_col: str, n_parts_col: str, first_part_col: str):
-    """The archive part that holds a file name: its directory's first part plus hash mod parts."""
-    return (F.col(first_part_col) + F.pmod(F.xxhash64(F.col(file_name_col)), F.col(n_parts_col))).cast("int")
-
+def _plan_parts(records: DataFrame, target_part_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The part of every file ``(dir_path, file_name, part)``, and one row per part.
 
-def _plan_parts(records: DataFrame, target_part_bytes: int) -> DataFrame:
-    """One row per directory: ``(dir_path, n_parts, first_part)``."""
-    sizes = records.groupBy("dir_path").agg(F.sum(F.length("content")).alias("_bytes"))
-    plan = sizes.select(
-        "dir_path",
-        F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_part_bytes))).cast("int").alias("n_parts"),
+    Works on names and sizes only.  A directory gets as many parts as its
+    bytes need, each with the same number of consecutive names.
+    """
+    spark = records.sparkSession
+    files = records.groupBy("dir_path", "file_name").agg(F.max(F.octet_length("content")).alias("size"))
+    ordered = number_rows(files, [F.col("file_name").asc()], partition_cols=["dir_path"])
+    n_parts = F.greatest(F.lit(1), F.ceil(F.sum("size") / F.lit(target_part_bytes)))
+    per_part = ordered.groupBy("dir_path").agg(F.ceil(F.count(F.lit(1)) / n_parts).alias("per_part"))
+    placed = ordered.join(per_part, "dir_path").withColumn(
+        "range", F.floor((F.col("pos") - 1) / F.col("per_part")).cast("bigint")
+    )
+    ranges = placed.groupBy("dir_path", "range").agg(
+        F.min("pos").alias("first_pos"), F.min("file_name").alias("first_name"), F.max("file_name").alias("last_name")
     )
-    # One row per directory; the running sum numbers the parts directory by directory.
-    w = Window.orderBy("dir_path").rowsBetween(Window.unboundedPreceding, -1)
-    return plan.withColumn("first_part", F.coalesce(F.sum("n_parts").over(w), F.lit(0)).cast("int"))
+    numbered = number_rows(ranges, [F.col("dir_path").asc(), F.col("range").asc()], pos_col="number")
+    parts = write_table(numbered.withColumn("part", (F.col("number") - 1).cast("int")).drop("number"),
+                        new_work_dir(spark, "archive-parts"))
+    part_of = placed.join(parts.select("dir_path", "range", "part"), ["dir_path", "range"])
+    return write_table(part_of.select("dir_path", "file_name", "part"), new_work_dir(spark, "archive-files")), parts
 
 
 def write_archives(records: DataFrame, root: str, kind: str = SEQUENCE,
@@ -84,144 +97,156 @@ def write_archives(records: DataFrame, root: str, kind: str = SEQUENCE,
     """
     if kind not in _OUTPUT_FORMATS:
         raise ValueError(f"unknown archive kind: {kind}")
-    spark = records.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-
-    # The part plan is small (one row per directory) and written once, so the
-    # records, the manifest and the part count all see the same numbering.
-    plan_path = new_work_dir(spark, "archive-plan")
-    _plan_parts(records, target_part_bytes).write.parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    total_parts = plan.agg(F.sum("n_parts")).first()[0] or 0
-
-    assigned = records.join(plan, "dir_path").select(
-        part_of("file_name", "n_parts", "first_part").alias("part"), "file_name", "content"
-    )
-    def drop_adjacent_duplicates(sorted_records):
-        # Copies of one listing entry share a key and sit next to each other after the sort.
-        last = object()
-        for key, value in sorted_records:
-            if key != last:
-                yield key, value
-                last = key
+    files, parts = _plan_parts(records, target_part_bytes)
+    total_parts = parts.count()
 
     # Functions shipped to Python workers are defined here, not at module
     # level, so they travel by value and workers need not import this package.
+    def once_per_name(rows):
+        last = None
+        for name, content in rows:
+            if name != last:
+                yield name, content
+                last = name
+
     if total_parts > 0:
-        pairs = assigned.rdd.map(lambda r: ((r[0], r[1]), r[2]))
-        ordered = pairs.repartitionAndSortWithinPartitions(
-            numPartitions=total_parts, partitionFunc=lambda k: k[0], keyfunc=lambda k: k
+        laid_out = (
+            records.select("dir_path", "file_name", "content")
+            .join(files, ["dir_path", "file_name"])
+            .repartitionById(total_parts, "part")
+            .sortWithinPartitions("file_name")
         )
-        kv = ordered.mapPartitions(drop_adjacent_duplicates).map(lambda kv: (kv[0][1], kv[1]))
-        kv.saveAsNewAPIHadoopFile(version, _OUTPUT_FORMATS[kind], keyClass=_TEXT, valueClass=_TEXT)
+        laid_out.select("file_name", "content").rdd.mapPartitions(once_per_name).saveAsNewAPIHadoopFile(
+            version, _OUTPUT_FORMATS[kind], keyClass=_TEXT, valueClass=_TEXT)
 
-    data_suffix = "/data" if kind == INDEXED else ""
-    parts = plan.select(
-        "dir_path", "n_parts", "first_part",
-        F.explode(F.sequence(F.col("first_part"), F.col("first_part") + F.col("n_parts") - 1)).alias("part"),
-    )
     manifest = parts.select(
-        "dir_path", "part", "n_parts", "first_part",
-        F.lit(kind).alias("kind"),
-        F.concat(F.lit(version + "/part-r-"), F.lpad(F.col("part").cast("string"), 5, "0"),
-                 F.lit(data_suffix)).alias("path"),
+        "dir_path", "part", "first_pos", "first_name", "last_name", F.lit(kind).alias("kind"),
+        F.concat(F.lit(version + "/part-r-"), F.lpad(F.col("part").cast("string"), 5, "0")).alias("path"),
     )
-    manifest.coalesce(1).write.parquet(f"{version}/{MANIFEST}")
+    manifest.write.parquet(f"{version}/{MANIFEST}")
     return version
 
 
-def _read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The manifest for ``path``: an archive root, a version folder, or one part of a version."""
+def _stored_records(spark: SparkSession, paths: str, whole_files: bool, recursive: bool) -> DataFrame:
+    """``(file_name, content, _row, _file)`` of the sequence and map files at comma-separated ``paths``.
+
+    With ``whole_files`` each file is read by one task and ``_row`` is the
+    record's place in it.  Entries of a map file's index hold positions, not
+    text, and are left out.
+    """
+    conf = {"mapreduce.input.fileinputformat.input.dir.recursive": str(recursive).lower()}
+    if whole_files:
+        conf["mapreduce.input.fileinputformat.split.minsize"] = str(2**62)
+    stored: RDD = spark.sparkContext.newAPIHadoopFile(paths, _INPUT_FORMAT, _TEXT, _TEXT, conf=conf)
+
+    def rows(records):
+        return ((k, v, i) for i, (k, v) in enumerate(records) if isinstance(v, str))
+
+    return spark.createDataFrame(stored.mapPartitions(rows), _STORED_SCHEMA).withColumn("_file", F.input_file_name())
+
+
+def _find_manifest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The manifest for ``path`` (an archive root, a version folder, or one part of a version), if it has one."""
     p = path.rstrip("/")
-    try:
-        return spark.read.parquet(f"{p}/{MANIFEST}")
-    except Exception:
-        pass
-    try:
-        all_versions = spark.read.parquet(f"{p}/v-*/{MANIFEST}").withColumn(
-            "_version", F.regexp_extract(F.col("path"), r"/(v-[^/]+)/part-r-[0-9]+", 1)
-        )
-        latest = all_versions.agg(F.max("_version")).first()[0]
-        return all_versions.where(F.col("_version") == latest).drop("_version")
-    except Exception:
-        pass
+    manifest = read_if_present(spark, f"{p}/{MANIFEST}")
+    if manifest is not None:
+        return manifest
+    versions = read_if_present(spark, f"{p}/v-*/{MANIFEST}")
+    if versions is not None:
+        newest = versions.agg(F.max(F.regexp_extract("path", _PART_PATH, 1)).alias("newest"))
+        folder = F.substring_index("newest", "/", 1)
+        return versions.join(F.broadcast(newest.select(folder.alias("_version"))),
+                             F.substring_index(F.regexp_extract("path", _PART_PATH, 1), "/", 1) == F.col("_version")
+                             ).drop("_version")
     parent, _, leaf = p.rpartition("/")
-    manifest = spark.read.parquet(f"{parent}/{MANIFEST}")
-    return manifest.where(F.col("path").startswith(f"{p}/") | (F.col("path") == p))
+    manifest = read_if_present(spark, f"{parent}/{MANIFEST}")
+    return None if manifest is None else manifest.where(F.col("path").endswith(f"/{leaf}"))
+
+
+def _read_parts(spark: SparkSession, manifest: DataFrame, paths: list[str]) -> DataFrame:
+    """The records of the version folders or parts at ``paths``, with their directory and position from the manifest."""
+    places = manifest.select("dir_path", "first_pos", F.regexp_extract("path", _PART_PATH, 1).alias("_at"))
+    stored = _stored_records(spark, ",".join(paths), whole_files=True, recursive=True)
+    found = stored.withColumn("_at", F.regexp_extract("_file", _PART_PATH, 1)).join(places, "_at")
+    return found.select("dir_path", "file_name", "content", (F.col("first_pos") + F.col("_row")).alias("pos"))
+
+
+def _no_records(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "dir_path string, file_name string, content string, pos bigint")
 
 
 def read_archive_versions(spark: SparkSession, versions: list[str]) -> DataFrame:
     """Every record of several archive versions, such as the batches of an appending stream."""
     if not versions:
-        return spark.createDataFrame([], RECORD_SCHEMA)
+        return _no_records(spark).drop("pos")
     manifest = spark.read.parquet(*[f"{v.rstrip('/')}/{MANIFEST}" for v in versions])
-    return _read_parts(spark, manifest)
-
+    if manifest.isEmpty():
+        return _no_records(spark).drop("pos")
+    # A version of an empty batch has a manifest and no parts; the scan passes over it.
+    return _read_parts(spark, manifest, versions).drop("pos")
 
-def _read_parts(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    entries = manifest.select("dir_path", "path").collect()
-    sc = spark.sparkContext
-    rdds = [
-        sc.sequenceFile(p, _TEXT, _TEXT).map(lambda kv, d=d: (d, kv[0], kv[1]))
-        for d, p in entries
-    ]
-    if not rdds:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.createDataFrame(sc.union(rdds), RECORD_SCHEMA)
 
-
-def read_archives(spark: SparkSession, path: str, parts: list[int] | None = None) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
     """Every record of the archives at ``path`` as ``(dir_path, file_name, content)``.
 
     ``path`` may be an archive root (its newest complete version is read), a
-    version folder, or a single part of a version.  Only data records are
-    returned, never entries of an indexed archive's key index.  ``parts``
-    restricts the scan to those part numbers.
+    version folder, a single part of a version, or a folder of archives
+    without a manifest (see :func:`import_archives`).  ``positions`` adds
+    ``pos``, the record's 1-based place in its directory's key order, which
+    needs a manifest.  Entries of an indexed archive's key index are never
+    returned.
+    """
+    manifest = _find_manifest(spark, path)
+    if manifest is None:
+        if positions:
+            raise ValueError(f"no manifest gives the order of the archives at {path}")
+        return import_archives(spark, path)
+    first = manifest.select("path").first()
+    if first is None:
+        found = _no_records(spark)
+    else:
+        one_part = path.rstrip("/").rpartition("/")[2].startswith("part-r-")
+        found = _read_parts(spark, manifest, [path if one_part else first[0].rpartition("/")[0]])
+    return found if positions else found.drop("pos")
+
+
+def import_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Records of archives that any program wrote below ``root``: ``(dir_path, file_name, content)``.
+
+    An archive is a sequence file, a map file (a folder with ``data`` and
+    ``index``), or a folder of part files of either kind.  Nothing but the
+    formats' own files is needed, and one scan reads them all.  ``dir_path``
+    is the archive's path below ``root``, or ``/`` for ``root`` itself.
+    Hadoop passes over names starting with an underscore or a dot.
     """
-    manifest = _read_manifest(spark, path)
-    if parts is not None:
-        manifest = manifest.where(F.col("part").isin(list(parts)))
-    return _read_parts(spark, manifest)
+    stored = _stored_records(spark, root, whole_files=False, recursive=True)
+    path_of = F.regexp_replace(F.lit(root.rstrip("/")), r"^[a-z0-9+.-]+:(//[^/]*)?", "")
+    file_path = F.regexp_replace("_file", r"^[a-z0-9+.-]+:(//[^/]*)?", "")
+    below = F.substring(file_path, F.length(path_of) + 1, F.length(file_path))
+    archive = F.regexp_replace(F.regexp_replace(below, "/data$", ""), r"/part-[^/]*$", "")
+    return stored.select(F.when(archive == "", "/").otherwise(archive).alias("dir_path"), "file_name", "content")
 
 
 def lookup(spark: SparkSession, path: str, probes: DataFrame) -> DataFrame:
     """Look names up in the archives: ``(dir_path, file_name, found, content)`` per distinct probe.
 
-    Each probe is routed to the single part that can hold its name, and only
-    those parts are scanned.  ``content`` is NULL when the name is absent.
+    Each probe is routed to the single part whose range of names can hold
+    it, and only those parts are scanned.  ``content`` is NULL when the name
+    is absent.
     """
-    manifest = _read_manifest(spark, path)
-    plan = manifest.select("dir_path", "n_parts", "first_part").distinct()
+    manifest = _find_manifest(spark, path)
+    if manifest is None:
+        raise ValueError(f"no manifest to look names up in at {path}")
     probes = probes.select("dir_path", "file_name").distinct()
-    routed = probes.join(plan, "dir_path", "left").withColumn(
-        "part", part_of("file_name", "n_parts", "first_part")
-    )
-    wanted = [r[0] for r in routed.where(F.col("part").isNotNull()).select("part").distinct().collect()]
-    records = read_archives(spark, path, parts=wanted)
+    can_hold = (F.col("_dir") == F.col("dir_path")) & F.col("file_name").between(F.col("first_name"), F.col("last_name"))
+    ranges = manifest.select(F.col("dir_path").alias("_dir"), "first_name", "last_name", "path")
+    wanted = ranges.join(probes, can_hold, "left_semi")
+    # Paths only, at most one per part: the list of files that any scan hands to its tasks.
+    paths = [r[0] for r in wanted.select("path").collect()]
+    records = _read_parts(spark, manifest, paths) if paths else _no_records(spark)
     hits = records.join(probes, ["dir_path", "file_name"], "left_semi")
     return probes.join(hits, ["dir_path", "file_name"], "left").select(
         "dir_path", "file_name", F.col("content").isNotNull().alias("found"), "content"
     )
-
-
-def write_sequence_archive(records: DataFrame, root: str,
-                           target_part_bytes: int = DEFAULT_PART_BYTES) -> str:
-    """Pack records into ``Text``/``Text`` SequenceFile archives, one per directory."""
-    return write_archives(records, root, SEQUENCE, target_part_bytes)
-
-
-def write_indexed_archive(records: DataFrame, root: str,
-                          target_part_bytes: int = DEFAULT_PART_BYTES) -> str:
-    """Pack records into key-ordered MapFile archives (data plus sparse key index), one per directory."""
-    return write_archives(records, root, INDEXED, target_part_bytes)
-
-
-def read_sequence_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Scan sequence archives: ``(dir_path, file_name, content)``."""
-    return read_archives(spark, path)
-
-
-def read_indexed_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the data records of indexed archives, never their index entries."""
-    return read_archives(spark, path)

@@ -27,8 +27,10 @@ from sparktally.functions.tokens import split_tokens, unsalt_key
 from sparktally.operators.keys import key_line_problems, keyed_lines
 from sparktally.operators.numbers import number_line_problems, parse_numbers
 from sparktally.operators.partials import parse_partial_lines
+from sparktally.session import new_work_dir
 from sparktally.sources import archives
 from sparktally.sources.small_files import file_records, is_visible_name
+from sparktally.sources.tables import write_table
 from sparktally.streaming.sinks import BatchTableSink
 
 COUNT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -189,8 +191,9 @@ def stream_archive_append(spark: SparkSession, source: str, schema: T.StructType
         session = batch.sparkSession
         if sink.is_committed(session, batch_id):
             return
-        version = archives.write_archives(file_records(batch, dedupe=False), sink.new_path(batch_id))
-        sink.commit(session, batch_id, version)
+        # Planning and writing both read the batch; stored, its stateful part runs once.
+        records = write_table(file_records(batch, dedupe=False), new_work_dir(session, "archive-batch"))
+        sink.commit(session, batch_id, archives.write_archives(records, sink.new_path(batch_id)))
 
     _run(entries.writeStream.foreachBatch(pack), f"{work}/state/archive")
     return archives.read_archive_versions(spark, sink.committed_paths(spark))

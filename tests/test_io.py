@@ -100,6 +100,43 @@ def test_indexed_archive_part_directory_gives_data_only(spark, scratch):
     assert total == 40
 
 
+def test_parts_of_a_directory_form_one_key_order(spark, scratch):
+    names = [f"{i}.txt" for i in range(30)] + ["\u00e9.txt", "Z.txt"]
+    rows = [("/d", n, "c" * 20, 20) for n in names] + [("/e", "a", "x", 1)]
+    root = os.path.join(scratch, "order")
+    version = archives.write_archives(_records(spark, rows), root, archives.INDEXED, target_part_bytes=100)
+    in_order = []
+    for part in sorted(p for p in os.listdir(version) if p.startswith("part-")):
+        in_order += [tuple(r)[:2] for r in archives.read_archives(spark, f"{version}/{part}").collect()]
+    assert in_order == [("/d", n) for n in sorted(names, key=str.encode)] + [("/e", "a")]
+    got = {(r["dir_path"], r["file_name"]): r["pos"] for r in archives.read_archives(spark, root, positions=True).collect()}
+    assert got == {("/d", n): i for i, n in enumerate(sorted(names, key=str.encode), 1)} | {("/e", "a"): 1}
+
+
+def test_import_of_archives_without_a_manifest(spark, scratch):
+    text, out = "org.apache.hadoop.io.Text", "org.apache.hadoop.mapreduce.lib.output."
+    save = lambda rows, path, fmt, n=1: spark.sparkContext.parallelize(rows, n).saveAsNewAPIHadoopFile(
+        path, out + fmt, keyClass=text, valueClass=text)
+    root = os.path.join(scratch, "foreign")
+    save([("a", "1"), ("b", "")], f"{root}/x/plain", "SequenceFileOutputFormat")
+    save([("a", "2"), ("b", "line\nend")], f"{root}/x/maps", "MapFileOutputFormat", 2)
+    save([("k", "3")], f"{scratch}/one", "MapFileOutputFormat")
+    os.makedirs(f"{root}/y")
+    os.rename(f"{scratch}/one/part-r-00000", f"{root}/y/single map")
+    save([("s", "4")], f"{scratch}/two", "SequenceFileOutputFormat")
+    os.rename(f"{scratch}/two/part-r-00000", f"{root}/y/file")
+    want = [("/x/maps", "a", "2"), ("/x/maps", "b", "line\nend"), ("/x/plain", "a", "1"), ("/x/plain", "b", ""),
+            ("/y/file", "s", "4"), ("/y/single map", "k", "3")]
+    assert sorted(map(tuple, archives.read_archives(spark, root).collect())) == want
+    assert [tuple(r) for r in archives.read_archives(spark, f"{root}/y/single map").collect()] == [("/", "k", "3")]
+
+
+def test_archive_of_no_records(spark, scratch):
+    root = os.path.join(scratch, "none")
+    archives.write_archives(_records(spark, []), root)
+    assert archives.read_archives(spark, root).collect() == []
+
+
 def test_archive_lookup_hits_and_misses(spark, scratch):
     rows = [("/d1", "a.txt", "A", 1), ("/d2", "a.txt", "B", 1), ("/d2", "e", "", 0)]
     root = os.path.join(scratch, "lk")
