@@ -33,7 +33,7 @@ from sparktally.operators.partials import merge_stored_partials, partial_line_pr
 from sparktally.operators.tokens import word_count
 from sparktally.session import new_work_dir
 from sparktally.sources.lines import write_kv_text
-from sparktally.sources.tables import drop_redelivered, read_if_present, write_table
+from sparktally.sources.tables import drop_redelivered, read_if_present, require_absent, write_table
 
 REJECTED = "_rejected"
 
@@ -46,12 +46,19 @@ def _typed_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_work_dir(spark, name))
 
 
+def _set_aside_blank(lines: DataFrame, out: str, keep: list[str] | None) -> None:
+    """Write the lines of only spaces next to the output; NULL lines are skipped, not set aside."""
+    blank = key_line_problems(lines, keep=keep or []).where("reason = 'no_token'")
+    blank.write.mode("error").parquet(_rejected_path(out))
+
+
 def word_count_job(spark: SparkSession, lines: DataFrame, out: str, mode: str = "error",
                    num_partitions: int | None = None) -> DataFrame:
     """Count every token over all lines and write ``word<TAB>count`` part files.
 
     Keys ascend within each part file.  Returns ``(word, cnt)``.
     """
+    require_absent(spark, out, mode)
     counts = _typed_copy(spark, word_count(lines), "word-count")
     write_kv_text(counts, out, "word", "cnt", mode=mode, num_partitions=num_partitions)
     return counts
@@ -79,9 +86,10 @@ def key_count_job(spark: SparkSession, lines: DataFrame, out: str, num_partition
     laid out, so the skewed key never crosses the network row by row.
     Returns ``(key, cnt)``.
     """
+    require_absent(spark, out, mode)
     counts = _typed_copy(spark, key_count(lines), "key-count")
     write_kv_text(counts, out, "key", "cnt", mode=mode, num_partitions=num_partitions)
-    key_line_problems(lines, keep=keep or []).write.mode("error").parquet(_rejected_path(out))
+    _set_aside_blank(lines, out, keep)
     return counts
 
 
@@ -94,6 +102,7 @@ def salted_count_stage1_job(spark: SparkSession, lines: DataFrame, out: str, hot
     The salt of a hot-key line is random per line unless ``salt_by`` names a
     column to derive it from.  Returns ``(key, salt, cnt)``.
     """
+    require_absent(spark, out, mode)
     keep_cols = [salt_by] if salt_by else []
     keys = keyed_lines(lines, keep=keep_cols)
     partials = _typed_copy(
@@ -101,7 +110,7 @@ def salted_count_stage1_job(spark: SparkSession, lines: DataFrame, out: str, hot
     )
     rendered = partials.select(render_salted_key().alias("key"), "cnt")
     write_kv_text(rendered, out, "key", "cnt", mode=mode, num_partitions=num_partitions)
-    key_line_problems(lines, keep=keep or []).write.mode("error").parquet(_rejected_path(out))
+    _set_aside_blank(lines, out, keep)
     return partials
 
 
@@ -115,6 +124,7 @@ def salted_count_stage2_job(spark: SparkSession, partial_lines: DataFrame, out:
     a hot key is removed.  Malformed lines go to ``<out>/_rejected`` with a
     reason.  Returns ``(key, cnt)``.
     """
+    require_absent(spark, out, mode)
     totals = _typed_copy(spark, merge_stored_partials(partial_lines, hot_keys=hot_keys), "salted-totals")
     write_kv_text(totals, out, "key", "cnt", mode=mode, num_partitions=num_partitions)
     partial_line_problems(partial_lines, keep=keep or []).write.mode("error").parquet(_rejected_path(out))
@@ -130,12 +140,13 @@ def salted_key_count_job(spark: SparkSession, lines: DataFrame, out: str, hot_ke
     The salt is a column of its own, never glued to the key, so keys with
     underscores of their own are never cut.  Returns ``(key, cnt)``.
     """
+    require_absent(spark, out, mode)
     keep_cols = [salt_by] if salt_by else []
     keys = keyed_lines(lines, keep=keep_cols)
     partials = salted_partial_count(keys, list(hot_keys), buckets, salt_by, seed)
     totals = _typed_copy(spark, merge_partial_counts(partials), "salted-key-count")
     write_kv_text(totals, out, "key", "cnt", mode=mode, num_partitions=num_partitions)
-    key_line_problems(lines, keep=keep or []).write.mode("error").parquet(_rejected_path(out))
+    _set_aside_blank(lines, out, keep)
     return totals
 
 
@@ -147,6 +158,7 @@ def pair_sort_job(spark: SparkSession, pair_lines: DataFrame, out: str, mode: st
     by name gives ``a`` ascending, then ``b`` descending.  Malformed lines go
     to ``<out>/_rejected``.  Returns ``(pos, a, b, pair)``.
     """
+    require_absent(spark, out, mode)
     pairs = int_pairs(pair_lines, keep=[])
     ordered = _typed_copy(spark, sort_pairs(pairs), "pair-sort")
     ordered.orderBy("pos").select(F.col("pair").alias("value")).write.mode(mode).text(out)
@@ -161,6 +173,7 @@ def top_n_job(spark: SparkSession, number_lines: DataFrame, out: str, n: int = 5
     Lines with any malformed token go whole to ``<out>/_rejected``.  Returns
     ``(pos, value)``.
     """
+    require_absent(spark, out, mode)
     values = parse_numbers(number_lines)
     top = _typed_copy(spark, top_n(values, n), "top-n")
     top.repartition(1).sortWithinPartitions("pos").select(F.col("value").cast("string")).write.mode(mode).text(out)
@@ -174,6 +187,7 @@ def top_n_groups_job(spark: SparkSession, number_lines: DataFrame, out: str, n:
 
     Returns ``(pos, value)``; see :func:`sparktally.operators.ordering.top_n_groups`.
     """
+    require_absent(spark, out, mode)
     values = parse_numbers(number_lines)
     top = _typed_copy(spark, top_n_groups(values, n), "top-n-groups")
     top.repartition(1).sortWithinPartitions("pos").select(F.col("value").cast("string")).write.mode(mode).text(out)

@@ -17,7 +17,7 @@ from sparktally.operators import blocks, keys, numbers, ordering, partials, sket
 from sparktally.plans import incremental, jobs, packing
 from sparktally.session import new_work_dir
 from sparktally.sources import archives, small_files
-from sparktally.sources.lines import parse_kv_lines, read_lines, unsafe_keys, write_kv_text
+from sparktally.sources.lines import parse_kv_lines, read_lines, write_kv_text
 from sparktally.sources.tables import drop_redelivered, read_table, write_table
 
 # The hot first token of the corpus and the number of salt buckets it is spread over.
@@ -38,11 +38,11 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_options_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token count launched through the command-line entry point with engine options."""
-    from sparktally.plans.cli import run_word_count
+    from sparktally.plans.cli import run
 
     out = new_work_dir(spark, "word-count-cli-out")
     src = f"{tables_dir.rstrip('/')}/corpus_lines.parquet"
-    return run_word_count(
+    return run(
         spark,
         [src, out, "--input-format", "parquet", "-D", "spark.yarn.queue=batch",
          "-D", "spark.sql.shuffle.partitions=16"],
@@ -94,9 +94,7 @@ def kv_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     counts = write_table(tokens.word_count(_corpus(spark, tables_dir)), new_work_dir(spark, "kv-counts"))
     out = new_work_dir(spark, "kv-text")
-    safe = counts.where(~F.col("word").rlike(r"[\t\n\r]"))
-    write_kv_text(safe, out, "word", "cnt")
-    unsafe_keys(counts, "word").write.parquet(out + "/_unsafe_keys")
+    write_kv_text(counts, out, "word", "cnt")
     return parse_kv_lines(read_lines(spark, out), "line", strict=True)
 
 

@@ -3,7 +3,9 @@
 The key/value text format is one record per line: the key, a tab, then the
 value in decimal; a record without a value is the bare key.  Nothing is
 quoted, so an empty key or one holding quotes is written as it is.  A key
-holding a tab, LF or CR cannot be read back and is set aside by the writer.
+holding a tab, LF or CR cannot be read back: the writer sets it aside with its
+value in ``<path>/_unsafe_keys``.  Text readers drop one U+FEFF (byte-order
+mark) at the start of a file, so the writer doubles one that stands there.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from sparktally.functions.tokens import is_integer_text, split_fields
 
 # Characters that would break a key/value text record.
 UNSAFE_KEY_PATTERN = r"[\t\n\r]"
+UNSAFE_KEYS = "_unsafe_keys"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "text", line_col: str = "line") -> DataFrame:
@@ -52,14 +56,19 @@ def write_kv_text(df: DataFrame, path: str, key: str, value: str | None = None,
     ``sort_keys`` keys ascend within each part.  ``mode`` is a Spark save
     mode; the default fails when ``path`` exists.
     """
-    out = df
+    out = df.where(~F.col(key).rlike(UNSAFE_KEY_PATTERN))
     if num_partitions is not None:
         if num_partitions < 1:
             raise ValueError("num_partitions must be at least 1")
         out = out.repartition(num_partitions, key)
     if sort_keys:
         out = out.sortWithinPartitions(key)
-    out.select(kv_text(key, value).alias("value")).write.mode(mode).text(path)
+    text = kv_text(key, value)
+    # The low 33 bits of the id count the rows of a task, and a task writes one file.
+    starts_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    doubled = F.when(starts_file & text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text))
+    out.select(doubled.otherwise(text).alias("value")).write.mode(mode).text(path)
+    unsafe_keys(df, key).write.mode(mode).parquet(f"{path.rstrip('/')}/{UNSAFE_KEYS}")
 
 
 def parse_kv_lines(lines: DataFrame, line_col: str = "line", strict: bool = True) -> DataFrame:

@@ -44,6 +44,19 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
         raise
 
 
+def require_absent(spark: SparkSession, path: str, mode: str = "error") -> None:
+    """Fail if a job that may not replace its output finds something at ``path``, before it computes anything."""
+    if mode not in ("error", "errorifexists"):
+        return
+    try:
+        spark.read.text(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    raise FileExistsError(f"output exists already: {path}")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.
 

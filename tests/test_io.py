@@ -31,6 +31,14 @@ def test_kv_text_round_trip_unquoted(spark, scratch):
     write_kv_text(df, out, "word", "cnt", mode="overwrite")
 
 
+def test_kv_text_sets_unsafe_keys_aside_and_keeps_a_leading_mark(spark, scratch):
+    out = os.path.join(scratch, "kv")
+    rows = [("\ufeff", 1), ("\ufeffb", 2), ("a\nb", 3), ("c\rd", 4), ("e\tf", 5)]
+    write_kv_text(spark.createDataFrame(rows, "word string, cnt long"), out, "word", "cnt", num_partitions=1)
+    assert sorted(map(tuple, read_kv_text(spark, out).collect())) == rows[:2]
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/_unsafe_keys").collect())) == rows[2:]
+
+
 def test_kv_text_extra_fields_and_missing_counts(spark, scratch):
     good = os.path.join(scratch, "good.txt")
     with open(good, "w") as f:
@@ -200,7 +208,7 @@ def test_word_count_job_fails_on_existing_output(spark, scratch):
 def test_key_count_job_layout(spark, scratch):
     from sparktally.plans import jobs
 
-    lines = spark.createDataFrame([(f"k{i % 23} x",) for i in range(300)] + [("   ",)], "line string")
+    lines = spark.createDataFrame([(f"k{i % 23} x",) for i in range(300)] + [("   ",), (None,)], "line string")
     out = os.path.join(scratch, "kc")
     counts = jobs.key_count_job(spark, lines, out, num_partitions=3)
     assert counts.count() == 23
