@@ -124,3 +124,24 @@ def superseded_versions(files: DataFrame) -> DataFrame:
     newest = versions.where("complete").groupBy("archive_path").agg(F.max("version").alias("superseded_by"))
     return versions.join(newest, "archive_path").where("version < superseded_by").select(
         "archive_path", "version", "complete", "superseded_by", "n_files", "total_bytes")
+
+
+def usage_tree(files: DataFrame) -> DataFrame:
+    """Files and bytes below every directory, at any depth: ``(dir, n_files, total_bytes, stored_bytes)``.
+
+    ``stored_bytes`` counts every replica.  Files are summed per directory
+    first, so only directories are repeated for the ones above them.
+    """
+    parts = F.slice(F.split("path", "/"), F.lit(1), F.size(F.split("path", "/")) - 1)
+    direct = files.groupBy(parts.alias("parts")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("b"),
+        F.sum(F.col("length").cast("bigint") * F.col("replication")).alias("s"),
+    )
+    above = F.when(F.size("parts") > 1, F.transform(
+        F.sequence(F.lit(2), F.size("parts")), lambda depth: F.array_join(F.slice("parts", F.lit(1), depth), "/")
+    )).otherwise(F.array().cast("array<string>"))
+    dirs = F.explode(F.array_distinct(F.concat(F.array(F.lit("/")), above)))
+    return direct.select(dirs.alias("dir"), "n", "b", "s").groupBy("dir").agg(
+        F.sum("n").cast("bigint").alias("n_files"), F.sum("b").cast("bigint").alias("total_bytes"),
+        F.sum("s").cast("bigint").alias("stored_bytes"),
+    )

@@ -67,3 +67,23 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     from sparktally.operators.ordering import number_small
 
     return number_small(top, order).select("pos", "word", "cnt")
+
+
+def next_tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Occurrences of each pair of neighbouring tokens in a line: ``(word, next_word, cnt)``."""
+    words = lines.select(split_tokens(line_col).alias("t")).where(F.size("t") > 1)
+    followers = F.arrays_zip(F.expr("slice(t, 1, size(t) - 1)").alias("word"), F.expr("slice(t, 2, size(t) - 1)").alias("next_word"))
+    pairs = words.select(F.inline(followers).alias("word", "next_word"))
+    return pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def with_share(pairs: DataFrame) -> DataFrame:
+    """Add each follower's ``share`` among all followers of its word.  The totals are joined, so a frequent word is not one task."""
+    totals = pairs.groupBy("word").agg(F.sum("cnt").alias("_all"))
+    return pairs.join(totals, "word").select("word", "next_word", "cnt", (F.col("cnt") / F.col("_all")).alias("share"))
+
+
+def line_index(lines: DataFrame) -> DataFrame:
+    """The lines of each file that hold a token: ``(word, file_path, line_nos)``, ascending and each once."""
+    words = lines.where(F.col("line").isNotNull()).select("file_path", "line_no", F.explode(split_tokens("line")).alias("word"))
+    return words.groupBy("word", "file_path").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.tokens import split_tokens
 from sparktally.operators.keys import (
+    hot_keys_sampled,
     key_count,
     key_line_problems,
     keyed_lines,
@@ -30,7 +31,7 @@ from sparktally.operators.numbers import (
 )
 from sparktally.operators.ordering import sort_pairs, top_n, top_n_groups
 from sparktally.operators.partials import merge_stored_partials, partial_line_problems
-from sparktally.operators.tokens import word_count
+from sparktally.operators.tokens import line_index, word_count
 from sparktally.session import new_work_dir
 from sparktally.sources.lines import write_kv_text
 from sparktally.sources.tables import drop_redelivered, read_if_present, require_absent, write_table
@@ -150,6 +151,24 @@ def salted_key_count_job(spark: SparkSession, lines: DataFrame, out: str, hot_ke
     return totals
 
 
+def salted_key_count_auto_job(spark: SparkSession, lines: DataFrame, out: str, threshold: float = 0.05,
+                              keep: list[str] | None = None) -> DataFrame:
+    """The salted count with the hot keys that a sample of ``lines`` shows: ``(key, cnt, hot)``.
+
+    At most ``1 / threshold`` keys can be hot, so their list is small.  The
+    counts are exact whatever the sample finds.
+    """
+    hot = [r["key"] for r in hot_keys_sampled(lines, threshold=threshold).select("key").collect()]
+    totals = salted_key_count_job(spark, lines, out, hot_keys=hot, keep=keep)
+    return totals.withColumn("hot", F.col("key").isin(hot) if hot else F.lit(False))
+
+
+def line_index_job(lines: DataFrame, out: str) -> DataFrame:
+    """Write the index from tokens to lines in ranges of words, so a lookup skips files and row groups by their statistics."""
+    index = line_index(lines).repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path")
+    return write_table(index, out)
+
+
 def pair_sort_job(spark: SparkSession, pair_lines: DataFrame, out: str, mode: str = "error",
                   keep: list[str] | None = None) -> DataFrame:
     """Distinct integer pairs in one total order, written as ``a->b`` lines.

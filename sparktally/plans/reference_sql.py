@@ -50,6 +50,10 @@ JOB_SQL = {
     "partial_count_upsert": "merge_stored_partials",
     "word_count_by_day": "word_count_by_day",
     "archive_version_prune": "superseded_versions",
+    "next_token_job": "next_tokens",
+    "inverted_index_job": "line_index",
+    "late_line_report": "late_lines",
+    "storage_usage_tree": "usage_tree",
 }
 
 

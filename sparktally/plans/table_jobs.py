@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.operators import blocks, keys, numbers, ordering, partials, sketches, tokens
+from sparktally.operators import blocks, keys, lateness, numbers, ordering, partials, sketches, tokens
 from sparktally.plans import incremental, jobs, packing
 from sparktally.session import new_work_dir
 from sparktally.sources import archives, small_files
@@ -413,3 +413,34 @@ def archive_version_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive versions that a newer complete one supersedes, for an owner to remove."""
     files = drop_redelivered(read_table(spark, tables_dir, "archive_files", ["file_id", "archive_path", "version", "file_name", "length"]), "file_id")
     return blocks.superseded_versions(files)
+
+
+# ---------------------------------------------------------------- indexes and reports
+
+def next_token_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each token directly follows another, with its share among all followers."""
+    pairs = write_table(tokens.next_tokens(_corpus(spark, tables_dir)), new_work_dir(spark, "next-tokens"))
+    return tokens.with_share(pairs)
+
+
+def inverted_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files and lines holding each token, written for lookups by word."""
+    return jobs.line_index_job(_corpus(spark, tables_dir, ("file_path", "line_no", "line")), new_work_dir(spark, "line-index"))
+
+
+def salted_key_count_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per first token, salting the hot keys that a sample of the lines shows."""
+    corpus = _corpus(spark, tables_dir, ("line_id", "file_path", "line_no", "line"))
+    return jobs.salted_key_count_auto_job(spark, corpus, new_work_dir(spark, "salted-auto-out"),
+                                          keep=["line_id", "file_path", "line_no"])
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that an hourly count with a one-hour watermark drops as late."""
+    return lateness.late_lines(_corpus(spark, tables_dir, ("line_id", "line", "written_at", "read_at")))
+
+
+def storage_usage_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes below every directory of the listing, at every depth."""
+    listing = read_table(spark, tables_dir, "fs_listing", ["entry_id", "path", "is_dir", "length", "replication"])
+    return blocks.usage_tree(blocks.listed_files(listing))

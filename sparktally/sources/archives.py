@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktally.operators.ordering import number_rows
+from sparktally.operators.ordering import number_rows, number_small
 from sparktally.session import new_work_dir
 from sparktally.sources.tables import read_if_present, write_table
 
@@ -81,7 +81,8 @@ def _plan_parts(records: DataFrame, target_part_bytes: int) -> tuple[DataFrame,
     ranges = placed.groupBy("dir_path", "range").agg(
         F.min("pos").alias("first_pos"), F.min("file_name").alias("first_name"), F.max("file_name").alias("last_name")
     )
-    numbered = number_rows(ranges, [F.col("dir_path").asc(), F.col("range").asc()], pos_col="number")
+    # One row per part of the archives, as many as the files that Spark's driver lists to read them.
+    numbered = number_small(ranges, [F.col("dir_path").asc(), F.col("range").asc()], pos_col="number")
     parts = write_table(numbered.withColumn("part", (F.col("number") - 1).cast("int")).drop("number"),
                         new_work_dir(spark, "archive-parts"))
     part_of = placed.join(parts.select("dir_path", "range", "part"), ["dir_path", "range"])

@@ -3,7 +3,7 @@
 import pytest
 
 from sparktally.plans import table_jobs
-from sparktally.plans.reference_sql import JOB_SQL, job_sql
+from sparktally.plans.reference_sql import JOB_SQL, job_sql, load
 from sparktally.testing import diff, duckdb_rows, spark_rows
 
 
@@ -14,3 +14,13 @@ def test_job_matches_reference_sql(spark, data_root, job, tables):
     got = spark_rows(getattr(table_jobs, job)(spark, folder))
     want = duckdb_rows(job_sql(job), folder)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_sampled_salting_keeps_the_plain_counts(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    found = table_jobs.salted_key_count_auto(spark, folder)
+    assert spark_rows(found.select("key", "cnt")) == duckdb_rows(load("key_count"), folder)
+    total = found.agg({"cnt": "sum"}).first()[0]
+    for row in found.where("hot").collect():
+        assert row["cnt"] >= 0.02 * total
