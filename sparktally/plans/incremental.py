@@ -3,16 +3,15 @@
 Layout of a store folder::
 
     <store>/deltas/b-<seq>-<id>/     Parquet (key, cnt): one applied batch's counts
-    <store>/deltas/r-<seq>-<id>/batch_no=<n>/   the same, for batches computed in one pass
     <store>/snapshots/s-<seq>-<id>/  Parquet (key, cnt): the whole table as of batch <seq>
     <store>/_log/                    Parquet: seq, batch_id, kind, path
 
-Applying a batch writes only that batch's per-key counts (a map-side combined
-aggregate) and then records it in the log, so the cost of a batch grows with
-the batch, not with the stored table.  The current table is the newest
-snapshot plus the deltas logged after it, summed per key.  Every
-``compact_every`` batches the deltas are folded into a new snapshot, which
-bounds what a reader has to merge.
+A single batch (:meth:`CountStore.apply`) is written as its own per-key counts
+and then recorded in the log, so its cost grows with the batch, not with the
+stored table.  The current table is the newest snapshot plus the deltas logged
+after it, summed per key; folding the deltas into a new snapshot bounds what a
+reader has to merge.  A backlog (:meth:`CountStore.apply_pending`) is merged a
+few batches at a time, each time into a new snapshot.
 
 A batch already in the log is skipped, so replaying it changes nothing, and
 a job stopped midway resumes at its first unapplied batch.  Files written by
@@ -24,6 +23,7 @@ named by the log is left to the owner of the storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,31 +41,33 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
 ])
 
-# Partition column of deltas written for several batches at once.
-BATCH_COL = "batch_no"
-
 # Batches merged between two snapshots.
 DEFAULT_COMPACT_EVERY = 16
 
 
 class CountStore:
-    """The log of a store folder, read once and kept in step with every write."""
+    """A store folder.  Only the log's entries since the newest snapshot are held in memory."""
 
     def __init__(self, spark: SparkSession, store: str, key: str = "key", cnt: str = "cnt"):
         self.spark = spark
         self.store = store.rstrip("/")
         self.key = key
         self.cnt = cnt
-        log = read_if_present(spark, f"{self.store}/{LOG}", LOG_SCHEMA)
-        rows = log.collect() if log is not None else []
-        self.entries = sorted((r["seq"], r["batch_id"], r["kind"], r["path"]) for r in rows)
+        log = self._read_log()
+        newest = log.where(F.col("kind") == SNAPSHOT).agg(F.max("seq")).first()[0] or 0
+        self.entries = [tuple(r) for r in log.where(F.col("seq") >= newest).orderBy("seq").collect()]
+
+    def _read_log(self) -> DataFrame:
+        log = read_if_present(self.spark, f"{self.store}/{LOG}", LOG_SCHEMA)
+        return self.spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
     @property
     def schema(self) -> str:
         return f"`{self.key}` string, `{self.cnt}` bigint"
 
-    def applied(self) -> set[str]:
-        return {b for _, b, kind, _ in self.entries if kind == DELTA}
+    def applied(self) -> DataFrame:
+        """The ids of all batches applied so far: ``(batch_id)``."""
+        return self._read_log().where(F.col("kind") == DELTA).select("batch_id")
 
     def _seq(self) -> int:
         return max((e[0] for e in self.entries), default=0)
@@ -91,71 +93,60 @@ class CountStore:
                 deltas.append(path)
         return snapshot, deltas
 
+    def _stored(self) -> DataFrame:
+        snapshot, deltas = self._live_paths()
+        paths = ([snapshot] if snapshot else []) + deltas
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(self.key).agg(F.sum(self.cnt).cast("bigint").alias(self.cnt))
+
     def table(self) -> DataFrame:
         """The current table: newest snapshot plus later deltas, summed per key."""
-        snapshot, deltas = self._live_paths()
-        single = ([snapshot] if snapshot else []) + [p for p in deltas if f"/{BATCH_COL}=" not in p]
-        grouped: dict[str, list[int]] = {}
-        for p in deltas:
-            if f"/{BATCH_COL}=" in p:
-                root, number = p.rsplit(f"/{BATCH_COL}=", 1)
-                grouped.setdefault(root, []).append(int(number))
-        frames = []
-        if single:
-            frames.append(self.spark.read.schema(self.schema).parquet(*single))
-        for root, numbers in grouped.items():
-            # A batch with no rows has no partition folder; reading the root with
-            # a partition filter covers it.
-            frames.append(
-                self.spark.read.schema(f"{self.schema}, {BATCH_COL} int").parquet(root)
-                .where(F.col(BATCH_COL).isin(numbers)).select(self.key, self.cnt)
-            )
-        if not frames:
-            return self.spark.createDataFrame([], self.schema)
-        parts = frames[0]
-        for frame in frames[1:]:
-            parts = parts.unionByName(frame)
-        if not deltas:
-            return parts
-        return parts.groupBy(self.key).agg(F.sum(self.cnt).cast("bigint").alias(self.cnt))
+        return self._summed(self._stored()) if self._live_paths()[1] else self._stored()
 
     def apply(self, batch_id: str, counts: DataFrame) -> bool:
         """Record ``counts`` (key, cnt) as batch ``batch_id`` unless it was applied; True if applied."""
-        if batch_id in self.applied():
+        if not self.applied().where(F.col("batch_id") == batch_id).isEmpty():
             return False
         path = f"{self.store}/deltas/b-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
-        summed = counts.groupBy(self.key).agg(F.sum(self.cnt).cast("bigint").alias(self.cnt))
-        summed.write.parquet(path)
+        self._summed(counts).write.parquet(path)
         self._log(batch_id, DELTA, path)
         return True
 
-    def apply_grouped(self, counts: DataFrame, batch_col: str, batch_ids: list[str]) -> list[str]:
-        """Apply many batches computed in one job: ``counts`` holds ``(batch_col, key, cnt)``.
+    def apply_pending(self, rows: DataFrame, batch_col: str, count: Callable[[DataFrame], DataFrame],
+                      at_once: int = DEFAULT_COMPACT_EVERY) -> int:
+        """Merge the batches of ``rows`` that were not applied yet, in ascending order of their id.
 
-        Batches already applied are filtered out before anything is computed.
-        The rest are written in one pass, partitioned by batch, and then
-        logged in the order of ``batch_ids``.  Returns the batch ids applied.
+        ``batch_col`` (string) names each row's batch; rows without one form the
+        batch ``""``.  ``count`` turns rows into ``(key, cnt)``.  At most
+        ``at_once`` batches are read, merged into the stored table and logged
+        together before the next ones are looked up, so a stop loses no more
+        than those.  Rows of applied batches are not counted again.  Returns the
+        number of batches applied.
         """
-        done = self.applied()
-        todo = [b for b in batch_ids if b not in done]
-        if not todo:
-            return []
-        numbering = self.spark.createDataFrame(list(enumerate(todo)), f"{BATCH_COL} int, `{batch_col}` string")
-        # One row per pending batch: a proven bound.
-        numbered = counts.join(F.broadcast(numbering), batch_col).select(
-            BATCH_COL, self.key, F.col(self.cnt).cast("bigint").alias(self.cnt)
-        )
-        root = f"{self.store}/deltas/r-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
-        numbered.write.partitionBy(BATCH_COL).parquet(root)
-        self._log_many([(b, DELTA, f"{root}/{BATCH_COL}={i}") for i, b in enumerate(todo)])
-        return todo
+        batch = F.coalesce(F.col(batch_col), F.lit(""))
+        total = 0
+        while True:
+            ids = rows.select(batch.alias("batch_id")).distinct().join(self.applied(), "batch_id", "left_anti")
+            pending = [r[0] for r in ids.orderBy("batch_id").limit(at_once).collect()]
+            if not pending:
+                return total
+            fresh = count(rows.where(batch.isin(pending))).select(self.key, self.cnt)
+            path = self._snapshot_path()
+            self._summed(self._stored().unionByName(fresh)).write.parquet(path)
+            self._log_many([(b, DELTA, path) for b in pending] + [("", SNAPSHOT, path)])
+            total += len(pending)
+
+    def _snapshot_path(self) -> str:
+        return f"{self.store}/snapshots/s-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def compact(self) -> None:
         """Fold the deltas into a new snapshot."""
         _, deltas = self._live_paths()
         if not deltas:
             return
-        path = f"{self.store}/snapshots/s-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        path = self._snapshot_path()
         self.table().write.parquet(path)
         self._log("", SNAPSHOT, path)
 

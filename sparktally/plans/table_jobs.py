@@ -364,47 +364,35 @@ def archive_block_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental merges
 
 def incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token counts kept in a stored table, merged one UTC day of arrivals (by read_at) at a time.
+    """Token counts kept in a stored table, into which each UTC day of arrivals (by read_at) is merged.
 
-    The pending days are counted in one pass (a per-day token count written
-    partitioned by day) and then logged into the store in day order, one
-    delta per day.  The job is run twice: the second run finds every day in
-    the store's log, computes nothing and changes nothing, as a restart or a
-    replayed batch must not.
+    The merge is run twice: the second run finds every day in the store's log
+    and changes nothing, as a restart or a replayed batch must not.
     """
     corpus = _corpus(spark, tables_dir, ("line", "read_at"))
     tz = spark.conf.get("spark.sql.session.timeZone")
     dated = corpus.withColumn("day", F.date_format(F.to_utc_timestamp(F.col("read_at"), tz), "yyyy-MM-dd"))
-    days = [r[0] for r in dated.select("day").distinct().orderBy("day").collect()]
     store = new_work_dir(spark, "word-count-store")
     for _ in range(2):
-        counts_store = incremental.CountStore(spark, store)
-        pending = [d for d in days if d not in counts_store.applied()]
-        batch = dated.where(F.col("day").isin(pending)) if pending else dated.limit(0)
-        by_day = tokens.word_count(batch, by=["day"]).withColumnRenamed("word", "key")
-        counts_store.apply_grouped(by_day, "day", days)
+        incremental.CountStore(spark, store).apply_pending(
+            dated, "day", lambda lines: tokens.word_count(lines).withColumnRenamed("word", "key"))
     return incremental.current_table(spark, store).select(F.col("key").alias("word"), "cnt")
 
 
 def partial_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored partial-count files merged one file at a time into running per-key totals.
+    """Stored partial-count files merged in path order into running per-key totals.
 
-    Each file's good lines are unsalted and summed per key (all pending files
-    in one pass), then logged into the store in file order, one delta per
-    file; malformed lines are set aside.  Files already in the store's log
-    are skipped.
+    Good lines are unsalted and summed per key; malformed lines are set aside.
+    Files already in the store's log are not read again.
     """
     stored = _partials(spark, tables_dir)
-    files = [r[0] for r in stored.select("file_path").distinct().orderBy("file_path").collect()]
     store = new_work_dir(spark, "partial-count-store")
-    counts_store = incremental.CountStore(spark, store)
-    good = partials.parse_partial_lines(stored).where(F.col("reason").isNull())
-    per_file = (
-        good.select("file_path", F.substring_index("key", "_", 1).alias("key"), "cnt")
-        .groupBy("file_path", "key")
-        .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    )
-    counts_store.apply_grouped(per_file, "file_path", files)
+
+    def unsalted(lines: DataFrame) -> DataFrame:
+        good = partials.parse_partial_lines(lines).where(F.col("reason").isNull())
+        return good.select(F.substring_index("key", "_", 1).alias("key"), "cnt")
+
+    incremental.CountStore(spark, store).apply_pending(stored, "file_path", unsalted)
     partials.partial_line_problems(stored).write.parquet(f"{store}/_rejected")
     return incremental.current_table(spark, store).select("key", "cnt")
 

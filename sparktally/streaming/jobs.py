@@ -67,11 +67,12 @@ def _rejects(df: DataFrame, work: str, name: str) -> None:
     _run(writer, f"{work}/state/{name}")
 
 
-def _running_counts(counts: DataFrame, work: str) -> BatchTableSink:
+def _running_counts(counts: DataFrame, work: str) -> DataFrame:
+    """Keep ``work/table`` at the complete counts after every batch; returns the newest."""
     sink = BatchTableSink(f"{work}/table")
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: sink.write(df, bid))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: sink.write(df, bid))
     _run(writer, f"{work}/state/counts")
-    return sink
+    return sink.newest(counts.sparkSession, COUNT_SCHEMA)
 
 
 def stream_word_count(spark: SparkSession, source: str, schema: T.StructType, work: str,
@@ -81,8 +82,8 @@ def stream_word_count(spark: SparkSession, source: str, schema: T.StructType, wo
     spark = _session(spark, state_partitions)
     lines = _source(spark, source, schema, files_per_batch)
     words = lines.where(F.col("line").isNotNull()).select(F.explode(split_tokens("line")).alias("key"))
-    sink = _running_counts(words.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")), work)
-    return sink.latest(spark, COUNT_SCHEMA, ["key"]).select(F.col("key").alias("word"), "cnt")
+    counts = _running_counts(words.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")), work)
+    return counts.select(F.col("key").alias("word"), "cnt")
 
 
 def stream_key_count(spark: SparkSession, source: str, schema: T.StructType, work: str,
@@ -94,8 +95,7 @@ def stream_key_count(spark: SparkSession, source: str, schema: T.StructType, wor
     keep = [c for c in ("line_id", "file_path", "line_no") if c in schema.fieldNames()]
     _rejects(key_line_problems(lines, keep=keep), work, "rejected")
     keyed = keyed_lines(_source(spark, source, schema, files_per_batch))
-    sink = _running_counts(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")), work)
-    return sink.latest(spark, COUNT_SCHEMA, ["key"])
+    return _running_counts(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")), work)
 
 
 def stream_salted_merge(spark: SparkSession, source: str, schema: T.StructType, work: str,
@@ -113,7 +113,7 @@ def stream_salted_merge(spark: SparkSession, source: str, schema: T.StructType,
     totals = good.select(unsalt_key("key").alias("key"), "cnt").groupBy("key").agg(
         F.sum("cnt").cast("bigint").alias("cnt")
     )
-    return _running_counts(totals, work).latest(spark, COUNT_SCHEMA, ["key"])
+    return _running_counts(totals, work)
 
 
 def stream_top_n(spark: SparkSession, source: str, schema: T.StructType, work: str, n: int = 5,
@@ -138,10 +138,7 @@ def stream_top_n(spark: SparkSession, source: str, schema: T.StructType, work: s
         if sink.is_committed(session, batch_id):
             return
         fresh = batch.orderBy(F.col("value").desc()).limit(n).select("value")
-        if sink.committed_paths(session):
-            previous = sink.latest_batch(session, TOP_SCHEMA).select("value")
-        else:
-            previous = session.createDataFrame([], "value bigint")
+        previous = sink.newest(session, TOP_SCHEMA).select("value")
         top = fresh.unionByName(previous).orderBy(F.col("value").desc()).limit(n)
         # At most n rows: a window without partitioning is bounded here.
         ranked = top.withColumn("pos", F.row_number().over(Window.orderBy(F.col("value").desc())).cast("bigint"))
@@ -149,9 +146,7 @@ def stream_top_n(spark: SparkSession, source: str, schema: T.StructType, work: s
 
     values = parse_numbers(_source(spark, source, schema, files_per_batch))
     _run(values.writeStream.foreachBatch(merge), f"{work}/state/top")
-    if not sink.committed_paths(spark):
-        return spark.createDataFrame([], TOP_SCHEMA)
-    return sink.latest_batch(spark, TOP_SCHEMA).select("pos", "value")
+    return sink.newest(spark, TOP_SCHEMA).select("pos", "value")
 
 
 def stream_dedupe(spark: SparkSession, source: str, schema: T.StructType, work: str, id_col: str = "line_id",

@@ -58,32 +58,14 @@ class BatchTableSink:
     def write(self, df: DataFrame, batch_id: int) -> str:
         """Write a batch's rows to a fresh folder, then commit it."""
         path = self.new_path(batch_id)
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(path)
+        df.write.parquet(path)
         self.commit(df.sparkSession, batch_id, path)
         return path
 
     def committed_paths(self, spark: SparkSession) -> list[str]:
         return [r["path"] for r in self.commits(spark).orderBy("batch_id").select("path").collect()]
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """All committed rows, with their ``batch_id``."""
-        paths = self.committed_paths(spark)
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        if not paths:
-            return spark.createDataFrame([], full)
-        return spark.read.schema(full).parquet(*paths)
-
-    def latest(self, spark: SparkSession, schema: T.StructType, key: list[str]) -> DataFrame:
-        """For every key, its row from the newest committed batch that updated it."""
-        rows = self.read(spark, schema)
-        value_cols = [f.name for f in schema.fields if f.name not in key]
-        newest = rows.groupBy(*key).agg(
-            F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
-        )
-        return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-    def latest_batch(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The rows of the newest committed batch."""
-        rows = self.read(spark, schema)
-        newest = rows.agg(F.max("batch_id")).first()[0]
-        return rows.where(F.col("batch_id") == newest).drop("batch_id")
+    def newest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The rows of the newest committed batch; only its folder is read."""
+        last = self.commits(spark).orderBy(F.col("batch_id").desc()).first()
+        return spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(last["path"])

@@ -222,16 +222,27 @@ def test_key_count_job_layout(spark, scratch):
     assert spark.read.parquet(os.path.join(out, "_rejected")).count() == 1
 
 
-def test_incremental_store_grouped_batches_with_an_empty_one(spark, scratch):
-    store = os.path.join(scratch, "grouped")
-    counts = spark.createDataFrame([("d1", "a", 1), ("d1", "b", 2), ("d3", "a", 4)], "day string, key string, cnt long")
-    cs = incremental.CountStore(spark, store)
-    assert cs.apply_grouped(counts, "day", ["d1", "d2", "d3"]) == ["d1", "d2", "d3"]
-    assert incremental.CountStore(spark, store).apply_grouped(counts, "day", ["d1", "d2", "d3"]) == []
-    assert sorted(map(tuple, incremental.current_table(spark, store).collect())) == [("a", 5), ("b", 2)]
-    cs = incremental.CountStore(spark, store)
-    cs.compact()
-    assert sorted(map(tuple, cs.table().collect())) == [("a", 5), ("b", 2)]
+def test_incremental_store_resumes_at_the_first_unapplied_batch(spark, scratch):
+    schema = "day string, key string, cnt long"
+    rows = spark.createDataFrame([("d1", "a", 2), ("d2", "a", 3), ("d3", "b", 2), (None, "c", 1)], schema)
+    seen = []
+
+    def count(batch):
+        seen.append(sorted(r["day"] or "" for r in batch.collect()))
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+        return batch.select("key", "cnt")
+
+    with pytest.raises(RuntimeError):
+        incremental.CountStore(spark, scratch).apply_pending(rows, "day", count, at_once=2)
+    assert sorted(map(tuple, incremental.current_table(spark, scratch).collect())) == [("a", 2), ("c", 1)]
+    assert incremental.CountStore(spark, scratch).apply_pending(rows, "day", count, at_once=2) == 2
+    assert incremental.CountStore(spark, scratch).apply_pending(rows, "day", count) == 0
+    more = rows.union(spark.createDataFrame([("d0", "b", 5)], schema))
+    assert incremental.CountStore(spark, scratch).apply_pending(more, "day", count) == 1
+    assert seen == [["", "d1"], ["d2", "d3"], ["d2", "d3"], ["d0"]]
+    assert sorted(map(tuple, incremental.current_table(spark, scratch).collect())) == [("a", 5), ("b", 7), ("c", 1)]
+
 
 
 def test_damaged_log_is_not_an_empty_store(spark, scratch):

@@ -35,6 +35,9 @@ def test_word_count_and_dedupe_survive_restart(spark, scratch):
     assert jobs.stream_dedupe(spark, src, schema, dedupe_work).count() == 4
     _stage(spark, second, CORPUS, src)
     counts = jobs.stream_word_count(spark, src, schema, os.path.join(scratch, "wc"))
+    stored = sorted(os.listdir(os.path.join(scratch, "wc", "table", "batches")))
+    newest = spark.read.parquet(os.path.join(scratch, "wc", "table", "batches", stored[-1]))
+    assert sorted(map(tuple, newest.collect())) == sorted(map(tuple, counts.collect()))  # complete after every batch
     # The re-delivered row counts again: the count job counts rows, the dedupe job drops them.
     assert sorted(map(tuple, counts.collect())) == [("", 1), ("a", 3), ("b", 3), ("c", 1)]
     clean = jobs.stream_dedupe(spark, src, schema, dedupe_work)
