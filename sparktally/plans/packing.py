@@ -95,3 +95,8 @@ def archive_block_report(spark: SparkSession, records: DataFrame, version: str,
     return before.join(after, "dir_path", "full_outer").withColumn(
         "saved_blocks", F.col("files_blocks") - F.col("archive_blocks")
     )
+
+
+def import_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Import the archives that other programs wrote below ``root`` into one table at ``out``."""
+    return write_table(archives.import_archives(spark, root), out)
