@@ -20,9 +20,13 @@ from sparktally.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be made out, such as empty texts and ones without a letter.
 
-    The model learns from the labelled rows of the documents themselves.
+    The model learns from the labelled rows of the documents themselves.  Without
+    any, no language can be judged and every document with a letter stays.
     """
-    found = language_id.identify(language_id.document_evidence(docs), language_id.fit(docs), id_col="doc_id")
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(language_id.has_letters("text"))
+    found = language_id.identify(language_id.document_evidence(docs), model, id_col="doc_id")
     return _only(docs, found.filter("language is not null").select(F.col("id").alias("doc_id")))
 
 

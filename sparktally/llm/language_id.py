@@ -91,6 +91,11 @@ def page_evidence(pages: DataFrame) -> DataFrame:
                         host.alias("host"), F.substring_index(host, ".", -2).alias("site"))
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text holds a letter of any script; null and empty texts don't."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def document_evidence(docs: DataFrame) -> DataFrame:
     """The same of documents (doc_id, text, lang, source): a declared language and a source in place of the host."""
     none = F.lit(None).cast("string")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparktally.llm import (bpe, byte_dedup, embedding_dedup, exact_dedup, language_id, licences, minhash_dedup,
                             packing, substring_dedup, warc_audit)
 
@@ -175,6 +176,13 @@ def test_language(spark, data_root):
     assert joined.filter(F.col("language") == F.col("lang")).count() >= 0.97 * joined.count()
 
 
+def test_pipeline_keeps_documents_without_language_labels(spark, scratch):
+    texts = ["The first of these documents.", "Ein anderer Text, auf Deutsch.", "Третий документ.", "12 - 34", "", None]  # made up for the test
+    rows_in = [(i, t, None, None, len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows_in, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == {0, 1, 2}
+
+
 def test_audit_finds_only_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", "p" * (i * 37 % 5000)) for i in range(900)] + [(901, None, None)], "page_id long, url string, html string")
     records = warc_audit.as_records(pages)
