@@ -155,7 +155,7 @@ def fillings(counts: dict[int, int], room: int, tries: int = 400) -> list[tuple[
 
     One piece that fits exactly dominates everything else.  A filling to which
     another piece could be added is dominated too, and so is one whose pieces
-    fit into those of another.  ``tries`` bounds the pieces looked at.
+    fit into those of another.  ``tries`` bounds the steps of the search.
     """
     if counts.get(room):
         return [(room,)]
@@ -163,24 +163,22 @@ def fillings(counts: dict[int, int], room: int, tries: int = 400) -> list[tuple[
     found: dict[int, tuple[int, ...]] = {}
     budget = tries
 
-    def extend(chosen: tuple[int, ...], left: int, start: int) -> None:
+    def extend(chosen: tuple[int, ...], left: int, start: int, spare: int) -> None:
+        """Add pieces of each length from ``start`` on; ``spare`` is the shortest length of which one more could be taken."""
         nonlocal budget
         grown = False
         for i in range(start, len(sizes)):
             size = sizes[i]
-            if size > left or chosen.count(size) >= counts[size]:
-                continue
-            grown, budget = True, budget - 1
-            if counts.get(left) and left <= size and chosen.count(left) < counts[left]:
-                found.setdefault(0, (*chosen, left))
-                return
-            extend((*chosen, size), left - size, i)
-            if budget <= 0 or 0 in found:
-                return
-        if not grown and (left not in found or len(chosen) < len(found[left])):
+            most = min(left // size, counts[size])
+            for times in range(most, 0, -1):  # all of one length at once, so the depth is at most the number of lengths
+                grown, budget = True, budget - 1
+                extend(chosen + (size,) * times, left - times * size, i + 1, spare if times == most else size)
+                if budget <= 0 or 0 in found:
+                    return
+        if not grown and left < spare and (left not in found or len(chosen) < len(found[left])):
             found[left] = chosen
 
-    extend((), room, 0)
+    extend((), room, 0, room + 1)
     return [found[waste] for waste in sorted(found)]
 
 

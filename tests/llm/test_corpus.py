@@ -141,6 +141,12 @@ def test_plan_reaches_the_optimum():
     assert sum(times for times, _ in plan) == 4
 
 
+def test_plan_of_very_many_empty_texts():
+    plan = packing.pack_lengths({1: 2000}, 1024)  # an empty text is one token long
+    assert sum(times * len(filling) for times, filling in plan) == 2000
+    assert sum(times for times, _ in plan) == 2
+
+
 def test_bpe(docs, texts):
     from tokenizers import Tokenizer
 
