@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from sparktally.llm.common import stored, text_slices
 
 SLOTS = 1 << 15
-TRAINING_ROWS = 20_000
-EVIDENCE = "id long, declared string, suffix string, host string, site string, letters long, likelihood array<double>"
+ROWS_PER_LANGUAGE = 5_000
+EVIDENCE = "id long, declared string, suffix string, host string, site string, letters long, likelihood array<double>, shares array<double>"
 
 
 @dataclass(frozen=True)
@@ -52,15 +51,15 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return (joined[held] * np.uint32(2654435761)) >> np.uint32(17), np.cumsum(counts) - counts, counts
 
 
-def fit(docs: DataFrame, rows: int = TRAINING_ROWS, text_col: str = "text", language_col: str = "lang") -> Model:
-    """Count trigrams by language over about ``rows`` labelled documents, or all if there are fewer.
+def fit(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE, text_col: str = "text", language_col: str = "lang") -> Model:
+    """Count trigrams over about ``rows`` labelled documents of each language, or all if it has fewer.
 
-    Languages with under 1 % of these documents are left out.  Rows without a
-    text or language are not used.
+    Every labelled language is learnt, however rare, unless its documents have
+    no letters.  Rows without a text or language are not used.
     """
-    labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.lower(language_col).alias("language")).dropna()
-    share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.sample(share, seed=5) if share < 1 else labelled
+    labelled = docs.select(F.col(text_col).cast("string").alias("text"), F.lower(language_col).alias("language")).dropna().filter("language != ''")
+    sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
+    sample = labelled.sampleBy("language", {language: min(1.0, rows / n) for language, n in sizes.items()}, seed=5)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -70,13 +69,12 @@ def fit(docs: DataFrame, rows: int = TRAINING_ROWS, text_col: str = "text", lang
             yield pa.RecordBatch.from_arrays(
                 [pa.array(languages[pairs // SLOTS].tolist(), pa.string()), pa.array(pairs % SLOTS), pa.array(n.astype(np.int64))], names=["language", "slot", "n"])
 
-    frequent = {r["language"] for r in sample.groupBy("language").count().filter(F.col("count") >= 0.01 * min(rows, labelled.count())).collect()}
-    counted = sample.filter(F.col("language").isin(sorted(frequent))).mapInArrow(count, "language string, slot long, n long")
-    totals = counted.groupBy("language", "slot").agg(F.sum("n").alias("n")).collect()  # at most SLOTS rows for each of 100 languages
-    languages = tuple(sorted(frequent))
+    counted = sample.mapInArrow(count, "language string, slot long, n long")
+    totals = counted.groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow()  # at most SLOTS rows for each language
+    languages, own = np.unique(np.array(totals["language"].to_pylist(), dtype=str), return_inverse=True)
+    languages = tuple(languages.tolist())
     weights = np.full((SLOTS, len(languages)), 0.5)
-    for language, slot, n in totals:
-        weights[slot, languages.index(language)] += n
+    weights[totals["slot"].to_numpy(), own] += totals["n"].to_numpy()
     return Model(languages, np.log(weights / weights.sum(axis=0, keepdims=True)))
 
 
@@ -126,39 +124,44 @@ def identify(pages: DataFrame, model: Model, id_col: str = "page_id", lean: floa
                 # Neighbouring trigrams say much the same, so their evidence grows with the root of their number.
                 fits[full] /= np.sqrt(counts[full])[:, None]
             fits -= fits.max(axis=1, keepdims=True)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("id", *kinds)), pa.array(counts.astype(np.int64)), pa.array(fits.tolist(), pa.list_(pa.float64()))],
-                                             names=["id", *kinds, "letters", "likelihood"])
+            shares = np.exp(fits)
+            shares /= shares.sum(axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in ("id", *kinds)), pa.array(counts.astype(np.int64)), *(pa.array(x.tolist(), pa.list_(pa.float64())) for x in (fits, shares))],
+                names=["id", *kinds, "letters", "likelihood", "shares"])
 
     read_rows = stored(rows.mapInArrow(read, EVIDENCE), "language-evidence")
-    shares = _normal([F.exp(F.col("likelihood")[i]) for i in range(languages)])
-    judged = read_rows.filter("letters > 0").select(*kinds, *(s.alias(f"s{i}") for i, s in enumerate(shares)))
-    sums = [F.sum(f"s{i}") for i in range(languages)]
-    total = judged.agg(*(F.coalesce(s, F.lit(0.0)) for s in sums)).first()
-    overall = [(t + 1) / (sum(total) + languages) for t in total]
+    judged = read_rows.filter("letters > 0")
+    sums = [F.sum(F.col("shares")[i]) for i in range(languages)]
+    total = np.array([t or 0.0 for t in judged.agg(*sums).first()])
+    overall = (total + 1) / (total.sum() + languages)
 
-    out = read_rows
+    out = read_rows.drop("shares")
     for kind in kinds:
         out = out.join(judged.filter(F.col(kind).isNotNull()).groupBy(kind).agg(F.array(*sums).alias(f"{kind}_sums")), kind, "left")
-    site = [_leaning("site_sums", i, F.lit(overall[i]), lean) for i in range(languages)]
-    prior = [_leaning("host_sums", i, site[i], lean) for i in range(languages)]
-    scores = [F.col("likelihood")[i] + F.log(prior[i]) + _said("declared_sums", i, total) + _said("suffix_sums", i, total) for i in range(languages)]
-    best = F.array_max(F.array(*(F.struct(s.alias("score"), F.lit(name).alias("language")) for s, name in zip(scores, model.languages, strict=True))))
-    out = out.select("id", (F.col("letters") > 0).alias("known"), F.array(*scores).alias("scores"), best.alias("best"))
-    probability = 1 / reduce(lambda a, b: a + b, (F.exp(F.col("scores")[i] - F.col("best.score")) for i in range(languages)))
-    return out.select("id", F.when(F.col("known"), F.col("best.language")).alias("language"), F.when(F.col("known"), probability).alias("probability"))
+    none = F.array_repeat(F.lit(0.0), languages)
+    out = out.select("id", "letters", "likelihood", *(F.coalesce(f"{k}_sums", none).alias(k) for k in kinds))
+    names = np.array(model.languages, dtype=object)
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits, declared, suffix, host, site = (batch[c].flatten().to_numpy().reshape(batch.num_rows, languages) for c in ("likelihood", *kinds))
+            prior = _leaning(host, _leaning(site, overall, lean), lean)
+            scores = fits + np.log(prior) + _said(declared, total) + _said(suffix, total)
+            best = languages - 1 - scores[:, ::-1].argmax(axis=1)  # of equal scores the last language
+            probability = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            unknown = batch["letters"].to_numpy() == 0
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names[best], pa.string(), mask=unknown), pa.array(probability, mask=unknown)],
+                                             names=["id", "language", "probability"])
 
-def _normal(values: list[Column]) -> list[Column]:
-    total = reduce(lambda a, b: a + b, values)
-    return [v / total for v in values]
+    return out.mapInArrow(judge, "id long, language string, probability double")
 
 
-def _leaning(sums: str, i: int, above: Column, lean: float) -> Column:
-    """Share of language ``i`` in the summed verdicts, drawn towards the share one level up."""
-    pages = F.aggregate(sums, F.lit(0.0), lambda a, b: a + b)
-    return F.coalesce((F.col(sums)[i] + lean * above) / (pages + lean), above)
+def _leaning(sums: np.ndarray, above: np.ndarray, lean: float) -> np.ndarray:
+    """Shares of the languages in the summed verdicts, drawn towards the shares one level up."""
+    return (sums + lean * above) / (sums.sum(axis=1, keepdims=True) + lean)
 
 
-def _said(sums: str, i: int, total) -> Column:
-    """Log-probability that a page in language ``i`` carries this declaration or suffix."""
-    return F.coalesce(F.log((F.col(sums)[i] + 0.5) / (total[i] + 1.0)), F.lit(0.0))
+def _said(sums: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Log-probability that a page in each language carries this declaration or suffix; 0 where there is none."""
+    return np.where(sums.sum(axis=1, keepdims=True) > 0, np.log((sums + 0.5) / (total + 1.0)), 0.0)

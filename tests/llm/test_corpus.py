@@ -189,6 +189,16 @@ def test_pipeline_keeps_documents_without_language_labels(spark, scratch):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == {0, 1, 2}
 
 
+def test_rare_languages_are_learnt(spark):
+    english = "the weather was fine and we went down to the river with the children number "  # made up for the test, as is the Finnish
+    finnish = "sää oli kaunis ja menimme lasten kanssa joelle uimaan koko päiväksi "
+    docs = spark.createDataFrame([(english * 3 + str(i), "en") for i in range(600)] + [(finnish * 3, "fi")] * 3, "text string, lang string")
+    model = language_id.fit(docs)
+    assert model.languages == ("en", "fi")
+    page = spark.createDataFrame([(1, "http://a.example/", "<p>menimme joelle uimaan, sää oli kaunis"), (2, "http://b.example/", "<p>we went to the river")], "page_id long, url string, html string")
+    assert rows(language_id.identify(language_id.page_evidence(page), model), "id", "language") == {1: ("fi",), 2: ("en",)}
+
+
 def test_audit_finds_only_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", "p" * (i * 37 % 5000)) for i in range(900)] + [(901, None, None)], "page_id long, url string, html string")
     records = warc_audit.as_records(pages)
