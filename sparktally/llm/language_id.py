@@ -22,6 +22,8 @@ from sparktally.llm.common import stored, text_slices
 
 SLOTS = 1 << 15
 ROWS_PER_LANGUAGE = 5_000
+#: Texts with fewer trigrams say too little to be judged as fitting no language.
+SHORT = 20
 EVIDENCE = "id long, declared string, suffix string, host string, site string, letters long, likelihood array<double>, shares array<double>"
 
 
@@ -103,7 +105,10 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 def identify(pages: DataFrame, model: Model, id_col: str = "page_id", lean: float = 20.0) -> DataFrame:
     """One row per row of ``pages`` (text, declared, suffix, host, site): id, language, probability.
 
-    ``language`` is null where the text is null, empty or without letters.  Null
+    ``language`` is null where the text is null, empty or without letters, and where
+    it fits no language of the model: trigrams drawn at random would be as likely as
+    under the best one.  That is far below labelled documents, but also holds for
+    most texts in a script that no labelled document has.  Null
     or empty evidence of another kind changes nothing.  ``lean`` is the number of pages at
     which a host counts as much as its site.  Repeated rows are judged each by itself.
     """
@@ -111,7 +116,7 @@ def identify(pages: DataFrame, model: Model, id_col: str = "page_id", lean: floa
     kinds = ("declared", "suffix", "host", "site")
     if not languages:
         return pages.select(F.col(id_col).cast("long").alias("id"), F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col("text").cast("string").alias("text"),
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col("text").cast("string").alias("text"), has_letters("text").alias("lettered"),
                         *(F.when(F.col(k) != "", F.col(k).cast("string")).alias(k) for k in kinds))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +126,10 @@ def identify(pages: DataFrame, model: Model, id_col: str = "page_id", lean: floa
             if len(full):
                 for i in range(languages):
                     fits[full, i] = np.add.reduceat(model.weights[slots, i], starts[full])
+                fitting = (fits.max(axis=1) > -np.log(SLOTS) * counts) | (counts < SHORT)
+                counts = np.where(fitting & batch["lettered"].to_numpy(zero_copy_only=False), counts, 0)
                 # Neighbouring trigrams say much the same, so their evidence grows with the root of their number.
-                fits[full] /= np.sqrt(counts[full])[:, None]
+                fits[full] /= np.sqrt(np.maximum(counts[full], 1))[:, None]
             fits -= fits.max(axis=1, keepdims=True)
             shares = np.exp(fits)
             shares /= shares.sum(axis=1, keepdims=True)

@@ -189,6 +189,16 @@ def test_pipeline_keeps_documents_without_language_labels(spark, scratch):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == {0, 1, 2}
 
 
+def test_texts_that_fit_no_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = language_id.fit(docs.filter("doc_id % 2 = 0"))
+    junk = ["★★★★ ——— ★★★", "xqzj kwvq zzxq jqkx vvqz wxkj qqzv", "ok"]  # made up for the test
+    odd = spark.createDataFrame([(-i, t, None, None) for i, t in enumerate(junk, 1)], "doc_id long, text string, lang string, source string")
+    clean = docs.filter("doc_id % 2 = 1").filter(language_id.has_letters("text")).select(odd.columns)
+    found = language_id.identify(language_id.document_evidence(clean.union(odd)), model, "doc_id")
+    assert {r["id"] for r in found.filter("language is null").collect()} == {-1, -2}
+
+
 def test_rare_languages_are_learnt(spark):
     english = "the weather was fine and we went down to the river with the children number "  # made up for the test, as is the Finnish
     finnish = "sää oli kaunis ja menimme lasten kanssa joelle uimaan koko päiväksi "
