@@ -77,10 +77,20 @@ def window_symbols(words: np.ndarray, prints: np.ndarray, width: int) -> np.ndar
     return np.where(best == none, prints, best)
 
 
+def without(text: bytes, gone: np.ndarray) -> bytes:
+    """Cut each run of words marked in ``gone`` out of ``text``, from its first word's start to its last word's end."""
+    data = np.frombuffer(text, np.uint8)
+    white = (data == 32) | ((data >= 9) & (data <= 13))
+    edges = np.flatnonzero(np.diff(np.r_[True, white, True]))  # start and end of every word
+    turns = np.flatnonzero(np.diff(np.r_[False, gone, False]))  # first word of every run, and the first after it
+    cuts = [0, *np.c_[edges[2 * turns[::2]], edges[2 * turns[1::2] - 1]].ravel().tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
+
+
 def drop_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, n_removed, text.
 
-    ``text`` is unchanged where nothing goes, else the words that stay, joined by one space.
+    ``text`` is the original without the words that go and the white space between them; all else is unchanged.
 
     A word goes if it lies in a run of ``width`` words that also stands in a
     document with a smaller id.  Words are cut at ASCII white space and compared
@@ -117,7 +127,7 @@ def drop_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", t
                     words = text.split()
                     gone = repeats.marked(len(words), found, width)
                     if found:
-                        text = b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g)
+                        text = without(text, gone)
                     rows.append((doc, len(words), int(gone.sum()), text.decode()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -91,10 +92,19 @@ def test_repeated_passages(docs, texts):
         for k in range(len(words) - width + 1):
             if first.setdefault(tuple(words[k:k + width]), i) < i:
                 gone |= set(range(k, k + width))
-        want[i] = (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone) if gone else t or "")
+        parts = re.split(r"(\s+)", (t or "").strip())  # words at even places, the white space between them at odd ones
+        kept = "".join(p for k, p in enumerate(parts) if not (k // 2 in gone and (k % 2 == 0 or k // 2 + 1 in gone)))
+        want[i] = (len(words), len(gone), kept if gone else t or "")
     assert rows(substring_dedup.drop_repeats(docs), "doc_id", "n_words", "n_removed", "text") == want
 
 
+def test_cutting_a_passage_keeps_the_layout(spark):
+    passage = " ".join(f"word{i}" for i in range(13))
+    code = "def f():\n\treturn  1\n\n{}\n    indented   text\n"
+    df = spark.createDataFrame([(1, passage), (2, code.format(passage.replace(" ", "\n")))], "doc_id long, text string")
+    assert rows(substring_dedup.drop_repeats(df), "doc_id", "n_removed", "text") == {1: (0, passage), 2: (13, code.format(""))}
+
+
 def test_repeated_bytes(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(d[k:k + 200] for d in data.values() for k in range(len(d) - 199))
