@@ -21,7 +21,6 @@ BLOCK_BYTES = 3 << 20
 WINDOWS_PER_BUCKET = 1 << 18
 PACKED = "bucket long, doc_id long, start int, size int, prints binary, docs binary, starts binary"
 RUNS = "doc_id long, start int, size int"
-PRINT_BYTES = 6  # windows meet only in a bucket, so 48 bits tell them apart there
 
 
 def bucket_count(texts: DataFrame, bytes_per_window: float) -> int:
@@ -67,7 +66,6 @@ def packed(bucket: np.ndarray, prints: np.ndarray, doc: np.ndarray, start: np.nd
     # Differences from row to row are mostly zero or small, which the shuffle's compression removes.
     d, s = np.diff(doc[at], prepend=0), np.diff(start[at].astype(np.int32), prepend=np.int32(0))
     d[heads], s[heads] = doc[at][heads], start[at][heads]
-    cut = prints[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PRINT_BYTES]
     none, n, m = len(found[0]), len(heads), len(found[0]) + len(heads)
 
     def binary(values: np.ndarray, width: int) -> pa.Array:
@@ -77,7 +75,7 @@ def packed(bucket: np.ndarray, prints: np.ndarray, doc: np.ndarray, start: np.nd
     return pa.RecordBatch.from_arrays(
         [pa.array(np.r_[-1 - found[0] % 4096, bucket[at][heads]].astype(np.int64)), pa.array(np.r_[found[0], np.zeros(n, np.int64)]),
          pa.array(np.r_[found[1], np.zeros(n)].astype(np.int32)), pa.array(np.r_[found[2], np.zeros(n)].astype(np.int32)),
-         binary(cut, PRINT_BYTES), binary(d, 8), binary(s, 4)],
+         binary(prints[at].astype("<u8"), 8), binary(d, 8), binary(s, 4)],
         names=["bucket", "doc_id", "start", "size", "prints", "docs", "starts"])
 
 
@@ -91,9 +89,7 @@ def settled(blocks: DataFrame, buckets: int, earlier_only: bool) -> DataFrame:
                 continue
             prints, docs, starts = [], [], []
             for p, d, s in zip(*(group[c].to_pylist() for c in ("prints", "docs", "starts")), strict=True):
-                wide = np.zeros((len(p) // PRINT_BYTES, 8), np.uint8)
-                wide[:, :PRINT_BYTES] = np.frombuffer(p, np.uint8).reshape(-1, PRINT_BYTES)
-                prints.append(wide.view("<u8")[:, 0])
+                prints.append(np.frombuffer(p, "<u8"))
                 docs.append(np.cumsum(np.frombuffer(d, np.int64)))
                 starts.append(np.cumsum(np.frombuffer(s, np.int32)))
             p, d, s = map(np.concatenate, (prints, docs, starts))

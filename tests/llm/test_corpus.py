@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparktally.llm import (bpe, byte_dedup, embedding_dedup, exact_dedup, language_id, licences, minhash_dedup,
-                            packing, substring_dedup, warc_audit)
+                            packing, repeats, substring_dedup, warc_audit)
 
 SCHEMA = "doc_id long, text string, lang string, kept string, part string, id string"  # names that the operators use themselves
 VOCABULARY = os.environ.get("TOKENIZER_DIR", "")
@@ -105,6 +105,14 @@ def test_cutting_a_passage_keeps_the_layout(spark):
     assert rows(substring_dedup.drop_repeats(df), "doc_id", "n_removed", "text") == {1: (0, passage), 2: (13, code.format(""))}
 
 
+def test_windows_are_told_apart_by_all_bits_of_their_prints(spark):
+    one = np.array([5], np.int64)
+    prints = {1: 77, 2: 77 + (1 << 60), 3: 77}
+    blocks = [repeats.packed(one, np.array([p], np.uint64), one * 0 + doc, one, earlier_only=True) for doc, p in prints.items()]
+    table = spark.createDataFrame([tuple(r.values()) for b in blocks for r in b.to_pylist()], repeats.PACKED)
+    assert [r["doc_id"] for r in repeats.settled(table, 1, earlier_only=True).collect()] == [3]
+
+
 def test_repeated_bytes(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(d[k:k + 200] for d in data.values() for k in range(len(d) - 199))
