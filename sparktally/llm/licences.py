@@ -1,10 +1,10 @@
 """Licence mentions and licence texts in documents, from a positional index on rare words.
 
 The templates' words are ranked by how few documents hold them.  Each template
-is indexed under its rarest word; where a document has that word, the template's
-start is known from its place there, the second rarest word must stand at the
-fitting distance, and the key phrase must be there in full.  The share of the
-template's words that stand where they should is the score.  Everything is one
+is indexed under the rarest word of its key phrase, which no place of it can lack;
+where a document has that word, the template's start is known from its place
+there, and the key phrase must be there in full.  The share of the template's
+words that stand where they should is the score.  Everything is one
 expression per document, evaluated by Spark itself, without a shuffle.
 """
 
@@ -76,19 +76,19 @@ def licence_scan(docs: DataFrame, phrases: Sequence[Template] = PHRASES, texts:
     """
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), words_of(text_col).alias("words"))
     templates = [*phrases, *texts]
-    held = document_counts(words, sorted({w for t in templates for w in t.words}))
+    held = document_counts(words, sorted({w for t in templates for w in t.key_words[1]}))
     index: dict[str, list[tuple[Template, int]]] = {}
     for template in templates:
-        rare = min(set(template.words), key=lambda w: (held.get(w, 0), w))
-        for place in (i for i, w in enumerate(template.words) if w == rare):
-            index.setdefault(rare, []).append((template, place))
+        at, key = template.key_words
+        rare = min(key, key=lambda w: (held.get(w, 0), w))
+        index.setdefault(rare, []).append((template, at + key.index(rare)))
     rare_words = sorted(index)
 
     def at_word(place: Column) -> Column:
         """The templates that stand around a rare word."""
         word = F.get("words", place)
         return F.concat(*(
-            F.when(word == rare, F.filter(F.array(*(_match(t, place - i, held, t in phrases) for t, i in index[rare])), lambda m: m.isNotNull()))
+            F.when(word == rare, F.filter(F.array(*(_match(t, place - i, t in phrases) for t, i in index[rare])), lambda m: m.isNotNull()))
             .otherwise(F.array().cast("array<struct<label:string,start:int,score:double,phrase:boolean>>"))
             for rare in rare_words))
 
@@ -100,15 +100,13 @@ def licence_scan(docs: DataFrame, phrases: Sequence[Template] = PHRASES, texts:
         F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"))
 
 
-def _match(template: Template, start: Column, held: dict[str, int], phrase: bool) -> Column:
+def _match(template: Template, start: Column, phrase: bool) -> Column:
     """The place (label, start, score, phrase) if the template stands at ``start``, else null."""
     words = template.words
-    second = sorted(range(len(words)), key=lambda i: (held.get(words[i], 0), words[i]))[1]
     at, key = template.key_words
     here = F.slice("words", F.greatest(start, F.lit(0)) + 1, len(words))
     right = F.size(F.filter(F.zip_with(here, F.lit(words), lambda a, b: a.eqNullSafe(b)), lambda same: same))
     score = right / len(words)
-    stands = (start >= 0) & (F.get("words", start + second) == words[second])
-    stands = stands & (F.slice("words", F.greatest(start, F.lit(0)) + at + 1, len(key)) == F.lit(key)) & (score >= template.least)
+    stands = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + at + 1, len(key)) == F.lit(key)) & (score >= template.least)
     return F.when(stands, F.struct(F.lit(template.label).alias("label"), start.cast("int").alias("start"),
                                    score.cast("double").alias("score"), F.lit(phrase).alias("phrase")))

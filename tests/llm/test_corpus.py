@@ -191,6 +191,14 @@ def test_licences(spark):
     assert found == {1: (5, [0, 3], ["cc-by"]), 2: (4, [1], ["gpl"]), 3: (0, [], []), 4: (2, [], []), 5: (2, [], [])}
 
 
+def test_licence_texts_with_changed_words(spark):
+    mit = next(t for t in licences.TEXTS if t.label == "mit").text.split()
+    changed = [" ".join("other" if k == i else w for k, w in enumerate(mit)) for i in range(len(mit))]
+    df = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string")
+    key = {2, 3, 4, 5, 6}  # "hereby granted free of charge" has to stand
+    assert rows(licences.licence_scan(df), "doc_id", "labels") == {i: ([] if i in key else ["mit"],) for i in range(len(mit))}
+
+
 def test_language(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language_id.fit(docs.filter("doc_id % 2 = 0"))
