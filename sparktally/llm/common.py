@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparktally.session import new_work_dir
 
 SLICE_BYTES = 8 << 20
+BROADCAST_BYTES = 32 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +28,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written table for broadcasting if its rows are measured to be small; else Spark joins it by shuffling."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import bpe, byte_dedup, embedding_dedup, exact_dedup, language_id, licences, minhash_dedup, packing, substring_dedup
+from sparktally.llm import (bpe, byte_dedup, collocations, embedding_dedup, exact_dedup, language_id, licences, minhash_dedup,
+                            packing, quality, substring_dedup)
 from sparktally.llm.common import tokenizer_file
 from sparktally.sources.tables import read_table
 
@@ -75,3 +76,13 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(read_table(spark, tables_dir, "documents"))
     pages = language_id.page_evidence(read_table(spark, tables_dir, "pages"))
     return language_id.identify(pages, model, id_col="page_id").withColumnRenamed("id", "page_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetitions in every document, and whether it reads like its language."""
+    return quality.quality_rules(read_table(spark, tables_dir, "documents"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
