@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.llm import repeats
-from sparktally.llm.common import sorted_groups, stored, text_slices
+from sparktally.llm.common import keyed_rows, sorted_groups, stored, text_slices
 from sparktally.llm.shingles import MIX, mix
 
 WIDTH = 200
@@ -103,10 +103,11 @@ def drop_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id", te
 
     A byte of the UTF-8 text goes if a string of ``width`` bytes that covers it
     also starts anywhere else, in the same document too; overlaps count.  Null
-    texts are empty.  Rows with a null id are left out.  Ids must be unique:
-    repeated rows with one id count as copies of each other.  Other columns are ignored.
+    texts are empty.  Every row is a document of its own, also where rows share an
+    id or have none, so repeated rows are copies of each other.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).filter("doc_id is not null")
+    rows = keyed_rows(docs.select(F.col(id_col).cast("long").alias("own_id"), F.col(text_col).cast("string").alias("text")), "own_id", "doc_id")
+    texts = rows.select("doc_id", "text")
     buckets = repeats.bucket_count(texts, BYTES_PER_STRETCH)
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,11 +172,11 @@ def drop_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id", te
                     rows.append((doc, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (*[pa.int64()] * 4, pa.binary()), strict=True)],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).set_column(0, "doc_id", part["own_id"])
 
     blocks = texts.mapInArrow(block, "bucket long, name binary, print binary, doc binary, start binary, size binary, inner binary")
     spread = blocks.repartition(max(1, buckets // 2), "bucket").sortWithinPartitions("bucket")
     met = stored(spread.mapInArrow(meet, repeats.RUNS + ", differs boolean"), "repeated-stretches")
     single = repeats.with_runs(texts, met.filter("differs"), "inner").mapInArrow(compare, repeats.PACKED)
     found = repeats.settled(single, buckets, earlier_only=False).union(met.filter("not differs").select("doc_id", "start", "size"))
-    return repeats.with_runs(texts, found).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return repeats.with_runs(rows, found).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

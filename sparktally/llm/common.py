@@ -34,6 +34,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def keyed_rows(docs: DataFrame, id_col: str, key: str) -> DataFrame:
+    """Add ``key``, a number that no two rows share and that ascends with ``id_col``, null ids last.
+
+    Unique ids are keys themselves.  Else the rows are sorted by range and written out with their places.
+    """
+    own = F.col(id_col).cast("long")
+    ids = docs.select(own.alias("id")).agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids")).first()
+    if ids["rows"] == ids["ids"]:
+        return docs.withColumn(key, own)
+    order = [own.asc_nulls_last(), F.xxhash64(*docs.columns)]
+    ranged = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ranged.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:

@@ -5,7 +5,8 @@ Documents are tokenized where they are read and cut into pieces of at most
 ``capacity`` numbers) reaches the planner, which packs by bin completion:
 take the longest piece left, enumerate the undominated fillings of the room
 beside it, search them depth first and give up a branch as soon as its waste
-shows that it cannot beat the best packing found so far.  A filling is applied
+shows that it cannot beat the best packing found so far, which at first is the
+best-fit one.  A filling is applied
 as often as the counts allow, so planning takes as long for a billion documents
 as for a thousand.  The plan says which ranks of each length go where; every
 piece looks up its place by its own rank.
@@ -150,94 +151,105 @@ def _placer(plan: list[tuple[int, tuple[int, ...]]]):
     return place
 
 
-def fillings(counts: dict[int, int], room: int, tries: int = 400) -> list[tuple[int, ...]]:
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Plan (times, lengths of one sequence) by best-fit decreasing: every piece, longest first, goes where least room is left over."""
+    rooms: dict[int, list[tuple[int, tuple[int, ...]]]] = {}
+    for size, left in sorted(counts.items(), reverse=True):
+        while left:
+            room = min((r for r in rooms if r >= size), default=capacity)
+            times, filling = rooms[room].pop() if room in rooms else (left, ())
+            if room in rooms and not rooms[room]:
+                del rooms[room]
+            each = min(left, room // size)  # as long as another one fits, no other sequence has less room for it
+            used = min(times, left // each)
+            for n, chosen in ((used, filling + (size,) * each), (times - used, filling)):
+                if n and chosen:
+                    rooms.setdefault(room - sum(chosen[len(filling):]), []).append((n, chosen))
+            left -= used * each
+    return [plan for plans in rooms.values() for plan in plans]
+
+
+def fillings(counts: dict[int, int], room: int, tries: int = 2000) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room`` with pieces left in ``counts``, least waste first.
 
-    One piece that fits exactly dominates everything else.  A filling to which
-    another piece could be added is dominated too, and so is one whose pieces
-    fit into those of another.  ``tries`` bounds the steps of the search.
+    One piece that fits exactly dominates everything else, and a filling to which another piece could be added is
+    dominated too.  ``tries`` bounds the steps of the search.
     """
     if counts.get(room):
         return [(room,)]
     sizes = sorted((s for s, c in counts.items() if c and s <= room), reverse=True)
-    found: dict[int, tuple[int, ...]] = {}
+    found: list[tuple[int, tuple[int, ...]]] = []
     budget = tries
 
     def extend(chosen: tuple[int, ...], left: int, start: int, spare: int) -> None:
         """Add pieces of each length from ``start`` on; ``spare`` is the shortest length of which one more could be taken."""
         nonlocal budget
-        grown = False
         for i in range(start, len(sizes)):
             size = sizes[i]
             most = min(left // size, counts[size])
             for times in range(most, 0, -1):  # all of one length at once, so the depth is at most the number of lengths
-                grown, budget = True, budget - 1
+                budget -= 1
                 extend(chosen + (size,) * times, left - times * size, i + 1, spare if times == most else size)
-                if budget <= 0 or 0 in found:
+                if budget <= 0:
                     return
-        if not grown and left < spare and (left not in found or len(chosen) < len(found[left])):
-            found[left] = chosen
+            if most:
+                spare = min(spare, size)  # from here on none of this length is taken
+        if left < spare:
+            found.append((left, chosen))
 
     extend((), room, 0, room + 1)
-    return [found[waste] for waste in sorted(found)]
+    return [chosen for _, chosen in sorted(found, key=lambda f: f[0])]
 
 
 def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 20_000) -> list[tuple[int, tuple[int, ...]]]:
     """Plan (times, lengths of one sequence) for ``counts`` pieces of each length.
 
-    The first dive takes the best fit at every step and is the first incumbent.
-    The search then backs up and tries the other fillings, as long as the waste
-    so far leaves a chance to save a sequence, until the volume bound is reached
-    or ``nodes`` fillings have been tried.
+    The best-fit packing is the first incumbent, so no plan is worse.  The search fills the sequence of the longest
+    piece left, first as often as the counts allow, then less often.  It backs up as soon as the waste so far leaves no
+    chance to save a sequence, and ends when the volume bound is reached or after ``nodes`` fillings.
     """
     total = sum(n * c for n, c in counts.items())
     bound = -(-total // capacity)
-    best: list | None = None
-    fewest = 1 << 62
     left = {n: c for n, c in counts.items() if c}
+    best = best_fit(left, capacity)
+    fewest = sum(times for times, _ in best)
     path: list[tuple[int, tuple[int, ...]]] = []
-    branches: list[Iterator[tuple[int, ...]]] = []
+    branches: list[Iterator[tuple[int, tuple[int, ...]]]] = []
     waste = sequences = 0
 
-    def options() -> Iterator[tuple[int, ...]]:
+    def options() -> Iterator[tuple[int, tuple[int, ...]]]:
         largest = max(left)
         left[largest] -= 1
         beside = fillings(left, capacity - largest)
         left[largest] += 1
-        return iter([(largest, *f) for f in beside] or [(largest,)])
+        for filling in ((largest, *f) for f in beside):
+            yield from ((times, filling) for times in range(min(left[n] // filling.count(n) for n in set(filling)), 0, -1))
 
-    def undo() -> None:
-        nonlocal waste, sequences
-        times, filling = path.pop()
-        for n in filling:
-            left[n] = left.get(n, 0) + times
-        waste -= times * (capacity - sum(filling))
-        sequences -= times
-
-    while True:
+    while fewest > bound and nodes > 0:
         if not left:
             if sequences < fewest:
                 best, fewest = list(path), sequences
-            if fewest == bound:
-                break
-        elif total + waste <= (fewest - 1) * capacity:  # else this branch cannot save a sequence
-            branches.append(options())
-        else:
-            branches.append(iter(()))
-        if not left:
+                continue
             branches.append(iter(()))
-        while branches and (filling := next(branches[-1], None)) is None:
+        else:  # with the waste so far, can this branch still save a sequence?
+            branches.append(options() if total + waste <= (fewest - 1) * capacity else iter(()))
+        while branches and (step := next(branches[-1], None)) is None:
             branches.pop()
             if path:
-                undo()
-        if not branches or (nodes := nodes - 1) < 0 and best is not None:
+                times, filling = path.pop()
+                for n in filling:
+                    left[n] = left.get(n, 0) + times
+                waste -= times * (capacity - sum(filling))
+                sequences -= times
+        if not branches:
             break
-        times = min(left[n] // filling.count(n) for n in set(filling))
+        times, filling = step
+        nodes -= 1
         for n in filling:
             left[n] -= times
             if not left[n]:
                 del left[n]
-        path.append((times, filling))
+        path.append(step)
         waste += times * (capacity - sum(filling))
         sequences += times
-    return best or []
+    return best

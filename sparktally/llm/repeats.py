@@ -14,6 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from sparktally.llm.common import sorted_groups, text_slices
 
@@ -103,16 +104,18 @@ def settled(blocks: DataFrame, buckets: int, earlier_only: bool) -> DataFrame:
 
 
 def with_runs(texts: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
-    """Each text (doc_id, packed: zstd) with the list of its runs; texts cross the network compressed."""
+    """Each text (doc_id, packed: zstd) with the list of its runs and all other columns; texts cross the network compressed."""
+    others = [f for f in texts.schema if f.name not in ("doc_id", "text")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
         for batch in text_slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([squeeze((t or "").encode()) for t in batch["text"].to_pylist()], pa.binary())], names=["doc_id", "packed"])
+            packed = pa.array([squeeze((t or "").encode()) for t in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], packed, *(batch[f.name] for f in others)], names=["doc_id", "packed", *(f.name for f in others)])
 
     per_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
-    return texts.mapInArrow(pack, "doc_id long, packed binary").join(per_document, "doc_id", how)
+    schema = StructType([StructField("doc_id", LongType()), StructField("packed", BinaryType()), *others])
+    return texts.mapInArrow(pack, schema).join(per_document, "doc_id", how)
 
 
 def marked(length: int, found: list[dict] | None, reach: int) -> np.ndarray:

@@ -17,6 +17,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> HALF)
 
 
+PLACES = 64
+# A random number for every byte at each of the first places of a word.  A word's hash is their sum, so two words that
+# differ anywhere share it by pure chance only, whatever pattern they follow.
+_CODES = np.random.default_rng(64).integers(0, 1 << 64, PLACES << 8, np.uint64)
+_LOWER_CODES = _CODES.reshape(PLACES, 256).copy()
+_LOWER_CODES[:, 65:91] = _LOWER_CODES[:, 97:123]
+_LOWER_CODES = _LOWER_CODES.ravel()
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` neighbouring values."""
     n = len(hashes) - width + 1
@@ -35,10 +44,7 @@ def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np
     ``lower`` takes A-Z as a-z.
     """
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    code = np.arange(1, 257, dtype=np.uint64)
-    if lower:
-        code[65:91] = code[97:123]
-    code = mix(code)
+    codes = _LOWER_CODES if lower else _CODES
     white = np.zeros(256, bool)
     white[list(WHITE)] = True
     gap = white[data]
@@ -49,12 +55,12 @@ def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
     sizes = stops - starts
-    powers = np.full(int(sizes.max()), MIX)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
     letters = np.flatnonzero(~gap)
     first = np.cumsum(sizes) - sizes
     place = np.arange(len(letters)) - np.repeat(first, sizes)
-    hashes = mix(np.add.reduceat(code[data[letters]] * powers[place], first))
+    values = codes[(place % PLACES) << 8 | data[letters]]
+    far = np.flatnonzero(place >= PLACES)
+    values[far] = mix(values[far] + (place[far] // PLACES).astype(np.uint64) * MIX)
+    hashes = mix(np.add.reduceat(values, first))
     ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)

@@ -11,16 +11,17 @@ compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparktally.llm import repeats
-from sparktally.llm.common import text_slices
+from sparktally.llm.common import keyed_rows, text_slices
 from sparktally.llm.shingles import MIX, mix, windows, word_hashes
 
 WINDOW = 13
@@ -87,17 +88,20 @@ def without(text: bytes, gone: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
 
-def drop_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_words, n_removed, text.
+def drop_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_words, n_removed, text, and ``carried``, a struct of the columns in ``carry``.
 
     ``text`` is the original without the words that go and the white space between them; all else is unchanged.
 
     A word goes if it lies in a run of ``width`` words that also stands in a
     document with a smaller id.  Words are cut at ASCII white space and compared
-    unchanged.  Null texts have no words.  Rows with a null id are left out;
-    repeated rows with one id are one document and lose the same words.  Other columns are ignored.
+    unchanged.  Null texts have no words.  A null id counts as the largest.  Of rows
+    that share an id one is the earlier, the same in every run, and a repeated
+    row so loses what the first one keeps.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).filter("doc_id is not null")
+    own = F.col(id_col).cast("long").alias("own_id")
+    rows = keyed_rows(docs.select(own, F.col(text_col).cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried")), "own_id", "doc_id")
+    texts = rows.select("doc_id", "text")
     buckets = repeats.bucket_count(texts, BYTES_PER_WORD)
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +135,9 @@ def drop_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", t
                     rows.append((doc, len(words), int(gone.sum()), text.decode()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],
-                    names=["doc_id", "n_words", "n_removed", "text"])
+                    names=["doc_id", "n_words", "n_removed", "text"]).set_column(0, "doc_id", part["own_id"]).append_column("carried", part["carried"])
 
     found = repeats.settled(texts.mapInArrow(block, repeats.PACKED), buckets, earlier_only=True)
-    return repeats.with_runs(texts, found).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string").add(rows.schema["carried"])
+    cleaned = repeats.with_runs(rows, found).mapInArrow(cut, schema)
+    return cleaned.withColumn("carried", F.struct(*(F.col(f"carried.`{c}`") for c in carry))) if carry else cleaned.drop("carried")

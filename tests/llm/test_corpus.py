@@ -98,6 +98,32 @@ def test_repeated_passages(docs, texts):
     assert rows(substring_dedup.drop_repeats(docs), "doc_id", "n_words", "n_removed", "text") == want
 
 
+def patterned_words(n: int) -> tuple[str, str]:
+    """Two words of n letters that polynomial hashes modulo a power of two can't tell apart."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(n))
+    return one, one.translate({97: "b", 98: "a"})
+
+
+def test_patterned_words_are_told_apart(spark):
+    one, other = patterned_words(1024)
+    df = spark.createDataFrame([(1, one), (2, other), (3, f"{one} " * 13), (4, f"{other} " * 13)], "doc_id long, text string")
+    assert minhash_dedup.near_duplicates(df).filter("not kept").count() == 0
+    assert substring_dedup.drop_repeats(df).agg(F.sum("n_removed")).first()[0] == 0
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    data = [(1, f"{passage} " * 3), (1, "short"), (1, f"{passage} end"), (None, passage), (None, "other text"), (None, "other text"), (0, None)]
+    df = spark.createDataFrame(data, "doc_id long, text string")
+    found = substring_dedup.drop_repeats(df).collect()
+    assert sorted((r["doc_id"] is None, r["n_words"]) for r in found) == sorted((i is None, len((t or "").split())) for i, t in data)
+    assert sum(r["n_removed"] == 40 for r in found) + sum(r["n_removed"] == 120 for r in found) == 2  # all but the first holder of the passage
+    assert {r["text"] for r in found if r["n_words"] < 3} == {"short", "other text", ""}
+    cut = byte_dedup.drop_repeats(df).collect()
+    assert sorted((r["doc_id"] is None, r["n_bytes"]) for r in cut) == sorted((i is None, len(t or "")) for i, t in data)
+    assert {r["n_removed"] for r in cut if r["n_bytes"] > 200} == {len(t) for _, t in data if t and len(t) > 200} - {len(passage) + 4} | {len(passage) + 1}
+
+
 def test_cutting_a_passage_keeps_the_layout(spark):
     passage = " ".join(f"word{i}" for i in range(13))
     code = "def f():\n\treturn  1\n\n{}\n    indented   text\n"
@@ -159,6 +185,25 @@ def test_plan_reaches_the_optimum():
     assert sum(times for times, _ in plan) == 4
 
 
+def test_plans_are_optimal_and_never_worse_than_best_fit():
+    def fewest(items, capacity):
+        """Exact, over all subsets: the fewest sequences and the least used of the last one."""
+        best = [(0, capacity)] + [(99, 0)] * (2 ** len(items) - 1)
+        for chosen, (n, used) in enumerate(best):
+            for i, size in enumerate(items):
+                if not chosen >> i & 1:
+                    best[chosen | 1 << i] = min(best[chosen | 1 << i], (n, used + size) if used + size <= capacity else (n + 1, size))
+        return best[-1][0]
+
+    rng = random.Random(1)
+    cases = [([3, 5, 11, 13, 14, 21, 22, 26, 34, 49], 50)]
+    cases += [([rng.randint(1, c if rng.random() < 0.7 else c // 3) for _ in range(rng.randint(1, 8))], c) for c in rng.choices([9, 20, 50, 100], k=2000)]
+    for items, capacity in cases:
+        plan = packing.pack_lengths(dict(Counter(items)), capacity)
+        assert sorted(n for times, filling in plan for n in filling * times) == sorted(items) and max(sum(f) for _, f in plan) <= capacity
+        assert sum(times for times, _ in plan) == fewest(items, capacity)
+
+
 def test_plan_of_very_many_empty_texts():
     plan = packing.pack_lengths({1: 2000}, 1024)  # an empty text is one token long
     assert sum(times * len(filling) for times, filling in plan) == 2000
@@ -215,6 +260,16 @@ def test_pipeline_keeps_documents_without_language_labels(spark, scratch):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == {0, 1, 2}
 
 
+def test_pipeline_keeps_rows_that_share_an_id_or_have_none(spark, scratch):
+    """Made-up rows: every different text is packed once, whatever its id."""
+    texts = ["The first of these documents is about the weather.", "Something else was written in the second one.", "A third text that has an id of its own.",
+             "No id was given to this one.", "Nor was any given to that other one here.", "Der letzte Text ist auf Deutsch geschrieben."]
+    ids = [5, 5, 7, None, None, 9]
+    rows_in = [(i, t, "de" if "Der" in t else "en", "s", len(t)) for i, t in zip(ids, texts)] * 2
+    spark.createDataFrame(rows_in, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    assert Counter(r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()) == Counter(ids)
+
+
 def test_texts_that_fit_no_language(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language_id.fit(docs.filter("doc_id % 2 = 0"))
