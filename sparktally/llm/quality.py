@@ -126,5 +126,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = found.withColumn("word_distance", divergence(F.col("_held"), F.col("ref_words")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near = (F.coalesce("character_distance", F.lit(0.0)) <= FARTHEST_CHARACTERS) & (F.coalesce("word_distance", F.lit(0.0)) <= FARTHEST_WORDS)
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance",
-                        "word_distance", failed.alias("base_failed"), (~failed & near).alias("kept"))
+    found = found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance",
+                         "word_distance", failed.alias("base_failed"), (~failed & near).alias("kept"))
+    # A caller's filter on a column would be pushed below these expressions and repeat them many times over.
+    return stored(found, "document-quality")
