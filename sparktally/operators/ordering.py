@@ -33,10 +33,11 @@ def number_small(df: DataFrame, order: list[Column], pos_col: str = "pos") -> Da
 
 
 def number_rows(df: DataFrame, order: list[Column], partition_cols: list[str] | None = None,
-                pos_col: str = "pos") -> DataFrame:
+                pos_col: str = "pos", weight: str | None = None, before_col: str = "before") -> DataFrame:
     """Add the 1-based position of every row in ``order``, optionally restarting per group.
 
-    The sort is a distributed range sort; a hot group is cut into several
+    With ``weight`` also add ``before_col``, the sum of that column over all
+    earlier rows (of the group).  The sort is a distributed range sort; a hot group is cut into several
     range partitions like any other key range.  The sorted rows are
     checkpointed so that partition ids and row ids stay fixed while the
     per-partition offsets are computed and joined back.  Rows that compare
@@ -52,20 +53,27 @@ def number_rows(df: DataFrame, order: list[Column], partition_cols: list[str] |
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    heavy = F.sum(weight) if weight else F.lit(0)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), heavy.cast("bigint").alias("_w"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a proven bound, so broadcasting it is safe.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    offsets = sizes.select("_part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(start) for c, start in (("_n", "_start"), ("_w", "_base"))))
     numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
         pos_col,
         (F.col("_start") + F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1).cast("bigint"),
     )
+    firsts = [F.min(pos_col).alias("_group_start")]
+    if weight:
+        within = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+        numbered = numbered.withColumn(before_col, (F.col("_base") + F.coalesce(F.sum(weight).over(within), F.lit(0))).cast("bigint"))
+        firsts.append(F.min(before_col).alias("_group_base"))
     if partition_cols:
-        starts = numbered.groupBy(*partition_cols).agg(F.min(pos_col).alias("_group_start"))
-        numbered = numbered.join(starts, partition_cols).withColumn(
+        numbered = numbered.join(numbered.groupBy(*partition_cols).agg(*firsts), partition_cols).withColumn(
             pos_col, (F.col(pos_col) - F.col("_group_start") + 1).cast("bigint")
         )
-    return numbered.drop("_part", "_row", "_start", "_group_start")
+        if weight:
+            numbered = numbered.withColumn(before_col, F.col(before_col) - F.col("_group_base"))
+    return numbered.drop("_part", "_row", "_start", "_base", "_group_start", "_group_base")
 
 
 def value_frequencies(values: DataFrame, col: str = "value") -> DataFrame:

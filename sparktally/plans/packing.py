@@ -5,26 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.functions.text import decode_utf8
 from sparktally.operators.blocks import ceil_div
 from sparktally.operators.tokens import word_count
 from sparktally.session import new_work_dir
-from sparktally.sources import archives
+from sparktally.sources import archives, folders
 from sparktally.sources.lines import write_kv_text
 from sparktally.sources.tables import write_table
 
 
 def pack_job(spark: SparkSession, records: DataFrame, root: str, kind: str = archives.SEQUENCE,
-             target_part_bytes: int = archives.DEFAULT_PART_BYTES) -> DataFrame:
-    """Write one archive per directory under ``root`` and return the records read back.
+             target_part_bytes: int = archives.DEFAULT_PART_BYTES, mode: str = "overwrite") -> DataFrame:
+    """Write one archive per directory under ``root``, in place of an earlier one, and return the records read back.
 
     Returns ``(dir_path, file_name, content)`` for sequence archives and adds
     ``pos``, the record's 1-based position in its directory's key order, for
     indexed archives.
     """
-    version = archives.write_archives(records, root, kind, target_part_bytes)
+    version = archives.write_archives(records, root, kind, target_part_bytes, mode)
     return dump_job(spark, version, kind)
 
 
+def folder_pack_job(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Pack every file below ``folder``, hidden and empty ones included, into one sequence archive per folder under ``root``.
+
+    Returns the records read back, ``dir_path`` being the path below ``folder``.
+    """
+    files = write_table(folders.list_files(spark, folder), new_work_dir(spark, "folder-files"))
+    text = F.coalesce(decode_utf8("content"), F.lit(""))
+    records = folders.read_files(files, folder).select("dir_path", "file_name", text.alias("content"))
+    sizes = files.select("dir_path", "file_name", F.col("length").alias("size"))
+    return dump_job(spark, archives.write_archives(records, root, mode="overwrite", sizes=sizes))
+
+
+def balanced_pack_job(spark: SparkSession, records: DataFrame, root: str, target_bytes: int) -> DataFrame:
+    """Pack the records of all directories into archives of about equal size and return them read back, with ``archive_no``."""
+    return archives.read_balanced_archives(spark, archives.write_balanced_archives(records, root, target_bytes, "overwrite"))
+
+
 def dump_job(spark: SparkSession, path: str, kind: str = archives.SEQUENCE) -> DataFrame:
     """Every record of the archives at ``path``; indexed archives also give ``pos``."""
     return archives.read_archives(spark, path, positions=kind == archives.INDEXED)

@@ -346,6 +346,12 @@ def indexed_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.dump_job(spark, root, archives.INDEXED)
 
 
+def balanced_pack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The small files of all directories in archives of about 256 KiB; a second run replaces the first one's."""
+    records = write_table(_packing_records(spark, tables_dir), new_work_dir(spark, "small-file-records"))
+    return packing.balanced_pack_job(spark, records, new_work_dir(spark, "balanced-archives"), 262_144)
+
+
 def packed_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the small files, then count tokens with each whole file as one record."""
     return packing.packed_word_count_job(

@@ -15,9 +15,10 @@ its content is larger than ``target_part_bytes``.  Parts are consecutive
 ranges of file names (UTF-8 byte order, ascending within a part as well), so
 the parts of a directory read one after another are in one key order.
 
-Writing an archive never deletes an older one: each write adds a new version
-folder, and readers of the root use the newest version whose manifest is
-complete.  Removing superseded versions is left to the owner of the storage.
+Each write adds a new version folder, and readers of the root use the newest
+version whose manifest is complete.  In mode ``overwrite`` a complete version
+replaces those that the same process wrote before; removing versions of other
+runs is left to the owner of the storage.
 
 Archives that other programs wrote need no manifest: :func:`import_archives`
 finds sequence files and map files anywhere below a folder.
@@ -64,20 +65,21 @@ _STORED_SCHEMA = T.StructType([
 ])
 
 
-def _plan_parts(records: DataFrame, target_part_bytes: int) -> tuple[DataFrame, DataFrame]:
+# Versions that this process has written, by archive root: the only ones it may remove again.
+_written: dict[str, list[str]] = {}
+
+
+def _plan_parts(sizes: DataFrame, target_part_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The part of every file ``(dir_path, file_name, part)``, and one row per part.
 
-    Works on names and sizes only.  A directory gets as many parts as its
-    bytes need, each with the same number of consecutive names.
+    Works on ``(dir_path, file_name, size)`` only.  A part takes the names of a
+    directory, in order, until their bytes reach the target, so it exceeds the
+    target by less than its last file.
     """
-    spark = records.sparkSession
-    files = records.groupBy("dir_path", "file_name").agg(F.max(F.octet_length("content")).alias("size"))
-    ordered = number_rows(files, [F.col("file_name").asc()], partition_cols=["dir_path"])
-    n_parts = F.greatest(F.lit(1), F.ceil(F.sum("size") / F.lit(target_part_bytes)))
-    per_part = ordered.groupBy("dir_path").agg(F.ceil(F.count(F.lit(1)) / n_parts).alias("per_part"))
-    placed = ordered.join(per_part, "dir_path").withColumn(
-        "range", F.floor((F.col("pos") - 1) / F.col("per_part")).cast("bigint")
-    )
+    spark = sizes.sparkSession
+    files = sizes.groupBy("dir_path", "file_name").agg(F.max("size").alias("size"))
+    ordered = number_rows(files, [F.col("file_name").asc()], partition_cols=["dir_path"], weight="size")
+    placed = ordered.withColumn("range", F.floor(F.col("before") / F.lit(target_part_bytes)).cast("bigint"))
     ranges = placed.groupBy("dir_path", "range").agg(
         F.min("pos").alias("first_pos"), F.min("file_name").alias("first_name"), F.max("file_name").alias("last_name")
     )
@@ -89,47 +91,100 @@ def _plan_parts(records: DataFrame, target_part_bytes: int) -> tuple[DataFrame,
     return write_table(part_of.select("dir_path", "file_name", "part"), new_work_dir(spark, "archive-files")), parts
 
 
-def write_archives(records: DataFrame, root: str, kind: str = SEQUENCE,
-                   target_part_bytes: int = DEFAULT_PART_BYTES) -> str:
+def _new_version(root: str) -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _finish_version(spark: SparkSession, root: str, version: str, mode: str) -> None:
+    """Note a complete version; in mode ``overwrite`` remove the older ones that this process wrote at ``root``."""
+    own = _written.setdefault(root.rstrip("/"), [])
+    if mode == "overwrite":
+        for old in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        own.clear()
+    own.append(version)
+
+
+def _save(laid_out: DataFrame, n_parts: int, path: str, kind: str) -> None:
+    """Write ``(part, key, value)`` rows as ``n_parts`` archive parts, each in key order and with every key once."""
+
+    # Functions shipped to Python workers are defined here, not at module
+    # level, so they travel by value and workers need not import this package.
+    def once_per_key(rows):
+        last = None
+        for key, value in rows:
+            if key != last:
+                yield key, value
+                last = key
+
+    rows = laid_out.repartitionById(n_parts, "part").sortWithinPartitions("key").select("key", "value")
+    rows.rdd.mapPartitions(once_per_key).saveAsNewAPIHadoopFile(path, _OUTPUT_FORMATS[kind], keyClass=_TEXT, valueClass=_TEXT)
+
+
+def write_archives(records: DataFrame, root: str, kind: str = SEQUENCE, target_part_bytes: int = DEFAULT_PART_BYTES,
+                   mode: str = "append", sizes: DataFrame | None = None) -> str:
     """Pack ``(dir_path, file_name, content)`` records into one archive per directory.
 
     Records repeated with the same directory and name are stored once.
-    Returns the new version folder.
+    ``sizes`` (dir_path, file_name, size) spares a reading of the contents to
+    plan the parts.  In mode ``overwrite`` the versions that this process wrote
+    at ``root`` before are removed once the new one is complete; those of other
+    runs stay for their owner to remove.  Returns the new version folder.
     """
     if kind not in _OUTPUT_FORMATS:
         raise ValueError(f"unknown archive kind: {kind}")
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-    files, parts = _plan_parts(records, target_part_bytes)
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown mode: {mode}")
+    version = _new_version(root)
+    if sizes is None:
+        sizes = records.select("dir_path", "file_name", F.octet_length("content").alias("size"))
+    files, parts = _plan_parts(sizes, target_part_bytes)
     total_parts = parts.count()
-
-    # Functions shipped to Python workers are defined here, not at module
-    # level, so they travel by value and workers need not import this package.
-    def once_per_name(rows):
-        last = None
-        for name, content in rows:
-            if name != last:
-                yield name, content
-                last = name
-
     if total_parts > 0:
-        laid_out = (
-            records.select("dir_path", "file_name", "content")
-            .join(files, ["dir_path", "file_name"])
-            .repartitionById(total_parts, "part")
-            .sortWithinPartitions("file_name")
-        )
-        laid_out.select("file_name", "content").rdd.mapPartitions(once_per_name).saveAsNewAPIHadoopFile(
-            version, _OUTPUT_FORMATS[kind], keyClass=_TEXT, valueClass=_TEXT)
+        laid_out = records.join(files, ["dir_path", "file_name"])
+        _save(laid_out.select("part", F.col("file_name").alias("key"), F.col("content").alias("value")), total_parts, version, kind)
 
     manifest = parts.select(
         "dir_path", "part", "first_pos", "first_name", "last_name", F.lit(kind).alias("kind"),
         F.concat(F.lit(version + "/part-r-"), F.lpad(F.col("part").cast("string"), 5, "0")).alias("path"),
     )
     manifest.write.parquet(f"{version}/{MANIFEST}")
+    _finish_version(records.sparkSession, root, version, mode)
     return version
 
 
+def write_balanced_archives(records: DataFrame, root: str, target_bytes: int, mode: str = "append") -> str:
+    """Pack the records of all directories together into sequence archives of about ``target_bytes`` of content.
+
+    A record's key is its directory, a slash and its name.  An archive takes
+    records in key order until the target is reached, so it exceeds the target
+    by less than its last record, and only the last archive can be much smaller.
+    Repeated records are stored once.  Returns the new version folder, which holds one file per archive.
+    """
+    spark, version = records.sparkSession, _new_version(root)
+    sizes = records.groupBy("dir_path", "file_name").agg(F.max(F.octet_length("content")).alias("size"))
+    placed = number_rows(sizes, [F.col("dir_path").asc(), F.col("file_name").asc()], weight="size")
+    number = F.floor(F.col("before") / F.lit(target_bytes)).cast("int")
+    placed = write_table(placed.select("dir_path", "file_name", number.alias("part")), new_work_dir(spark, "archive-files"))
+    last = placed.agg(F.max("part")).first()[0]
+    if last is not None:
+        key = F.concat_ws("/", "dir_path", "file_name")
+        laid_out = records.join(placed, ["dir_path", "file_name"]).select("part", key.alias("key"), F.col("content").alias("value"))
+        _save(laid_out, last + 1, version, SEQUENCE)
+    _finish_version(spark, root, version, mode)
+    return version
+
+
+def read_balanced_archives(spark: SparkSession, version: str) -> DataFrame:
+    """Every record of balanced archives: ``(archive_no, dir_path, file_name, content)``."""
+    stored = _stored_records(spark, version, whole_files=False, recursive=False)
+    return stored.select(
+        F.regexp_extract("_file", r"part-r-([0-9]+)$", 1).cast("bigint").alias("archive_no"),
+        F.regexp_replace("file_name", r"/[^/]*$", "").alias("dir_path"), F.substring_index("file_name", "/", -1).alias("file_name"), "content")
+
+
 def _stored_records(spark: SparkSession, paths: str, whole_files: bool, recursive: bool) -> DataFrame:
     """``(file_name, content, _row, _file)`` of the sequence and map files at comma-separated ``paths``.
 

@@ -266,3 +266,47 @@ def test_dedupe_rerun_adds_only_new_ids(spark, scratch):
     dedupe_lines_job(spark, rows(1, 1, 2), scratch + "/out")
     again = dedupe_lines_job(spark, rows(2, 3), scratch + "/out")
     assert sorted(r["line_id"] for r in again.collect()) == [1, 2, 3]
+
+
+def test_real_folders_are_packed_with_hidden_and_empty_files(spark, scratch):
+    """Made-up files with odd names, nested folders and bytes that are no UTF-8."""
+    files = {"/": {"a.txt": b"one\r\n", ".hidden": b"h"}, "/x": {"_SUCCESS": b"", "50% of it+1.txt": b"\xff\xfeok", "ünï cöde": "﻿é".encode()},
+             "/x/.y": {"10": b"ten", "2": b"two" * 1000}}
+    for folder, held in files.items():
+        os.makedirs(f"{scratch}/in{folder}", exist_ok=True)
+        for name, content in held.items():
+            with open(f"{scratch}/in{folder}/{name}", "wb") as out:
+                out.write(content)
+    want = sorted((d, n, c.decode("utf-8", "replace")) for d, held in files.items() for n, c in held.items())
+    for _ in range(2):  # the second run replaces what the first one wrote
+        found = packing.folder_pack_job(spark, f"{scratch}/in", f"{scratch}/out")
+        assert sorted(map(tuple, found.collect())) == want
+        assert len(os.listdir(f"{scratch}/out")) == 1
+
+
+def test_archives_of_other_runs_are_never_removed(spark, scratch):
+    records = spark.createDataFrame([("/d", "a", "1")], "dir_path string, file_name string, content string")
+    os.makedirs(f"{scratch}/v-20200101T000000000000-other")
+    for _ in range(2):
+        archives.write_archives(records, scratch, mode="overwrite")
+    assert len(os.listdir(scratch)) == 2 and os.path.isdir(f"{scratch}/v-20200101T000000000000-other")
+
+
+def test_parts_hold_about_equal_bytes(spark, scratch):
+    """Sizes made up for the test: many small files first, large ones last."""
+    sizes = [1] * 200 + [90] * 20 + [0, 350, 5]
+    data = [("/d" if i % 3 else "/e", f"{i:03}", "x" * n) for i, n in enumerate(sizes)]
+    records = spark.createDataFrame(data, "dir_path string, file_name string, content string").repartition(5)
+    found = packing.balanced_pack_job(spark, records, f"{scratch}/all", 100).collect()
+    assert sorted(tuple(r)[1:] for r in found) == sorted(data)
+    held = {}
+    for r in found:
+        held.setdefault(r["archive_no"], []).append(len(r["content"]))
+    assert len(held) <= sum(sizes) / 100 + 1 and all(sum(h) <= 100 + max(h) for h in held.values())
+    version = archives.write_archives(records, f"{scratch}/each", archives.INDEXED, target_part_bytes=100)
+    read = archives.read_archives(spark, version, positions=True).collect()
+    assert sorted((r["dir_path"], r["file_name"]) for r in read) == sorted(d[:2] for d in data)
+    ranges = spark.read.parquet(f"{version}/{archives.MANIFEST}").collect()
+    for part in ranges:
+        inside = [len(c) for d, n, c in data if d == part["dir_path"] and part["first_name"] <= n <= part["last_name"]]
+        assert sum(inside) <= 100 + max(inside)
