@@ -42,6 +42,17 @@ def key_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return keyed_lines(lines, line_col).groupBy("key").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def key_sessions(keyed: DataFrame, time_col: str, pause: str = "30 minutes") -> DataFrame:
+    """Rows of each key grouped into sessions: ``(key, first_at, last_at, cnt)``.
+
+    A row at most ``pause`` after the one before it belongs to the same session, whatever order rows arrive in.
+    Sessions are merged within each task before the shuffle, so a hot key reaches its reducer as few rows.
+    """
+    window = F.session_window(time_col, pause)  # a row at the very end of a pause still joins
+    sessions = keyed.groupBy("key", window).agg(F.min(time_col).alias("first_at"), F.max(time_col).alias("last_at"), F.count(F.lit(1)).alias("cnt"))
+    return sessions.select("key", "first_at", "last_at", "cnt")
+
+
 def salt_hot_keys(df: DataFrame, key: str = "key", hot_keys: list[str] = ("5",), buckets: int = 10,
                   salt_by: str | Column | None = None, seed: int | None = None) -> DataFrame:
     """Add ``salt INT``: a bucket in ``0 .. buckets-1`` for rows of a hot key, NULL otherwise.

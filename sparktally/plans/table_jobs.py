@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.operators import blocks, keys, lateness, numbers, ordering, partials, sketches, tokens
+from sparktally.functions.tokens import split_tokens
+from sparktally.operators import blocks, keys, lateness, numbers, ordering, partials, search, sketches, tokens
 from sparktally.plans import incremental, jobs, packing
 from sparktally.session import new_work_dir
 from sparktally.sources import archives, small_files
@@ -29,6 +30,10 @@ def _corpus(spark, tables_dir, columns=("line",)):
     return read_table(spark, tables_dir, "corpus_lines", list(columns))
 
 
+def _utc_day(time_col):
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time_col).cast("timestamp")) / 86400).cast("int"))
+
+
 # ---------------------------------------------------------------- token counts
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,8 +76,7 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per day of arrival in UTC, the increments that the stored count table merges."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("read_at").cast("timestamp")) / 86400).cast("int"))
-    lines = _corpus(spark, tables_dir, ("read_at", "line")).select(day.alias("day"), "line")
+    lines = _corpus(spark, tables_dir, ("read_at", "line")).select(_utc_day("read_at").alias("day"), "line")
     return tokens.word_count(lines, by=["day"]).select("day", "word", "cnt")
 
 
@@ -438,3 +442,32 @@ def storage_usage_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes below every directory of the listing, at every depth."""
     listing = read_table(spark, tables_dir, "fs_listing", ["entry_id", "path", "is_dir", "length", "replication"])
     return blocks.usage_tree(blocks.listed_files(listing))
+
+
+def phrase_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that holds the whole token list of some line of two to four tokens, with the places where it begins."""
+    lines = drop_redelivered(_corpus(spark, tables_dir, ("line_id", "file_path", "line_no", "line")), "line_id")
+    return search.phrase_places(lines, search.short_lines(lines), keep=["line_id", "file_path", "line_no"])
+
+
+def key_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each first token in sessions parted by pauses of more than 30 minutes between their times of writing."""
+    return keys.key_sessions(keys.keyed_lines(_corpus(spark, tables_dir, ("line", "written_at")), keep=["written_at"]), "written_at")
+
+
+def number_quantile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of the numbers per file, per day and overall, all from one stored summary per file and day."""
+    dated = _numbers(spark, tables_dir, ("file_path", "written_at", "line")).withColumn("day", _utc_day("written_at"))
+    values = numbers.parse_numbers(dated, keep=["file_path", "day"])
+    stored = write_table(sketches.value_summaries(values, ["file_path", "day"]), new_work_dir(spark, "number-summaries"))
+    found = [sketches.quantiles(stored, by, [5, 25, 50, 75, 95]) for by in (["file_path"], ["day"], [])]
+    every = found[0].unionByName(found[1], allowMissingColumns=True).unionByName(found[2], allowMissingColumns=True)
+    return every.select("file_path", "day", "percent", "n", "value")
+
+
+def shared_words_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tokens that any two days of arrival have in common, from one stored summary per day."""
+    lines = _corpus(spark, tables_dir, ("read_at", "line")).withColumn("day", _utc_day("read_at"))
+    words = lines.select("day", F.explode(split_tokens("line")).alias("word"))
+    stored = write_table(sketches.token_summaries(words, "day"), new_work_dir(spark, "token-summaries"))
+    return sketches.shared_tokens(stored, "day")
