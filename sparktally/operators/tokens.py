@@ -87,3 +87,15 @@ def line_index(lines: DataFrame) -> DataFrame:
     """The lines of each file that hold a token: ``(word, file_path, line_nos)``, ascending and each once."""
     words = lines.where(F.col("line").isNotNull()).select("file_path", "line_no", F.explode(split_tokens("line")).alias("word"))
     return words.groupBy("word", "file_path").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+
+
+def word_weights(counts: DataFrame, by: str) -> DataFrame:
+    """How characteristic every word is of its document: ``(by, word, cnt, n_files, weight)``.
+
+    ``counts`` holds ``(by, word, cnt)`` once per document and word; it is read three times, so pass a stored table.
+    ``weight`` is ``cnt * ln(F / n_files)`` for a word that stands in ``n_files`` of the ``F`` documents with a token.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    total = F.broadcast(counts.agg(F.count_distinct(by).alias("_total")))  # one row
+    weight = F.col("cnt") * F.log(F.col("_total") / F.col("n_files"))
+    return counts.join(spread, "word").join(total).select(by, "word", "cnt", "n_files", weight.alias("weight"))

@@ -9,8 +9,9 @@ from sparktally.functions.text import decode_utf8
 from sparktally.operators.blocks import ceil_div
 from sparktally.operators.tokens import word_count
 from sparktally.session import new_work_dir
-from sparktally.sources import archives, folders
+from sparktally.sources import archives, folders, offsets
 from sparktally.sources.lines import write_kv_text
+from sparktally.sources.small_files import is_visible_name
 from sparktally.sources.tables import write_table
 
 
@@ -118,3 +119,33 @@ def archive_block_report(spark: SparkSession, records: DataFrame, version: str,
 def import_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Import the archives that other programs wrote below ``root`` into one table at ``out``."""
     return write_table(archives.import_archives(spark, root), out)
+
+
+def restore_job(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Unpack the archives at ``path`` into real files below ``folder``; returns ``(dir_path, file_name, length)`` of each."""
+    return folders.write_files(archives.read_archives(spark, path), folder)
+
+
+def restored_files(spark: SparkSession, originals: DataFrame, folder: str) -> DataFrame:
+    """Which originals ``(dir_path, file_name, content as bytes)`` came back byte for byte in ``folder``.
+
+    Returns ``(dir_path, file_name, original_bytes, restored_bytes, state)``, one row per original path.  ``state`` is
+    ``same``, ``changed`` or ``missing``.  The files are read again; only their sizes and digests are shuffled.
+    """
+    files = write_table(folders.list_files(spark, folder), new_work_dir(spark, "restored-files"))
+
+    def digests(contents: DataFrame, size: str, digest: str) -> DataFrame:
+        held = F.coalesce(F.col("content"), F.lit(b""))
+        return contents.select("dir_path", "file_name", F.octet_length(held).cast("bigint").alias(size), F.sha2(held, 256).alias(digest))
+
+    wanted = digests(originals, "original_bytes", "_wanted").dropDuplicates(["dir_path", "file_name"])
+    found = digests(folders.read_files(files, folder), "restored_bytes", "_found")
+    state = F.when(F.col("_found").isNull(), "missing").when(F.col("_found") == F.col("_wanted"), "same").otherwise("changed")
+    return wanted.join(found, ["dir_path", "file_name"], "left").select(
+        "dir_path", "file_name", "original_bytes", "restored_bytes", state.alias("state"))
+
+
+def line_offset_index_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the index of all lines below ``folder`` by byte offset as a table at ``out``; hidden and marker names are skipped."""
+    files = write_table(folders.list_files(spark, folder).where(is_visible_name("file_name")), new_work_dir(spark, "folder-files"))
+    return write_table(offsets.line_offsets(files, folder).withColumn("line_no", F.col("line_no").cast("int")), out)

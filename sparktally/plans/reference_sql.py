@@ -18,6 +18,7 @@ JOB_SQL = {
     "line_tokens": "line_tokens",
     "top_words": "top_words",
     "word_count_by_file": "word_count_by_file",
+    "word_weight_job": "word_weights",
     "kv_text_round_trip": "kv_round_trip",
     "first_tokens": "first_tokens",
     "validate_key_lines": "key_line_problems",

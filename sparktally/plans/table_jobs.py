@@ -74,6 +74,12 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.word_count(_corpus(spark, tables_dir, ("file_path", "line")), by=["file_path"])
 
 
+def word_weight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How characteristic every token is of each file that holds it, for ranking the files that a search finds."""
+    counts = write_table(word_count_by_file(spark, tables_dir), new_work_dir(spark, "file-words"))
+    return tokens.word_weights(counts, "file_path")
+
+
 def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per day of arrival in UTC, the increments that the stored count table merges."""
     lines = _corpus(spark, tables_dir, ("read_at", "line")).select(_utc_day("read_at").alias("day"), "line")
@@ -356,6 +362,15 @@ def balanced_pack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.balanced_pack_job(spark, records, new_work_dir(spark, "balanced-archives"), 262_144)
 
 
+def archive_restore_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the small files, unpack the archives into real files and compare these with the originals."""
+    packed, restored = new_work_dir(spark, "sequence-archives"), new_work_dir(spark, "restored").removeprefix("file:")
+    archives.write_archives(_packing_records(spark, tables_dir), packed, archives.SEQUENCE)
+    packing.restore_job(spark, packed, restored)
+    listing = read_table(spark, tables_dir, "small_files", ["dir_path", "file_name", "is_dir", "content"])
+    return packing.restored_files(spark, listing.where(~F.col("is_dir")), restored)
+
+
 def packed_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the small files, then count tokens with each whole file as one record."""
     return packing.packed_word_count_job(

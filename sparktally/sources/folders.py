@@ -22,6 +22,14 @@ BATCH_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 128 * 1024 * 1024
 
 
+def file_system(root: str) -> tuple:
+    """The pyarrow file system of ``root``, and ``root``'s path in it without a slash at its end."""
+    from pyarrow import fs
+
+    system, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+    return system, base.rstrip("/")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``(dir_path, file_name, length)`` of every file at any depth below ``root``.
 
@@ -32,10 +40,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        system, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+        system, base = file_system(root)
         for batch in batches:
             for folder in batch["dir_path"].to_pylist():
-                found = system.get_file_info(fs.FileSelector(base.rstrip("/") + folder))
+                found = system.get_file_info(fs.FileSelector(base + folder))
                 kinds = [f.type == fs.FileType.Directory for f in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([folder] * len(found), pa.string()), pa.array([f.base_name for f in found], pa.string()),
@@ -61,9 +69,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     """``(dir_path, file_name, content)`` with the bytes of every listed file, as :func:`list_files` gives them."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        system, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+        system, base = file_system(root)
 
         def packed(rows: list) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.binary()))],
@@ -72,7 +78,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             for folder, name in zip(batch["dir_path"].to_pylist(), batch["file_name"].to_pylist()):
-                with system.open_input_stream(f"{base.rstrip('/')}{folder.rstrip('/')}/{name}", compression=None) as stream:
+                with system.open_input_stream(f"{base}{folder.rstrip('/')}/{name}", compression=None) as stream:
                     rows.append((folder, name, stream.read()))
                 size += len(rows[-1][2])
                 if size >= BATCH_BYTES:
@@ -84,3 +90,30 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     total = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // TASK_BYTES + 1)
     return files.repartition(tasks, "dir_path", "file_name").mapInArrow(contents, "dir_path string, file_name string, content binary")
+
+
+def write_files(records: DataFrame, root: str) -> DataFrame:
+    """Write every record ``(dir_path, file_name, content)`` as a real file below ``root``; text becomes UTF-8.
+
+    Returns ``(dir_path, file_name, length)``, one row per file, after all are written.  A task that runs again writes
+    the same bytes again.  Names that lead out of their folder fail the job before that file is written.
+    """
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system(root)
+        made = None
+        for batch in batches:
+            for folder, name, content in zip(*(batch[c].to_pylist() for c in ("dir_path", "file_name", "content"))):
+                if "/" in name or name in ("", ".", "..") or ".." in folder.split("/"):
+                    raise ValueError(f"no plain file name: {folder}/{name}")
+                target = f"{base}/{folder.strip('/')}".rstrip("/")
+                if target != made:
+                    system.create_dir(target, recursive=True)
+                    made = target
+                with system.open_output_stream(f"{target}/{name}", compression=None) as out:
+                    out.write(content)
+            yield pa.RecordBatch.from_arrays([batch["dir_path"], batch["file_name"], pa.array([len(c) for c in batch["content"].to_pylist()], pa.int64())],
+                                             names=["dir_path", "file_name", "length"])
+
+    files = records.select("dir_path", "file_name", F.coalesce(F.col("content").cast("binary"), F.lit(b"")).alias("content"))
+    return write_table(files.mapInArrow(written, "dir_path string, file_name string, length long"), new_work_dir(records.sparkSession, "written-files"))
