@@ -11,6 +11,12 @@ their first two words.  There every prefix of two words or more is complete, so
 a window is cut back to its longest prefix that is frequent enough before it
 enters the ROLLUP: what is cut off could not have become a phrase, nor a part of
 one.
+
+Windows of a pair that is much more common than others are spread over buckets
+by their third word, so that no task gets all of them.  There only prefixes of
+three words or more are complete, and windows are cut back no further than to
+the pair.  Which pairs are spread is estimated; it decides where the
+work is done and never what is counted.
 """
 
 from __future__ import annotations
@@ -30,6 +36,9 @@ from sparktally.llm.shingles import MIX, mix
 
 LONGEST = 5
 BYTES_PER_WINDOW = 48  # text per window of a bucket's share: buckets of about two million windows
+SPREAD_SHARE = 1 / 8  # of a bucket's windows: a pair with more is spread
+LEAST_SHARE = 1e-5  # of all windows: at most 100,000 pairs are spread, 800 kB for every task
+ESTIMATE_FROM = 1 / 16  # of the rows
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 WIDE = "decimal(38,0)"
 _END = b"."  # stands for every character that ends a piece; no word holds it
@@ -68,8 +77,8 @@ def combined(columns: list[np.ndarray], counts: np.ndarray, n_codes: int) -> tup
     return [c[order[heads]] for c in columns], np.add.reduceat(counts[order], heads)
 
 
-def frequent_prefixes(columns: list[np.ndarray], counts: np.ndarray, least: int) -> list[np.ndarray]:
-    """Cut sorted windows back to the longest prefix counted ``least`` times, or to their first word."""
+def frequent_prefixes(columns: list[np.ndarray], counts: np.ndarray, least: int, always: int = 1) -> list[np.ndarray]:
+    """Cut sorted windows back to the longest prefix counted ``least`` times, but to no fewer than ``always`` words."""
     new = np.zeros(len(counts), bool)
     new[:1] = True
     new[1:] = columns[0][1:] != columns[0][:-1]
@@ -78,29 +87,62 @@ def frequent_prefixes(columns: list[np.ndarray], counts: np.ndarray, least: int)
         new[1:] |= column[1:] != column[:-1]
         heads = np.flatnonzero(new)
         totals = np.repeat(np.add.reduceat(counts, heads), np.diff(np.append(heads, len(counts))))
-        out.append(np.where(totals >= least, column, 0))
+        out.append(column if len(out) < always else np.where(totals >= least, column, 0))
     return out
 
 
+def piece_words(texts: list[str | None]) -> pa.DictionaryArray:
+    """The lower-cased words of all texts, and the word ``.`` (code 0) wherever a piece ends."""
+    joined = (_END + b"\n".join((t or "").encode() for t in texts)).translate(_FORM)
+    return pa.array(joined.replace(_END, b" . ").split(), pa.binary()).dictionary_encode()
+
+
+def word_prints(names: list[bytes]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in names), np.uint64, len(names))
+
+
+def common_pairs(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Prints, sorted, of the pairs of words that open an outstanding share of all windows, estimated from some of the rows."""
+    share = max(SPREAD_SHARE / buckets, LEAST_SHARE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            words = piece_words(batch["text"].to_pylist())
+            codes, prints = words.indices.to_numpy(), word_prints(words.dictionary.to_pylist())
+            first, second = lead_columns(codes)[:2]
+            pairs, counts = np.unique(mix(prints[first] * MIX + prints[second]), return_counts=True)
+            some = counts > len(first) * share / 16  # a pair that common reaches this in most slices
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[pairs[some].view(np.int64), 0]), pa.array(np.r_[counts[some], len(first)]),
+                                              pa.array(np.arange(some.sum() + 1) == some.sum())], names=["pair", "n", "total"])
+
+    found = stored(docs.sample(ESTIMATE_FROM, seed=1).mapInArrow(count, "pair long, n long, total boolean").groupBy("total", "pair").agg(F.sum("n").alias("n")), "pair-counts")
+    total = found.filter("total").agg(F.sum("n")).first()[0] or 0
+    common = found.filter(~F.col("total") & (F.col("n") > F.lit(total * share))).select("pair").collect()
+    return np.sort(np.array([r[0] for r in common], np.int64).view(np.uint64))
+
+
 def window_counts(docs: DataFrame, least: int) -> DataFrame:
     """Counts of padded windows (lang, w1 ... w5, n), cut back to what can still reach ``least``."""
     buckets = repeats.bucket_count(docs, BYTES_PER_WINDOW)
+    common = common_pairs(docs, buckets) if buckets > 1 else np.empty(0, np.uint64)
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in text_slices(batches, "text"):
-            by_lang: dict[str, list[bytes]] = {}
+            by_lang: dict[str, list[str | None]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                by_lang.setdefault(lang, []).append((text or "").encode())
+                by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
-                words = (_END + b"\n".join(texts).translate(_FORM)).replace(_END, b" . ").split()
-                encoded = pa.array(words, pa.binary()).dictionary_encode()
+                encoded = piece_words(texts)
                 names = encoded.dictionary.to_pylist()
                 columns = lead_columns(encoded.indices.to_numpy())
                 columns, counts = combined(columns, np.ones(len(columns[0]), np.int64), len(names))
-                prints = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in names), np.uint64, len(names))
-                bucket = mix(prints[columns[0]] * MIX + prints[columns[1]]) % np.uint64(buckets)
-                order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
+                prints = word_prints(names)
+                pair = mix(prints[columns[0]] * MIX + prints[columns[1]])
+                bucket = pair % np.uint64(buckets)
+                spread = np.flatnonzero(np.isin(pair, common))  # these go to buckets of their own, numbered from ``buckets`` on
+                bucket[spread] = mix(pair[spread] * MIX + prints[columns[2][spread]]) % np.uint64(buckets) + np.uint64(buckets)
+                order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 15 else bucket, kind="stable")
                 bucket, table = bucket[order], np.stack([*columns, counts])[:, order].astype(np.int32)
                 cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else bucket
                 rows = []
@@ -127,7 +169,8 @@ def window_counts(docs: DataFrame, least: int) -> DataFrame:
             columns = [np.concatenate([own[t[i]] for own, t in zip(codes, tables, strict=True)]) for i in range(LONGEST)]
             counts = np.concatenate([t[LONGEST] for t in tables]).astype(np.int64)
             columns, counts = combined(columns, counts, len(encoded.dictionary))
-            columns, counts = combined(frequent_prefixes(columns, counts, least), counts, len(encoded.dictionary))
+            always = 2 if group["bucket"][0].as_py() >= buckets else 1
+            columns, counts = combined(frequent_prefixes(columns, counts, least, always), counts, len(encoded.dictionary))
             text = encoded.dictionary.cast(pa.string())
             lang = group["lang"][0].as_py()
             for start in range(0, len(counts), 1 << 16):

@@ -8,7 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from sparktally.llm import collocations, manifest, quality
+from sparktally.llm import collocations, manifest, quality, repeats
 
 SCHEMA = "doc_id long, source string, lang string, n_chars int, text string, leaf string, tree string, words string, phrase string"
 
@@ -92,8 +92,11 @@ def test_quality_keeps_clean_documents_and_drops_other_writing(spark, data_root)
     assert good.count() > 100 and good.filter("kept").count() >= 0.99 * good.count()
 
 
-@pytest.mark.parametrize("least,top", [(2, 10_000), (20, 7)])
-def test_collocations(spark, rows, least, top):
+@pytest.mark.parametrize("least,top,spread", [(2, 10_000, False), (20, 7, False), (2, 10_000, True), (20, 7, True)])
+def test_collocations(spark, rows, least, top, spread, monkeypatch):
+    if spread:  # many buckets, and every pair found in some of the rows is spread by its third word
+        monkeypatch.setattr(repeats, "WINDOWS_PER_BUCKET", 64)
+        monkeypatch.setattr(collocations, "SPREAD_SHARE", 0)
     counts, total = defaultdict(Counter), Counter()
     for *_, lang, _, text in rows:
         for piece in re.split("[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
