@@ -181,7 +181,7 @@ def window_counts(docs: DataFrame, least: int) -> DataFrame:
                      pa.array(counts[start:start + n])], names=["lang", *WORDS, "n"])
 
     blocks = docs.mapInArrow(block, "bucket long, lang string, names binary, windows binary")
-    spread = blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket", "lang")
+    spread = blocks.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "lang")  # one bucket of each kind a task
     return spread.mapInArrow(settle, ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"]))
 
 
