@@ -2,22 +2,31 @@
 
 Layout of a store folder::
 
-    <store>/deltas/b-<seq>-<id>/     Parquet (key, cnt): one applied batch's counts
-    <store>/snapshots/s-<seq>-<id>/  Parquet (key, cnt): the whole table as of batch <seq>
-    <store>/_log/                    Parquet: seq, batch_id, kind, path
+    <store>/deltas/b-<seq>-<id>/               Parquet (key, cnt): one applied batch's counts
+    <store>/snapshots/s-<seq>-<id>-<buckets>/  Parquet (key, cnt), bucketed by key: the whole table as of <seq>
+    <store>/merged/                            Parquet (batch_id, path): batches each snapshot took in
+    <store>/_log/                              Parquet: seq, batch_id, kind, path
 
 A single batch (:meth:`CountStore.apply`) is written as its own per-key counts
 and then recorded in the log, so its cost grows with the batch, not with the
 stored table.  The current table is the newest snapshot plus the deltas logged
 after it, summed per key; folding the deltas into a new snapshot bounds what a
-reader has to merge.  A backlog (:meth:`CountStore.apply_pending`) is merged a
-few batches at a time, each time into a new snapshot.
+reader has to merge.
+
+A backlog (:meth:`CountStore.apply_pending`) is merged in a bounded number of
+steps, however many batches it holds, each into a new snapshot.  Snapshots are
+bucketed by key, so a merge shuffles only the new counts: every task adds those
+of one bucket to what is stored there and writes that bucket again.
 
 A batch already in the log is skipped, so replaying it changes nothing, and
 a job stopped midway resumes at its first unapplied batch.  Files written by
 a run that stopped before logging them are never read, and a later run
 writes to fresh folders.  Nothing is deleted; pruning folders no longer
 named by the log is left to the owner of the storage.
+
+Spark knows bucketed files only as tables, so a snapshot is registered in the
+session's current database while it is written or opened.  The entry is dropped
+at once; that leaves the files alone.
 """
 
 from __future__ import annotations
@@ -32,6 +41,7 @@ from pyspark.sql import types as T
 from sparktally.sources.tables import read_if_present
 
 LOG = "_log"
+MERGED = "merged"
 DELTA = "delta"
 SNAPSHOT = "snapshot"
 LOG_SCHEMA = T.StructType([
@@ -41,18 +51,25 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
 ])
 
-# Batches merged between two snapshots.
+# Batches merged between two snapshots, and how many merges a backlog may take.
 DEFAULT_COMPACT_EVERY = 16
+MOST_MERGES = 4
 
 
 class CountStore:
-    """A store folder.  Only the log's entries since the newest snapshot are held in memory."""
+    """A store folder.  Only the log's entries since the newest snapshot are held in memory.
+
+    ``buckets`` is the number of files of the next snapshot, by default the
+    session's shuffle width.  A snapshot with another number is shuffled once.
+    """
 
-    def __init__(self, spark: SparkSession, store: str, key: str = "key", cnt: str = "cnt"):
+    def __init__(self, spark: SparkSession, store: str, key: str = "key", cnt: str = "cnt",
+                 buckets: int | None = None):
         self.spark = spark
         self.store = store.rstrip("/")
         self.key = key
         self.cnt = cnt
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         log = self._read_log()
         newest = log.where(F.col("kind") == SNAPSHOT).agg(F.max("seq")).first()[0] or 0
         self.entries = [tuple(r) for r in log.where(F.col("seq") >= newest).orderBy("seq").collect()]
@@ -67,22 +84,21 @@ class CountStore:
 
     def applied(self) -> DataFrame:
         """The ids of all batches applied so far: ``(batch_id)``."""
-        return self._read_log().where(F.col("kind") == DELTA).select("batch_id")
+        log = self._read_log()
+        single = log.where(F.col("kind") == DELTA).select("batch_id")
+        merged = read_if_present(self.spark, f"{self.store}/{MERGED}", "batch_id string, path string")
+        if merged is None:
+            return single
+        snapshots = log.where(F.col("kind") == SNAPSHOT).select("path")
+        return single.union(merged.join(snapshots, "path", "left_semi").select("batch_id"))
 
     def _seq(self) -> int:
         return max((e[0] for e in self.entries), default=0)
 
     def _log(self, batch_id: str, kind: str, path: str) -> None:
-        self._log_many([(batch_id, kind, path)])
-
-    def _log_many(self, items: list[tuple[str, str, str]]) -> None:
-        # One append of several entries is atomic: all of them are logged or none.
-        seq = self._seq()
-        entries = [(seq + i + 1, b, k, p) for i, (b, k, p) in enumerate(items)]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.store}/{LOG}"
-        )
-        self.entries.extend(entries)
+        entry = (self._seq() + 1, batch_id, kind, path)
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.store}/{LOG}")
+        self.entries.append(entry)
 
     def _live_paths(self) -> tuple[str | None, list[str]]:
         snapshot, deltas = None, []
@@ -93,17 +109,49 @@ class CountStore:
                 deltas.append(path)
         return snapshot, deltas
 
-    def _stored(self) -> DataFrame:
-        snapshot, deltas = self._live_paths()
-        paths = ([snapshot] if snapshot else []) + deltas
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+    def _register(self, path: str) -> str:
+        """A table name for the bucketed files at ``path``, to be dropped after use."""
+        name = f"counts_{uuid.uuid4().hex}"
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} (`{self.key}` STRING, `{self.cnt}` BIGINT) USING parquet CLUSTERED BY (`{self.key}`) "
+            f"SORTED BY (`{self.key}`) INTO {int(path.rsplit('-', 1)[1])} BUCKETS LOCATION '{place}'")
+        return name
+
+    def _snapshot(self) -> DataFrame:
+        path, _ = self._live_paths()
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        name = self._register(path)
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _deltas(self) -> DataFrame:
+        _, deltas = self._live_paths()
+        return self.spark.read.schema(self.schema).parquet(*deltas) if deltas else self.spark.createDataFrame([], self.schema)
 
     def _summed(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(self.key).agg(F.sum(self.cnt).cast("bigint").alias(self.cnt))
 
     def table(self) -> DataFrame:
         """The current table: newest snapshot plus later deltas, summed per key."""
-        return self._summed(self._stored()) if self._live_paths()[1] else self._stored()
+        return self.merged(self._deltas()) if self._live_paths()[1] else self._snapshot()
+
+    def merged(self, counts: DataFrame) -> DataFrame:
+        """The newest snapshot with ``counts`` (key, cnt) added; of the two only ``counts`` is shuffled."""
+        fresh = self._summed(counts).repartition(self.buckets, self.key)
+        return self._summed(self._snapshot().unionByName(fresh)) if self._live_paths()[0] else fresh
+
+    def _write_snapshot(self, table: DataFrame) -> str:
+        path = f"{self.store}/snapshots/s-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}-{self.buckets}"
+        name = self._register(path)
+        try:
+            table.select(self.key, self.cnt).write.insertInto(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+        return path
 
     def apply(self, batch_id: str, counts: DataFrame) -> bool:
         """Record ``counts`` (key, cnt) as batch ``batch_id`` unless it was applied; True if applied."""
@@ -119,36 +167,38 @@ class CountStore:
         """Merge the batches of ``rows`` that were not applied yet, in ascending order of their id.
 
         ``batch_col`` (string) names each row's batch; rows without one form the
-        batch ``""``.  ``count`` turns rows into ``(key, cnt)``.  At most
-        ``at_once`` batches are read, merged into the stored table and logged
-        together before the next ones are looked up, so a stop loses no more
-        than those.  Rows of applied batches are not counted again.  Returns the
-        number of batches applied.
+        batch ``""``.  ``count`` turns rows into ``(key, cnt)``.  A merge takes
+        ``at_once`` batches, or more where that would need over ``MOST_MERGES``
+        merges, so ``rows`` is read a fixed number of times whatever the number
+        of batches.  A stop loses no more than the merge under way.  Rows of applied
+        batches are not counted again.  Returns the number of batches applied.
         """
-        batch = F.coalesce(F.col(batch_col), F.lit(""))
-        total = 0
-        while True:
-            ids = rows.select(batch.alias("batch_id")).distinct().join(self.applied(), "batch_id", "left_anti")
-            pending = [r[0] for r in ids.orderBy("batch_id").limit(at_once).collect()]
-            if not pending:
-                return total
-            fresh = count(rows.where(batch.isin(pending))).select(self.key, self.cnt)
-            path = self._snapshot_path()
-            self._summed(self._stored().unionByName(fresh)).write.parquet(path)
-            self._log_many([(b, DELTA, path) for b in pending] + [("", SNAPSHOT, path)])
-            total += len(pending)
-
-    def _snapshot_path(self) -> str:
-        return f"{self.store}/snapshots/s-{self._seq() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        name = F.coalesce(F.col(batch_col), F.lit("")).alias("batch_id")
+        pending = rows.select(name).distinct().join(self.applied(), "batch_id", "left_anti")
+        path = f"{self.store}/pending/p-{uuid.uuid4().hex[:8]}"
+        pending.write.parquet(path)
+        pending = self.spark.read.schema("batch_id string").parquet(path)
+        total = pending.count()
+        if not total:
+            return 0
+        merges = min(MOST_MERGES, -(-total // at_once))
+        ranged = pending.repartitionByRange(merges, "batch_id").select("batch_id", F.spark_partition_id().alias("part"))
+        ranges = ranged.groupBy("part").agg(F.min("batch_id"), F.max("batch_id")).orderBy("part").collect()
+        for _, first, last in ranges:
+            within = F.col(batch_col).between(first, last)
+            here = rows.where(within if first else within | F.col(batch_col).isNull())
+            done = self.applied().where(F.col("batch_id").between(first, last))
+            fresh = here.join(done, F.coalesce(F.col(batch_col), F.lit("")) == done["batch_id"], "left_anti")
+            snapshot = self._write_snapshot(self.merged(count(fresh).select(self.key, self.cnt).unionByName(self._deltas())))
+            ids = pending.where(F.col("batch_id").between(first, last)).withColumn("path", F.lit(snapshot))
+            ids.write.mode("append").parquet(f"{self.store}/{MERGED}")
+            self._log("", SNAPSHOT, snapshot)  # from here on the merge counts, before it nothing of it does
+        return total
 
     def compact(self) -> None:
         """Fold the deltas into a new snapshot."""
-        _, deltas = self._live_paths()
-        if not deltas:
-            return
-        path = self._snapshot_path()
-        self.table().write.parquet(path)
-        self._log("", SNAPSHOT, path)
+        if self._live_paths()[1]:
+            self._log("", SNAPSHOT, self._write_snapshot(self.table()))
 
 
 def apply_batch(spark: SparkSession, store: str, batch_id: str, batch_counts: DataFrame,

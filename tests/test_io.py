@@ -310,3 +310,35 @@ def test_parts_hold_about_equal_bytes(spark, scratch):
     for part in ranges:
         inside = [len(c) for d, n, c in data if d == part["dir_path"] and part["first_name"] <= n <= part["last_name"]]
         assert sum(inside) <= 100 + max(inside)
+
+
+def test_backlog_of_many_batches_reads_its_input_a_fixed_number_of_times(spark, scratch):
+    from sparktally.plans.incremental import MOST_MERGES, CountStore
+
+    rows = spark.range(3000).selectExpr("concat('b', id % 1000) AS day", "concat('k', id % 7) AS key", "1L AS cnt")
+    merges = []
+    count = lambda batch: merges.append(1) or batch.select("key", "cnt")
+    assert CountStore(spark, scratch).apply_pending(rows, "day", count) == 1000
+    assert len(merges) == MOST_MERGES
+    assert CountStore(spark, scratch).apply_pending(rows, "day", count) == 0
+    assert not CountStore(spark, scratch).apply("b17", rows.select("key", "cnt"))
+    want = sorted((f"k{k}", len(range(k, 3000, 7))) for k in range(7))
+    assert sorted(map(tuple, incremental.current_table(spark, scratch).collect())) == want
+
+
+def test_merge_into_stored_totals_shuffles_only_the_new_counts(spark, scratch):
+    from sparktally.plans.incremental import CountStore
+
+    rows = spark.createDataFrame([("d1", "a", 2), ("d1", None, 3), ("d1", "it's", 1)], "day string, key string, cnt long")
+    store = CountStore(spark, scratch + "/it's here", buckets=3)
+    store.apply_pending(rows, "day", lambda batch: batch)
+    merged = store.merged(rows.select("key", "cnt"))
+    plan = merged._jdf.queryExecution().sparkPlan().toString() + merged._jdf.queryExecution().executedPlan().toString()
+    stored = plan[plan.rindex("Union"):].split("Exchange")[0]
+    assert "Bucketed: true" in stored and "Exchange" not in plan[plan.rindex("AdaptiveSparkPlan"):plan.rindex("Union")]
+    assert sorted(map(str, merged.collect())) == sorted(map(str, spark.createDataFrame(
+        [("a", 4), (None, 6), ("it's", 2)], "key string, cnt long").collect()))
+    wider = CountStore(spark, store.store, buckets=5)  # another number of buckets gives the same totals
+    wider.apply("d2", rows.select("key", "cnt"))
+    wider.compact()
+    assert {r["key"]: r["cnt"] for r in CountStore(spark, store.store).table().collect()} == {"a": 4, None: 6, "it's": 2}
