@@ -8,7 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from sparktally.llm import collocations, manifest, quality, repeats
+from sparktally.llm import collocations, language_id, manifest, quality, repeats
 
 SCHEMA = "doc_id long, source string, lang string, n_chars int, text string, leaf string, tree string, words string, phrase string"
 
@@ -120,3 +120,15 @@ def test_collocations(spark, rows, least, top, spread, monkeypatch):
 def test_empty_tables(spark):
     none = table(spark, [])
     assert manifest.manifest(none).count() == quality.quality_rules(none).count() == collocations.collocations(none).count() == 0
+
+
+def test_each_kind_of_evidence_decides_where_the_text_does_not(spark):
+    """Made-up languages and pages; the texts in question have no trigram of either language."""
+    texts = {"one": "kalo mira tuno sela kalo runi", "two": "zuvy begh shop wyth zuvy gebh"}
+    model = language_id.fit(spark.createDataFrame([(t, name) for name, t in texts.items()] * 50, "text string, lang string"))
+    kinds = ("declared", "suffix", "host", "site")
+    pages = [(-i, text, *(f"{kind}-{name}" for kind in kinds)) for name, text in texts.items() for i in range(1, 41)]
+    asked = [(kind, name) for kind in kinds for name in texts]
+    pages += [(i, "qqq jjj", *(f"{k}-{name}" if k == kind else None for k in kinds)) for i, (kind, name) in enumerate(asked)]
+    found = language_id.identify(spark.createDataFrame(pages, "page_id long, text string, declared string, suffix string, host string, site string"), model)
+    assert {asked[r["id"]]: r["language"] for r in found.filter("id >= 0").collect()} == {(kind, name): name for kind, name in asked}
