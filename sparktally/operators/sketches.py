@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from pyspark.sql import functions as F
 # an error beyond five percent a five-sigma event.
 DISTINCT_RSD = 0.01
 
-# Counters of the frequent-items sketch, and how many of the largest are returned.
-HEAVY_COUNTERS = 20_000
-HEAVY_RETURNED = 2_000
+# The most counters Spark's frequent-items sketch can have, and so the smallest share it can find.
+MOST_COUNTERS = 1_000_000
+COUNTERS_PER_HIT = 20
 
 
 def approx_distinct(words: DataFrame, col: str = "word", rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -28,11 +30,15 @@ def approx_distinct(words: DataFrame, col: str = "word", rsd: float = DISTINCT_R
 def heavy_hitters(words: DataFrame, share: float = 0.001, col: str = "word") -> DataFrame:
     """Tokens estimated to hold at least ``share`` of all occurrences: ``(word, est_cnt)``.
 
-    At most ``1 / share`` tokens can; with 20,000 counters an estimate is off by
-    less than a fifth of a thousandth of all occurrences.
+    At most ``1 / share`` tokens can, so the sketch has ``20 / share`` counters and returns
+    the largest tenth of them; an estimate is off by less than a fifth of ``share``.
+    Shares below 0.00002 would need more counters than the sketch can have and are refused.
     """
+    counters = max(COUNTERS_PER_HIT, math.ceil(round(COUNTERS_PER_HIT / share, 6))) if share > 0 else math.inf
+    if counters > MOST_COUNTERS:
+        raise ValueError(f"share must be at least {COUNTERS_PER_HIT / MOST_COUNTERS}")
     sketch = words.agg(
-        F.expr(f"approx_top_k(`{col}`, {HEAVY_RETURNED}, {HEAVY_COUNTERS})").alias("top"), F.count(F.lit(1)).alias("total"))
+        F.expr(f"approx_top_k(`{col}`, {counters // 10}, {counters})").alias("top"), F.count(F.lit(1)).alias("total"))
     found = sketch.select("total", F.inline("top").alias("word", "est_cnt"))
     return found.where(F.col("est_cnt") >= F.lit(share) * F.col("total")).select("word", F.col("est_cnt").cast("bigint").alias("est_cnt"))
 

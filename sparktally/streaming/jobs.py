@@ -6,11 +6,11 @@ left off, with no row lost or counted twice) and runs until the files present
 at start are processed (``availableNow``).  Call it again to pick up newer
 files.
 
-Running totals live in Spark's state store (RocksDB): the aggregation is
-stateful and emits, per micro-batch, the keys it updated; those rows go to an
-exactly-once batch table (:class:`~sparktally.streaming.sinks.BatchTableSink`),
-and the current table is the newest row of every key.  Rejected rows go to a
-Parquet file sink, which is exactly-once by its own log.
+Running totals live in Spark's state store (RocksDB) and go to an exactly-once
+batch table (:class:`~sparktally.streaming.sinks.BatchTableSink`).  Most jobs
+write the complete table after every micro-batch, so a reader opens one folder;
+:func:`stream_changed_counts` writes only the keys a batch changed.  Rejected
+rows go to a Parquet file sink, which is exactly-once by its own log.
 
 ``state_partitions`` sets the number of state stores when a job first runs
 (it is fixed in the saved progress afterwards); by default the session's
@@ -34,6 +34,7 @@ from sparktally.sources.tables import write_table
 from sparktally.streaming.sinks import BatchTableSink
 
 COUNT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("cnt", T.LongType())])
+CHANGE_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), *COUNT_SCHEMA.fields])
 TOP_SCHEMA = T.StructType([T.StructField("pos", T.LongType()), T.StructField("value", T.LongType())])
 
 
@@ -98,6 +99,41 @@ def stream_key_count(spark: SparkSession, source: str, schema: T.StructType, wor
     return _running_counts(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")), work)
 
 
+def stream_changed_counts(spark: SparkSession, source: str, schema: T.StructType, work: str,
+                          files_per_batch: int = 1,
+        state_partitions: int | None = None) -> DataFrame:
+    """Lines per first token over a stream, writing after each batch only the keys it changed.
+
+    A batch's output grows with the keys it touches, not with all keys ever
+    seen.  Returns the current ``(key, cnt)``; :func:`changed_counts` gives what
+    changed since a batch, for a copy of the table kept elsewhere.
+    """
+    spark = _session(spark, state_partitions)
+    keyed = keyed_lines(_source(spark, source, schema, files_per_batch))
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("cnt"))
+    sink = BatchTableSink(f"{work}/changes")
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        sink.write(changed.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "key", "cnt"), batch_id)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{work}/state/changes")
+    return changed_counts(spark, work).select("key", "cnt")
+
+
+def changed_counts(spark: SparkSession, work: str, after: int = -1) -> DataFrame:
+    """Keys that :func:`stream_changed_counts` changed after batch ``after``: ``(key, cnt, batch_id)``, the newest row of each.
+
+    Only the folders of later batches are read.  A reader applies the rows as
+    they are and asks next time for what came after the largest ``batch_id``.
+    """
+    commits = BatchTableSink(f"{work}/changes").commits(spark)
+    paths = [r["path"] for r in commits.where(F.col("batch_id") > after).select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], CHANGE_SCHEMA).select("key", "cnt", "batch_id")
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
+    return changes.groupBy("key").agg(F.max_by("cnt", "batch_id").alias("cnt"), F.max("batch_id").alias("batch_id"))
+
+
 def stream_salted_merge(spark: SparkSession, source: str, schema: T.StructType, work: str,
                         files_per_batch: int = 1,
         state_partitions: int | None = None) -> DataFrame:

@@ -212,3 +212,32 @@ def test_file_block_inventory_on_a_folder(spark, scratch):
     rows = blocks.file_block_inventory(spark, scratch, 1024).collect()
     got = sorted((r["path"].rsplit("/", 1)[-1], r["n_blocks"], r["block_index"], r["block_length"]) for r in rows)
     assert got == [("a", 3, 0, 1024), ("a", 3, 1, 1024), ("a", 3, 2, 452), ("b", 1, 0, 1024)]
+
+
+def test_small_shares_lose_no_heavy_token(spark):
+    words = spark.range(30_000).selectExpr("concat('w', id % 3000) AS word")  # 3,000 tokens of equal weight
+    found = sketches.heavy_hitters(words, 0.0003).collect()
+    assert len(found) == 3000 and all(r["est_cnt"] >= 9 for r in found)
+    for share in (0, 0.00001):
+        with pytest.raises(ValueError):
+            sketches.heavy_hitters(words, share)
+
+
+def test_late_lines_that_arrive_within_one_second(spark):
+    """Lines made up for the test: many share a second or even a moment of arrival."""
+    import datetime as dt
+    import random
+
+    from sparktally.operators.lateness import late_lines
+
+    rng, start = random.Random(3), dt.datetime(2026, 2, 1, 23, 59, 58)
+    moments = [dt.timedelta(microseconds=rng.choice([0, 1, 999_999, 1_000_000, 2_000_001, 3_600_000_000, 9_000_000_000])) for _ in range(300)]
+    rows = [(i, f"k{i}", start + m - dt.timedelta(minutes=rng.randint(0, 400)), start + m) for i, m in enumerate(moments)]
+    late = set()
+    for i, _, written, read in rows:
+        earlier = [w for _, _, w, r in rows if r < read]
+        closes = written.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+        if earlier and closes <= max(earlier) - dt.timedelta(hours=1):
+            late.add(i)
+    lines = spark.createDataFrame(rows, "line_id long, line string, written_at timestamp, read_at timestamp")
+    assert {r["line_id"] for r in late_lines(lines).collect()} == late and late

@@ -87,3 +87,19 @@ def test_windowed_counts_drop_late_lines(spark, scratch):
     out = jobs.stream_windowed_key_count(spark, src, schema, work)
     rows = {(r["window_start"], r["key"]): r["cnt"] for r in out.collect()}
     assert rows[(t0, "5")] == 1
+
+
+def test_only_changed_counts_are_written(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T._parse_datatype_string(CORPUS)
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "changes")
+    _stage(spark, _corpus_rows(["5 a", "5 b", "  ", None] + [f"k{i}" for i in range(50)]), CORPUS, src)
+    assert jobs.stream_changed_counts(spark, src, schema, work, state_partitions=2).count() == 51
+    seen = jobs.changed_counts(spark, work).agg(F.max("batch_id")).first()[0]
+    _stage(spark, _corpus_rows(["5", "y z"], start=90), CORPUS, src)
+    counts = {r["key"]: r["cnt"] for r in jobs.stream_changed_counts(spark, src, schema, work, state_partitions=2).collect()}
+    assert counts == {"5": 3, "y": 1} | {f"k{i}": 1 for i in range(50)}
+    changed = jobs.changed_counts(spark, work, after=seen)
+    assert sorted((r["key"], r["cnt"]) for r in changed.collect()) == [("5", 3), ("y", 1)]
+    assert jobs.changed_counts(spark, work, after=changed.agg(F.max("batch_id")).first()[0]).isEmpty()
