@@ -1,9 +1,10 @@
 """Licence mentions and licence texts in documents, from a positional index on rare words.
 
 The templates' words are ranked by how few documents hold them.  Each template
-is indexed under the rarest word of its key phrase, which no place of it can lack;
-where a document has that word, the template's start is known from its place
-there, and the key phrase must be there in full.  The share of the template's
+is looked up by the two rarest words of its key phrase, which no place of it can
+lack.  Where a document has one of them, the template's start is known from its
+place; only starts that both words give are looked at, and the key phrase
+must be there in full.  The share of the template's
 words that stand where they should is the score.  Everything is one
 expression per document, evaluated by Spark itself, without a shuffle.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,16 @@ TEXTS = (
     Template("apache-2.0", "licensed under the apache license version 2 0 the license", "apache license version 2 0", 0.8),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms", 0.8),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose", "copy modify and or distribute", 0.8),
+    Template("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+             "terms of the gnu general public license", 0.8),
+    Template("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+             "gnu lesser general public license", 0.8),
+    Template("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+             "gnu affero general public license", 0.8),
+    Template("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+             "person or organization obtaining a copy", 0.8),
+    Template("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages", "will the authors be held liable", 0.8),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software released into the public domain", 0.8),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license", 0.8),
 )
 
@@ -75,31 +87,30 @@ def licence_scan(docs: DataFrame, phrases: Sequence[Template] = PHRASES, texts:
     Null texts are empty.  Repeated rows are judged each by itself.  Other columns are ignored.
     """
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), words_of(text_col).alias("words"))
-    templates = [*phrases, *texts]
-    held = document_counts(words, sorted({w for t in templates for w in t.key_words[1]}))
-    index: dict[str, list[tuple[Template, int]]] = {}
-    for template in templates:
-        at, key = template.key_words
-        rare = min(key, key=lambda w: (held.get(w, 0), w))
-        index.setdefault(rare, []).append((template, at + key.index(rare)))
-    rare_words = sorted(index)
-
-    def at_word(place: Column) -> Column:
-        """The templates that stand around a rare word."""
-        word = F.get("words", place)
-        return F.concat(*(
-            F.when(word == rare, F.filter(F.array(*(_match(t, place - i, t in phrases) for t, i in index[rare])), lambda m: m.isNotNull()))
-            .otherwise(F.array().cast("array<struct<label:string,start:int,score:double,phrase:boolean>>"))
-            for rare in rare_words))
-
-    rare_places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare_words), i)), lambda i: i.isNotNull())
-    found = words.select("doc_id", F.size("words").cast("long").alias("n_words"), "words", rare_places.alias("rare"))
-    places = F.array_sort(F.array_distinct(F.flatten(F.transform("rare", at_word))))
+    templates = [(t, i < len(phrases)) for i, t in enumerate([*phrases, *texts])]
+    held = document_counts(words, sorted({w for t, _ in templates for w in t.key_words[1]}))
+    rarest = [_rarest(t, held) for t, _ in templates]
+    rare_words = sorted({t.words[i] for (t, _), places in zip(templates, rarest) for i in places})
+    postings = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare_words), F.struct(w.alias("word"), i.alias("at")))), lambda p: p.isNotNull())
+    found = words.select("doc_id", F.size("words").cast("long").alias("n_words"), "words", postings.alias("postings"))
+
+    def places_of(template: Template, phrase: bool, places: list[int]) -> Column:
+        starts = reduce(F.array_intersect, (
+            F.transform(F.filter("postings", lambda p: p["word"] == template.words[i]), lambda p: p["at"] - i) for i in places))
+        return F.filter(F.transform(starts, lambda start: _match(template, start, phrase)), lambda m: m.isNotNull())
+
+    places = F.array_sort(F.array_distinct(F.concat(*(places_of(t, phrase, at) for (t, phrase), at in zip(templates, rarest)))))
     return found.select("doc_id", "n_words", places.alias("places")).select(
         "*", F.array_sort(F.array_distinct(F.col("places.label"))).alias("labels"),
         F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"))
 
 
+def _rarest(template: Template, held: dict[str, int], n: int = 2) -> list[int]:
+    """Where in the template the ``n`` words of its key phrase stand that the fewest documents hold."""
+    at, key = template.key_words
+    return [at + i for i in sorted(range(len(key)), key=lambda i: (held.get(key[i], 0), key[i], i))[:n]]
+
+
 def _match(template: Template, start: Column, phrase: bool) -> Column:
     """The place (label, start, score, phrase) if the template stands at ``start``, else null."""
     words = template.words

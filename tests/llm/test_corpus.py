@@ -244,6 +244,33 @@ def test_licence_texts_with_changed_words(spark):
     assert rows(licences.licence_scan(df), "doc_id", "labels") == {i: ([] if i in key else ["mit"],) for i in range(len(mit))}
 
 
+def test_licences_against_every_place_tried(spark):
+    """Texts made up of pieces of licences, some with changed, lost or added words."""
+    rng, templates = random.Random(8), [(t, t in licences.PHRASES) for t in (*licences.PHRASES, *licences.TEXTS)]
+    texts: dict[int, str | None] = {0: None, 1: "", 2: "by", 3: "cc by cc by by"}
+    for i in range(4, 120):
+        words = []
+        for template, _ in rng.choices(templates, k=rng.randint(1, 5)):
+            piece = list(template.words)
+            for _ in range(rng.choice([0, 0, 1, 2, 5])):
+                piece[rng.randrange(len(piece))] = rng.choice(["the", "by", "license", "other"])
+            words += piece[rng.choice([0, 0, 0, 1]):] + rng.choice([[], ["by"], ["of", "é"]])
+        texts[i] = "".join(w.upper() * (rng.random() < 0.2) or w for w in " ".join(words).replace(" ", rng.choice([" ", ", ", "\n"])))
+    want = {}
+    for i, text in texts.items():
+        words, places = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), set()
+        for template, phrase in templates:
+            at, key = template.key_words
+            for start in range(len(words)):
+                score = sum(a == b for a, b in zip(words[start:], template.words)) / len(template.words)
+                if words[start + at:start + at + len(key)] == key and score >= template.least:
+                    places.add((template.label, start, score, phrase))
+        want[i] = (len(words), sorted(places))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_words"], [tuple(p) for p in r["places"]]) for r in licences.licence_scan(df).collect()}
+    assert found == want and len({p[0] for _, places in want.values() for p in places}) == len(templates)
+
+
 def test_language(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language_id.fit(docs.filter("doc_id % 2 = 0"))
