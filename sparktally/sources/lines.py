@@ -10,7 +10,7 @@ mark) at the start of a file, so the writer doubles one that stands there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.functions.tokens import is_integer_text, split_fields
@@ -54,9 +54,12 @@ def write_kv_text(df: DataFrame, path: str, key: str, value: str | None = None,
     With ``num_partitions`` the rows are hash-partitioned on the key into
     exactly that many tasks, so every key lands in one part.  With
     ``sort_keys`` keys ascend within each part.  ``mode`` is a Spark save
-    mode; the default fails when ``path`` exists.
+    mode; the default fails when ``path`` exists.  ``df`` is computed once, and
+    again only if the write met keys to set aside.
     """
-    out = df.where(~F.col(key).rlike(UNSAFE_KEY_PATTERN))
+    met = Observation()
+    out = df.observe(met, F.count_if(F.col(key).rlike(UNSAFE_KEY_PATTERN)).alias("unsafe"))
+    out = out.where(~F.col(key).rlike(UNSAFE_KEY_PATTERN))
     if num_partitions is not None:
         if num_partitions < 1:
             raise ValueError("num_partitions must be at least 1")
@@ -68,7 +71,8 @@ def write_kv_text(df: DataFrame, path: str, key: str, value: str | None = None,
     starts_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     doubled = F.when(starts_file & text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text))
     out.select(doubled.otherwise(text).alias("value")).write.mode(mode).text(path)
-    unsafe_keys(df, key).write.mode(mode).parquet(f"{path.rstrip('/')}/{UNSAFE_KEYS}")
+    aside = unsafe_keys(df, key) if met.get.get("unsafe") else df.limit(0)
+    aside.write.mode(mode).parquet(f"{path.rstrip('/')}/{UNSAFE_KEYS}")
 
 
 def parse_kv_lines(lines: DataFrame, line_col: str = "line", strict: bool = True) -> DataFrame:

@@ -342,3 +342,20 @@ def test_merge_into_stored_totals_shuffles_only_the_new_counts(spark, scratch):
     wider.apply("d2", rows.select("key", "cnt"))
     wider.compact()
     assert {r["key"]: r["cnt"] for r in CountStore(spark, store.store).table().collect()} == {"a": 4, None: 6, "it's": 2}
+
+
+def test_key_value_text_computes_its_input_once(spark, scratch):
+    rows = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    safe = spark.range(10).selectExpr("concat('k', id) AS key", "id AS cnt").mapInArrow(passed, "key string, cnt long")
+    write_kv_text(safe, scratch + "/safe", "key", "cnt")
+    assert rows.value == 10 and spark.read.parquet(scratch + "/safe/_unsafe_keys").count() == 0
+    write_kv_text(safe.selectExpr("if(cnt = 3, 'a\\tb', key) AS key", "cnt"), scratch + "/mixed", "key", "cnt")
+    assert [tuple(r) for r in spark.read.parquet(scratch + "/mixed/_unsafe_keys").collect()] == [("a\tb", 3)]
+    write_kv_text(safe.where("false"), scratch + "/none", "key", "cnt")
+    assert read_kv_text(spark, scratch + "/none").count() == 0
