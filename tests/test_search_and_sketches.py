@@ -45,6 +45,20 @@ def test_overlapping_phrases(spark):
     assert sorted(map(tuple, search.phrase_places(lines, phrases, ["id"]).collect())) == [("a  a", 4, [0]), ("a a", 1, [0, 1])]
 
 
+def test_phrases_that_begin_alike_are_not_compared(spark):
+    """Lines and phrases made up for the test all begin with the same two tokens; only whole phrases may be joined."""
+    from pyspark.sql import functions as F
+
+    from sparktally.operators import search
+
+    lines = spark.range(300).select("id", F.concat(F.lit("a b x"), "id").alias("line"))
+    found = search.phrase_places(lines, search.short_lines(lines), ["id"])
+    assert found.count() == 300 and found.where("positions = array(0)").count() == 300
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 1 and "LeftSemi, (phrase#" in joins[0]
+
+
 def test_sessions(spark):
     """Times made up for the test: pauses of just 30 minutes, a microsecond more, and equal times."""
     start, half = dt.datetime(2026, 2, 1), dt.timedelta(minutes=30)
