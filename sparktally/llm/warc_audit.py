@@ -33,14 +33,19 @@ def as_records(pages: DataFrame, per_file: int = 500) -> DataFrame:
     return records.select("file", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0)).alias("offset"), "record")
 
 
-def tree(records: DataFrame, levels: int | None = None) -> list[DataFrame]:
-    """The tree's levels (file, node, digest), the records themselves first and one root per file last.
+def leaves(records: DataFrame) -> DataFrame:
+    """The digest of every record (file, node, digest), written out, so that the records are read once; ``node`` is the offset."""
+    digests = records.select("file", F.col("offset").cast("long").alias("node"), F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
+    return stored(digests, "warc-records")
 
-    The nodes of the first level are offsets.  Each further level has at most
-    ``FANOUT`` children per node, and the one above the records as many as start in a range.
+
+def tree(lowest: DataFrame, levels: int | None = None) -> list[DataFrame]:
+    """The tree's levels (file, node, digest), the :func:`leaves` first and one root per file last.
+
+    Each further level has at most ``FANOUT`` children per node, and the one
+    above the records as many as start in a range.
     """
-    leaves = records.select("file", F.col("offset").cast("long").alias("node"), F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
-    found = [stored(leaves, "warc-records")]
+    found = [lowest]
     while levels is None or len(found) < levels:
         width = RANGE_BYTES if len(found) == 1 else FANOUT
         parts = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("node", "digest"))), lambda c: F.concat_ws(":", c["node"], c["digest"])), ",")
@@ -58,12 +63,12 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     A null record is empty.  Rows with a null file or offset are left out.  Of
     repeated rows each counts: a record that one replica holds twice is reported.
     """
-    whole = lambda df: df.select("file", "offset", "record").filter("file is not null and offset is not null")
-    reach = max(df.agg(F.max("offset")).first()[0] or 0 for df in (original, replica)) // RANGE_BYTES
+    ours, theirs = (leaves(df.filter("file is not null and offset is not null")) for df in (original, replica))
+    reach = max(df.agg(F.max("node")).first()[0] or 0 for df in (ours, theirs)) // RANGE_BYTES
     levels = 2
     while reach:
         reach, levels = reach // FANOUT, levels + 1
-    ours, theirs = tree(whole(original), levels), tree(whole(replica), levels)
+    ours, theirs = tree(ours, levels), tree(theirs, levels)
     suspect = None
     for level in range(levels - 1, -1, -1):
         a, b = ours[level], theirs[level]

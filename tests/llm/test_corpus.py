@@ -329,6 +329,19 @@ def test_audit_finds_only_the_damage(spark):
     assert warc_audit.audit(records, records).count() == 0
 
 
+def test_audit_reads_each_replica_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = spark.createDataFrame([("f", i * 300_000, b"r%d" % i) for i in range(40)], "file string, offset long, record binary")
+    assert warc_audit.audit(records.mapInArrow(counted, records.schema), records).count() == 0
+    assert read.value == 40
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_dedup.exact_dedup, minhash_dedup.near_duplicates, substring_dedup.drop_repeats, byte_dedup.drop_repeats, licences.licence_scan,
