@@ -50,6 +50,8 @@ _OUTPUT_FORMATS = {
 }
 _INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 _TEXT = "org.apache.hadoop.io.Text"
+# Each task moves its own part into place, so no single process renames them all; without its manifest a version is not read.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 # Content per archive part before a directory is split over several parts.
 DEFAULT_PART_BYTES = 128 * 1024 * 1024
@@ -120,7 +122,8 @@ def _save(laid_out: DataFrame, n_parts: int, path: str, kind: str) -> None:
                 last = key
 
     rows = laid_out.repartitionById(n_parts, "part").sortWithinPartitions("key").select("key", "value")
-    rows.rdd.mapPartitions(once_per_key).saveAsNewAPIHadoopFile(path, _OUTPUT_FORMATS[kind], keyClass=_TEXT, valueClass=_TEXT)
+    rows.rdd.mapPartitions(once_per_key).saveAsNewAPIHadoopFile(
+        path, _OUTPUT_FORMATS[kind], keyClass=_TEXT, valueClass=_TEXT, conf=_COMMIT_IN_TASKS)
 
 
 def write_archives(records: DataFrame, root: str, kind: str = SEQUENCE, target_part_bytes: int = DEFAULT_PART_BYTES,
@@ -221,8 +224,17 @@ def _find_manifest(spark: SparkSession, path: str) -> DataFrame | None:
     return None if manifest is None else manifest.where(F.col("path").endswith(f"/{leaf}"))
 
 
+def _part_files(version: str, kind: str) -> str:
+    """A pattern for the files that hold a version's records.
+
+    Hadoop asks for the permissions of every file in a folder it is given, one
+    after another, but not for those of files that a pattern finds.
+    """
+    return f"{version.rstrip('/')}/part-r-*" + ("/data" if kind == INDEXED else "")
+
+
 def _read_parts(spark: SparkSession, manifest: DataFrame, paths: list[str]) -> DataFrame:
-    """The records of the version folders or parts at ``paths``, with their directory and position from the manifest."""
+    """The records of the parts at ``paths``, with their directory and position from the manifest."""
     places = manifest.select("dir_path", "first_pos", F.regexp_extract("path", _PART_PATH, 1).alias("_at"))
     stored = _stored_records(spark, ",".join(paths), whole_files=True, recursive=True)
     found = stored.withColumn("_at", F.regexp_extract("_file", _PART_PATH, 1)).join(places, "_at")
@@ -238,10 +250,11 @@ def read_archive_versions(spark: SparkSession, versions: list[str]) -> DataFrame
     if not versions:
         return _no_records(spark).drop("pos")
     manifest = spark.read.parquet(*[f"{v.rstrip('/')}/{MANIFEST}" for v in versions])
-    if manifest.isEmpty():
-        return _no_records(spark).drop("pos")
-    # A version of an empty batch has a manifest and no parts; the scan passes over it.
-    return _read_parts(spark, manifest, versions).drop("pos")
+    # A version of an empty batch has a manifest and no parts, so it is not among these.
+    kinds = dict(manifest.select(F.element_at(F.split("path", "/"), -2), "kind").distinct().collect())
+    found = [(v, kinds.get(v.rstrip("/").rpartition("/")[2])) for v in versions]
+    paths = [_part_files(v, kind) for v, kind in found if kind]
+    return (_read_parts(spark, manifest, paths) if paths else _no_records(spark)).drop("pos")
 
 
 def read_archives(spark: SparkSession, path: str, positions: bool = False) -> DataFrame:
@@ -259,12 +272,12 @@ def read_archives(spark: SparkSession, path: str, positions: bool = False) -> Da
         if positions:
             raise ValueError(f"no manifest gives the order of the archives at {path}")
         return import_archives(spark, path)
-    first = manifest.select("path").first()
+    first = manifest.select("path", "kind").first()
     if first is None:
         found = _no_records(spark)
     else:
         one_part = path.rstrip("/").rpartition("/")[2].startswith("part-r-")
-        found = _read_parts(spark, manifest, [path if one_part else first[0].rpartition("/")[0]])
+        found = _read_parts(spark, manifest, [path if one_part else _part_files(first[0].rpartition("/")[0], first[1])])
     return found if positions else found.drop("pos")
 
 

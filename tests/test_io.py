@@ -1,6 +1,7 @@
 """Readers and writers: key/value text, small-file folders, archives, the incremental store."""
 
 import os
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,17 @@ def test_import_of_archives_without_a_manifest(spark, scratch):
     assert [tuple(r) for r in archives.read_archives(spark, f"{root}/y/single map").collect()] == [("/", "k", "3")]
 
 
+@pytest.mark.parametrize("kind", [archives.SEQUENCE, archives.INDEXED])
+def test_versions_are_read_by_their_files_without_listing_folders(spark, scratch, monkeypatch, kind):
+    rows = [("/d1", "a", "A", 1), ("/d2", "b", "B", 1)]
+    versions = [archives.write_archives(_records(spark, part), f"{scratch}/{i}", kind) for i, part in enumerate(([], rows[:1], rows[1:]))]
+    asked, read = [], archives._stored_records
+    monkeypatch.setattr(archives, "_stored_records", lambda s, paths, *a, **k: asked.extend(paths.split(",")) or read(s, paths, *a, **k))
+    assert sorted(map(tuple, archives.read_archive_versions(spark, versions).collect())) == [r[:3] for r in rows]
+    found = [f for pattern in asked for f in glob(pattern)]
+    assert len(found) == 2 and all(map(os.path.isfile, found))
+
+
 def test_archive_of_no_records(spark, scratch):
     root = os.path.join(scratch, "none")
     archives.write_archives(_records(spark, []), root)
