inverted_index_job: group tokens in small batches before one shuffle

Symptom: building the word index spilled to disk, because each scan task kept and sorted every token of its input.
Evidence: on 781 MB of lines the grouping before the first shuffle spilled 1594 MB and took 519 of 1085 CPU seconds; a second shuffle then laid the groups out by word.
Fix: line numbers are grouped one Arrow batch of lines at a time, shuffled once by ranges of words, sorted once and merged in that order.
Effect: at 1 GB of input CPU 1215 -> 758 s, shuffle 4.14 -> 1.77 GB, spill 1.98 -> 0.00 GB, read 1.33 -> 1.81 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6727 -> 3836 s, shuffle 25.34 -> 10.57 GB, spill 13.73 -> 0.00 GB, read 8.03 -> 10.95 GB, longest task 81 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1196 -> 692 s, shuffle 3.64 -> 1.79 GB, spill 1.73 -> 0.00 GB, read 1.23 -> 1.71 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.tokens import split_tokens
 
+# Spark's setting for grouping rows that are sorted already without collecting and sorting them again.
+GROUP_SORTED_ROWS = "spark.sql.execution.replaceHashWithSortAgg"
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -84,9 +87,32 @@ def with_share(pairs: DataFrame) -> DataFrame:
 
 
 def line_index(lines: DataFrame) -> DataFrame:
-    """The lines of each file that hold a token: ``(word, file_path, line_nos)``, ascending and each once."""
-    words = lines.where(F.col("line").isNotNull()).select("file_path", "line_no", F.explode(split_tokens("line")).alias("word"))
-    return words.groupBy("word", "file_path").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    """The lines of each file that hold a token: ``(word, file_path, line_nos)``, ascending and each once.
+
+    Rows come in ranges of ``(word, file_path)``.  Before that shuffle, line
+    numbers are grouped within one Arrow batch of lines at a time.  Spark's own
+    grouping would keep and sort every token of the task's input there, while
+    a frequent token must not be shuffled once per line.  After it the rows are
+    sorted, so :data:`GROUP_SORTED_ROWS` lets Spark group them one after another.
+    """
+
+    # Defined here, so it travels to Python workers by value.
+    def grouped(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            row = pc.list_parent_indices(batch["words"])
+            words = pa.table({"word": pc.list_flatten(batch["words"]), "file_path": batch["file_path"].take(row), "line_no": batch["line_no"].take(row)})
+            groups = words.group_by(["word", "file_path"], use_threads=False).aggregate([("line_no", "distinct", pc.CountOptions(mode="only_valid"))])
+            yield from groups.select(["word", "file_path", "line_no_distinct"]).rename_columns(["word", "file_path", "line_nos"]).to_batches()
+
+    words = lines.where(F.col("line").isNotNull()).select("file_path", "line_no", split_tokens("line").alias("words"))
+    number = lines.schema["line_no"].dataType.simpleString()
+    parts = words.mapInArrow(grouped, f"word string, file_path string, line_nos array<{number}>")
+    parts = parts.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path")
+    line_nos = F.array_distinct(F.flatten(F.collect_list("line_nos")))
+    return parts.groupBy("word", "file_path").agg(F.sort_array(line_nos).alias("line_nos"))
 
 
 def word_weights(counts: DataFrame, by: str) -> DataFrame:

@@ -31,8 +31,8 @@ from sparktally.operators.numbers import (
 )
 from sparktally.operators.ordering import sort_pairs, top_n, top_n_groups
 from sparktally.operators.partials import merge_stored_partials, partial_line_problems
-from sparktally.operators.tokens import line_index, word_count
-from sparktally.session import new_work_dir
+from sparktally.operators.tokens import GROUP_SORTED_ROWS, line_index, word_count
+from sparktally.session import new_work_dir, session_setting
 from sparktally.sources.lines import write_kv_text
 from sparktally.sources.tables import drop_redelivered, read_if_present, require_absent, write_table
 
@@ -165,8 +165,8 @@ def salted_key_count_auto_job(spark: SparkSession, lines: DataFrame, out: str, t
 
 def line_index_job(lines: DataFrame, out: str) -> DataFrame:
     """Write the index from tokens to lines in ranges of words, so a lookup skips files and row groups by their statistics."""
-    index = line_index(lines).repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path")
-    return write_table(index, out)
+    with session_setting(lines.sparkSession, GROUP_SORTED_ROWS, "true"):
+        return write_table(line_index(lines).sortWithinPartitions("word", "file_path"), out)
 
 
 def pair_sort_job(spark: SparkSession, pair_lines: DataFrame, out: str, mode: str = "error",

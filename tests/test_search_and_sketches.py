@@ -107,3 +107,34 @@ def test_tokens_shared_by_days(spark, data_root):
         either = len(words[a] | words[b])
         for name, exact in (("n_either", either), ("n_both", len(words[a] & words[b])), ("n_only_a", len(words[a] - words[b]))):
             assert abs(r[name] - exact) <= 0.05 * either and r[name] >= 0
+
+
+def test_line_index_of_odd_rows(spark):
+    """Null paths and numbers, empty and blank lines, repeated rows and repeated words, in batches of two lines."""
+    from sparktally.operators.tokens import line_index
+
+    rows = [("f", 2, "a b a"), ("f", 1, "a"), ("f", 2, "a b a"), ("g", 3, ""), ("g", 4, "  "), ("g", 5, None), (None, 6, "a  b "), ("h", None, "b"), ("f", None, "a"), ("f", 12, "a")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string").coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        found = [tuple(r) for r in line_index(lines).collect()]
+    finally:
+        spark.conf.set(size, before)
+    want = {("a", "f", (1, 2, 12)), ("b", "f", (2,)), ("", "g", (3,)), ("a", None, (6,)), ("", None, (6,)), ("b", None, (6,)), ("b", "h", ())}
+    assert len(found) == len(want) and {(w, p, tuple(n)) for w, p, n in found} == want
+
+
+def test_line_index_sorts_once_and_only_after_its_one_shuffle(spark):
+    from sparktally.operators.tokens import GROUP_SORTED_ROWS, line_index
+    from sparktally.session import session_setting
+
+    lines = spark.createDataFrame([("f", 1, "a b")], "file_path string, line_no int, line string")
+    before = spark.conf.get(GROUP_SORTED_ROWS)
+    with session_setting(spark, GROUP_SORTED_ROWS, "true"):
+        plan = line_index(lines).sortWithinPartitions("word", "file_path")._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get(GROUP_SORTED_ROWS) == before
+    above, shuffle, below = plan.partition("Exchange rangepartitioning(word")
+    assert shuffle and "Exchange" not in above + below and "Aggregate" not in below and "Sort [" not in below
+    assert above.count("Sort [") == 1 and above.count("SortAggregate") == 1 and "ObjectHashAggregate" not in above
