@@ -71,26 +71,32 @@ _STORED_SCHEMA = T.StructType([
 _written: dict[str, list[str]] = {}
 
 
-def _plan_parts(sizes: DataFrame, target_part_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The part of every file ``(dir_path, file_name, part)``, and one row per part.
+def _plan_parts(sizes: DataFrame, target_part_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """One row per part, and the range ``(dir_path, file_name, range)`` of every file whose directory needs several parts.
 
-    Works on ``(dir_path, file_name, size)`` only.  A part takes the names of a
-    directory, in order, until their bytes reach the target, so it exceeds the
-    target by less than its last file.
+    Works on ``(dir_path, file_name, size)`` only.  A directory below the
+    target is one part, range 0, so only the names of larger ones are put in
+    order.  Their parts take names, in order, until their bytes reach the
+    target, so a part exceeds the target by less than its last file.
     """
     spark = sizes.sparkSession
-    files = sizes.groupBy("dir_path", "file_name").agg(F.max("size").alias("size"))
-    ordered = number_rows(files, [F.col("file_name").asc()], partition_cols=["dir_path"], weight="size")
-    placed = ordered.withColumn("range", F.floor(F.col("before") / F.lit(target_part_bytes)).cast("bigint"))
-    ranges = placed.groupBy("dir_path", "range").agg(
-        F.min("pos").alias("first_pos"), F.min("file_name").alias("first_name"), F.max("file_name").alias("last_name")
-    )
+    files = sizes.where(F.col("dir_path").isNotNull()).groupBy("dir_path", "file_name").agg(F.max("size").alias("size"))
+    names = [F.min("file_name").alias("first_name"), F.max("file_name").alias("last_name")]
+    folders = write_table(files.groupBy("dir_path").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size"), *names),
+                          new_work_dir(spark, "archive-folders"))
+    fits = F.col("size") < F.lit(target_part_bytes)
+    start = [F.lit(0).cast("bigint").alias("range"), F.lit(1).cast("bigint").alias("first_pos")]
+    ranges, split = folders.where(fits).select("dir_path", *start, "first_name", "last_name"), None
+    large = folders.where(~fits).select("dir_path")
+    if not large.isEmpty():
+        ordered = number_rows(files.join(large, "dir_path", "left_semi"), [F.col("file_name").asc()], partition_cols=["dir_path"], weight="size")
+        placed = ordered.withColumn("range", F.floor(F.col("before") / F.lit(target_part_bytes)).cast("bigint"))
+        ranges = ranges.unionByName(placed.groupBy("dir_path", "range").agg(F.min("pos").alias("first_pos"), *names))
+        split = write_table(placed.select("dir_path", "file_name", "range"), new_work_dir(spark, "archive-files"))
     # One row per part of the archives, as many as the files that Spark's driver lists to read them.
     numbered = number_small(ranges, [F.col("dir_path").asc(), F.col("range").asc()], pos_col="number")
-    parts = write_table(numbered.withColumn("part", (F.col("number") - 1).cast("int")).drop("number"),
-                        new_work_dir(spark, "archive-parts"))
-    part_of = placed.join(parts.select("dir_path", "range", "part"), ["dir_path", "range"])
-    return write_table(part_of.select("dir_path", "file_name", "part"), new_work_dir(spark, "archive-files")), parts
+    parts = numbered.withColumn("part", (F.col("number") - 1).cast("int")).drop("number")
+    return write_table(parts, new_work_dir(spark, "archive-parts")), split
 
 
 def _new_version(root: str) -> str:
@@ -143,10 +149,15 @@ def write_archives(records: DataFrame, root: str, kind: str = SEQUENCE, target_p
     version = _new_version(root)
     if sizes is None:
         sizes = records.select("dir_path", "file_name", F.octet_length("content").alias("size"))
-    files, parts = _plan_parts(sizes, target_part_bytes)
+    parts, split = _plan_parts(sizes, target_part_bytes)
     total_parts = parts.count()
     if total_parts > 0:
-        laid_out = records.join(files, ["dir_path", "file_name"])
+        named = records.select("dir_path", "file_name", "content").where(F.col("file_name").isNotNull())
+        if split is None:
+            laid_out = named.join(parts.select("dir_path", "part"), "dir_path")
+        else:
+            ranged = named.join(split, ["dir_path", "file_name"], "left").withColumn("range", F.coalesce("range", F.lit(0)))
+            laid_out = ranged.join(parts.select("dir_path", "range", "part"), ["dir_path", "range"])
         _save(laid_out.select("part", F.col("file_name").alias("key"), F.col("content").alias("value")), total_parts, version, kind)
 
     manifest = parts.select(

@@ -122,6 +122,24 @@ def test_parts_of_a_directory_form_one_key_order(spark, scratch):
     assert got == {("/d", n): i for i, n in enumerate(sorted(names, key=str.encode), 1)} | {("/e", "a"): 1}
 
 
+def test_only_names_of_large_directories_are_put_in_order(spark, scratch, monkeypatch):
+    """Rows without a directory or name are left out; "/full" reaches the target exactly, so its empty last file starts a part."""
+    rows = [("/small", "b", "B", 1), ("/small", "a", "A", 1), ("/small", "a", "A", 1), ("/small", None, "x", 1), (None, "a", "x", 1), ("/empty", "e", "", 0)]
+    ordered, number = [], archives.number_rows
+    monkeypatch.setattr(archives, "number_rows", lambda df, *a, **k: ordered.extend(map(tuple, df.select("dir_path", "file_name").collect())) or number(df, *a, **k))
+
+    def packed(rows):
+        version = archives.write_archives(_records(spark, rows), scratch, archives.INDEXED, target_part_bytes=4)
+        found = archives.read_archives(spark, version, positions=True).select("dir_path", "file_name", "content", "pos")
+        return sorted(map(tuple, found.collect())), sorted(r[0] for r in spark.read.parquet(f"{version}/_manifest").select("dir_path").collect())
+
+    small = [("/empty", "e", "", 1), ("/small", "a", "A", 1), ("/small", "b", "B", 2)]
+    assert packed(rows) == (small, ["/empty", "/small"]) and not ordered
+    full = [("/full", "p", "1234", 4), ("/full", "q", "", 0)]
+    assert packed(rows + full) == (sorted([*small, ("/full", "p", "1234", 1), ("/full", "q", "", 2)]), ["/empty", "/full", "/full", "/small"])
+    assert sorted(ordered) == [("/full", "p"), ("/full", "q")]
+
+
 def test_import_of_archives_without_a_manifest(spark, scratch):
     text, out = "org.apache.hadoop.io.Text", "org.apache.hadoop.mapreduce.lib.output."
     save = lambda rows, path, fmt, n=1: spark.sparkContext.parallelize(rows, n).saveAsNewAPIHadoopFile(
